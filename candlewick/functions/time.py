@@ -38,9 +38,21 @@ def floor_seconds(ms: Column) -> Column:
 
 def utc_date_text(ts: Column) -> Column:
     """``YYYY-MM-DD`` of the UTC calendar day holding ``ts``."""
-    return F.date_format(F.convert_timezone(F.lit("UTC"), ts), "yyyy-MM-dd")
+    return utc_day(ts).cast("string")
 
 
 def utc_day(ts: Column) -> Column:
     """UTC calendar day of ``ts`` as a DATE."""
-    return F.to_date(F.convert_timezone(F.lit("UTC"), ts))
+    seconds = F.unix_seconds(ts)
+    return F.date_from_unix_date(((seconds - F.pmod(seconds, F.lit(86400))) / 86400).cast("int"))
+
+
+def instant(value: str | int) -> Column:
+    """A fixed instant as a TIMESTAMP column: ISO-8601 text (a zone-less one is UTC) or epoch ms."""
+    import datetime as dt
+    if isinstance(value, str):
+        parsed = dt.datetime.fromisoformat(value.replace("Z", "+00:00"))
+        if parsed.tzinfo is None:
+            parsed = parsed.replace(tzinfo=dt.timezone.utc)
+        value = int(parsed.timestamp() * 1000)
+    return F.timestamp_millis(F.lit(int(value)))

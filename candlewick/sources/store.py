@@ -45,6 +45,21 @@ def read_parquet(spark: SparkSession, paths: str | Iterable[str], schema: str,
     return out if where is None else out.where(where)
 
 
+def stream_parquet(spark: SparkSession, path: str, schema: str,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """A folder of Parquet files as a stream of appended files.
+
+    A path naming one ``.parquet`` file streams that file from its folder.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if path.rstrip("/").endswith(".parquet"):
+        folder, _, name = path.rstrip("/").rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(folder or ".")
+    return reader.parquet(path)
+
+
 def bronze_ticks(spark: SparkSession, paths: str | Iterable[str],
                  symbols: Iterable[str] | None = None) -> DataFrame:
     """Streamed bronze rows as ticks; ``symbols`` restricts the scan (pushed to Parquet)."""

@@ -35,10 +35,8 @@ def read_landed_topic(spark: SparkSession, path: str, streaming: bool = False,
     if not streaming:
         from candlewick.sources.store import read_parquet
         return read_parquet(spark, path, TOPIC_RECORD_SCHEMA)
-    reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    from candlewick.sources.store import stream_parquet
+    return stream_parquet(spark, path, TOPIC_RECORD_SCHEMA, max_files_per_trigger)
 
 
 def decode_ticks(records: DataFrame) -> DataFrame:
@@ -77,7 +75,12 @@ def write_topic(records: DataFrame, bootstrap_servers: str, topic: str = TICK_TO
      .option("topic", topic).save())
 
 
+# Records landed where no broker runs: the Kafka record fields plus the source message id.
+LANDED_RECORD_SCHEMA = "msg_id BIGINT, key BINARY, value BINARY, topic STRING"
+
+
 def land_topic(records: DataFrame, path: str, topic: str = TICK_TOPIC) -> None:
     """Land records as Parquet in the Kafka record layout, for replay where no broker runs."""
-    (records.select("key", "value", F.lit(topic).alias("topic"))
+    cols = [c for c in ("msg_id",) if c in records.columns]
+    (records.select(*cols, "key", "value", F.lit(topic).alias("topic"))
      .write.mode("append").parquet(path))
