@@ -60,12 +60,13 @@ def _to_double(value: Column) -> Column:
 def classify(messages: DataFrame) -> DataFrame:
     """Every message with its tick columns and ``reason`` (null when accepted)."""
     body = F.col("body")
-    doc = F.try_parse_json(body)
-    is_object = doc.isNotNull() & body.rlike(r"^\s*\{")
+    docs = messages.select("msg_id", body.rlike(r"^\s*\{").alias("braced"),
+                           F.try_parse_json(body).alias("doc"))
+    doc = F.col("doc")
+    is_object = doc.isNotNull() & F.col("braced")
     data = F.try_variant_get(doc, "$.data", "variant")
     trade = F.when(data.isNotNull(), data).otherwise(doc)
-    parsed = messages.select("msg_id", "body", is_object.alias("is_object"),
-                             trade.alias("trade"))
+    parsed = docs.select("msg_id", is_object.alias("is_object"), trade.alias("trade"))
     tr = F.col("trade")
     s, p, q, t = (_field(tr, k) for k in ("s", "p", "q", "T"))
     staged = parsed.select("msg_id", "is_object", s.alias("s"), p.alias("p"), q.alias("q"),
@@ -77,14 +78,17 @@ def classify(messages: DataFrame) -> DataFrame:
               .when(~_is_numeric(p), F.lit(REASON_BAD_PRICE))
               .when(~_is_numeric(q), F.lit(REASON_BAD_VOLUME))
               .when(~_type(t).isin(*INTEGER_TYPES), F.lit(REASON_BAD_TIME)))
-    return staged.select(
-        "msg_id",
+    row = F.struct(
+        F.col("msg_id"),
         F.try_variant_get(s, "$", "string").alias("symbol"),
         _to_double(p).alias("price"),
         _to_double(q).alias("volume"),
         F.try_variant_get(t, "$", "bigint").alias("event_time"),
         reason.alias("reason"),
     )
+    # A one-row generator keeps later filters on the outcome above the parse; pushed below it,
+    # the optimizer would inline the parse once per reference in the filter condition.
+    return staged.select(F.inline(F.array(row)))
 
 
 def accepted(classified: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ SELECT symbol, CASE WHEN isnan(price) THEN NULL ELSE price END AS price,
 FROM bronze_ticks WHERE timestamp IS NOT NULL
 UNION ALL
 SELECT symbol, CASE WHEN isnan(price) THEN NULL ELSE price END AS price,
-       epoch_us(timestamp) AS us, 0 AS rank, price AS bp, volume AS bv, NULL::BIGINT AS seq
+       epoch_us(timestamp) AS us, 0 AS rank, CASE WHEN isnan(price) THEN NULL ELSE price END AS bp,
+       volume AS bv, NULL::BIGINT AS seq
 FROM backfill_ticks WHERE timestamp IS NOT NULL
 """
 
@@ -22,9 +23,10 @@ WITH t AS ({ticks}),
 b AS (SELECT *, (us - (((us % ({sec}::BIGINT * 1000000)) + ({sec}::BIGINT * 1000000)) % ({sec}::BIGINT * 1000000)))
                  // 1000000 AS time FROM t),
 p AS (SELECT *,
-        row_number() OVER (PARTITION BY symbol, time ORDER BY us, rank, bp, bv, seq) AS rf,
-        row_number() OVER (PARTITION BY symbol, time ORDER BY us DESC, rank DESC, bp DESC,
-                           bv DESC, seq DESC) AS rl
+        row_number() OVER (PARTITION BY symbol, time ORDER BY us, rank, bp NULLS FIRST,
+                           bv NULLS FIRST, seq) AS rf,
+        row_number() OVER (PARTITION BY symbol, time ORDER BY us DESC, rank DESC, bp DESC NULLS LAST,
+                           bv DESC NULLS LAST, seq DESC) AS rl
       FROM b WHERE price IS NOT NULL)
 SELECT k.symbol, k.time,
        (SELECT price FROM p WHERE p.symbol = k.symbol AND p.time = k.time AND rf = 1) AS open,

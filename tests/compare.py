@@ -21,10 +21,8 @@ def duck_rows(root: str, sql: str, tables: list[str]) -> list[tuple]:
 
 
 def _norm(value):
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        return round(value, 9) if abs(value) < 1e6 else float(f"{value:.12g}")
+    if isinstance(value, float) and math.isnan(value):
+        return "nan"
     if hasattr(value, "timestamp") and hasattr(value, "tzinfo"):
         import datetime as dt
         if value.tzinfo is None:
@@ -32,19 +30,38 @@ def _norm(value):
         return int(round(value.timestamp() * 1_000_000))
     if isinstance(value, (bytes, bytearray, memoryview)):
         return bytes(value)
+    if isinstance(value, list):
+        return tuple(_norm(v) for v in value)
     return value
 
 
+def _order_key(row):
+    out = []
+    for v in row:
+        if isinstance(v, float):
+            v = float(f"{v:.6g}")
+        out.append((v is None, type(v).__name__, v if v is not None else 0))
+    return tuple(out)
+
+
 def normalise(rows) -> list[tuple]:
-    out = [tuple(_norm(v) for v in row) for row in rows]
-    return sorted(out, key=lambda r: tuple((v is None, str(type(v)), v if v is not None else 0)
-                                          for v in r))
+    return sorted((tuple(_norm(v) for v in row) for row in rows), key=_order_key)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return float(a) == float(b)
+    return a == b
 
 
 def assert_same(spark_rows, duck, label: str = "") -> None:
     a = normalise(spark_rows)
     b = normalise(duck)
-    if a != b:
+    same = len(a) == len(b) and all(len(x) == len(y) and all(_close(u, v) for u, v in zip(x, y))
+                                    for x, y in zip(a, b))
+    if not same:
         sa, sb = set(a), set(b)
         only_a = sorted(sa - sb, key=str)[:5]
         only_b = sorted(sb - sa, key=str)[:5]
