@@ -10,3 +10,20 @@ SELECT q.request_id AS id, coalesce(q.user_id, 'anonymous') AS user_id,
        q.received_at AS timestamp
 FROM chat_requests q LEFT JOIN r USING (request_id)
 """
+
+
+def _latest_sql() -> str:
+    from candlewick.plans.quotes_sql import LATEST_TICKS_SQL
+    return LATEST_TICKS_SQL
+
+
+CHAT_CONTEXT_SQL = f"""
+WITH l AS ({_latest_sql()}),
+q AS (SELECT request_id, coalesce(symbol, 'BTCUSDT') AS symbol, message FROM chat_requests),
+p AS (SELECT q.request_id, q.symbol, coalesce(l.price, 0.0) AS price, q.message
+      FROM q LEFT JOIN l USING (symbol))
+SELECT request_id, symbol, price,
+       'Price ' || symbol || ': $' || format('{{:,.2f}}', price) || '. User asks: ' || message
+       || '. Answer briefly.' AS prompt
+FROM p
+"""

@@ -73,3 +73,73 @@ WITH c AS ({CANDLES_15M_SQL})
 SELECT symbol, time, open, high, low, close FROM c
 QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY time DESC) = 1
 """
+
+
+def _latest_sql() -> str:
+    from candlewick.plans.quotes_sql import LATEST_TICKS_SQL
+    return LATEST_TICKS_SQL
+
+
+def live_sql(sec: int) -> str:
+    """Live tick per symbol with its bucket in epoch seconds."""
+    width = f"({sec}::BIGINT * 1000)"
+    return f"""
+SELECT symbol, price AS p,
+       (event_time - (((event_time % {width}) + {width}) % {width})) // 1000 AS b
+FROM ({_latest_sql()})
+"""
+
+
+def candles_live_sql(sec: int) -> str:
+    """Candles with the live tick folded in: update the last candle, append one, or start one."""
+    return f"""
+WITH c AS ({candles_sql(sec)}),
+l AS ({live_sql(sec)}),
+lc AS (SELECT symbol, max(time) AS lt FROM c GROUP BY symbol),
+tk AS (SELECT DISTINCT symbol FROM ({STORED_TICKS_SQL})),
+hit AS (SELECT c.*, (c.time = lc.lt AND l.p > 0 AND l.b = c.time) AS same, l.p
+        FROM c JOIN lc USING (symbol) LEFT JOIN l USING (symbol)),
+upd AS (SELECT symbol, time, open,
+               CASE WHEN same THEN greatest(high, p) ELSE high END AS high,
+               CASE WHEN same THEN least(low, p) ELSE low END AS low,
+               CASE WHEN same THEN p ELSE close END AS close FROM hit),
+app AS (SELECT c.symbol, l.b AS time, c.close AS open, greatest(c.close, l.p) AS high,
+               least(c.close, l.p) AS low, l.p AS close
+        FROM c JOIN lc ON c.symbol = lc.symbol AND c.time = lc.lt
+        JOIN l ON l.symbol = c.symbol WHERE l.p > 0 AND l.b > c.time),
+fresh AS (SELECT tk.symbol, l.b AS time, l.p AS open, l.p AS high, l.p AS low, l.p AS close
+          FROM tk JOIN l USING (symbol)
+          WHERE l.p > 0 AND NOT EXISTS (SELECT 1 FROM lc WHERE lc.symbol = tk.symbol))
+SELECT * FROM upd UNION ALL SELECT * FROM app UNION ALL SELECT * FROM fresh
+"""
+
+
+def dashboard_sql(sec: int) -> str:
+    """The dashboard variant: only a last candle in the live bucket moves, nothing is added."""
+    return f"""
+WITH c AS ({candles_sql(sec)}),
+l AS ({live_sql(sec)}),
+lc AS (SELECT symbol, max(time) AS lt FROM c GROUP BY symbol),
+hit AS (SELECT c.*, (c.time = lc.lt AND l.p IS NOT NULL AND l.b = c.time) AS same, l.p
+        FROM c JOIN lc USING (symbol) LEFT JOIN l USING (symbol))
+SELECT symbol, time, open,
+       CASE WHEN same THEN greatest(high, p) ELSE high END AS high,
+       CASE WHEN same THEN least(low, p) ELSE low END AS low,
+       CASE WHEN same THEN p ELSE close END AS close
+FROM hit
+"""
+
+
+CANDLES_LIVE_1M_SQL = candles_live_sql(60)
+CANDLES_LIVE_1H_SQL = candles_live_sql(3600)
+HISTORY_CANDLES_LIVE_15M_SQL = candles_live_sql(900)
+SYMBOL_HISTORY_15M_SQL = f"SELECT * FROM ({candles_live_sql(900)}) WHERE symbol = 'QVXUSDT'"
+DASHBOARD_CANDLE_15M_SQL = dashboard_sql(900)
+PRICE_DIRECTION_15M_SQL = f"""
+WITH last AS ({LAST_CANDLE_15M_SQL}),
+l AS ({live_sql(900)}),
+s AS (SELECT last.symbol, last.time, last.open, coalesce(l.p, last.close) AS price
+      FROM last LEFT JOIN l USING (symbol))
+SELECT symbol, time, open, price, CASE WHEN price >= open THEN 'up' ELSE 'down' END AS direction
+FROM s
+"""
