@@ -14,7 +14,7 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from candlewick.session import build_session  # noqa: E402
+from candlewick.session import build_session
 
 T0 = 1735689600  # 2025-01-01T00:00:00Z in epoch seconds
 
