@@ -57,12 +57,14 @@ def explode_pages(pages: DataFrame) -> DataFrame:
     skipped but keep their positions.
     """
     items = F.from_json(F.col("body"), "array<string>")
+    # Each item is parsed inside the generator, so filters on the bar stay above it and the
+    # parse runs once per item.
+    bars = F.transform(items, lambda item: F.from_json(item, "array<string>"))
     exploded = pages.select("page_id", "symbol", "start_ms", "fetched_at",
-                            F.posexplode(items).alias("pos", "item"))
-    bar = F.from_json(F.col("item"), "array<string>")
-    return (exploded.select("page_id", "symbol", "start_ms", "fetched_at",
-                            F.col("pos").cast("int").alias("pos"), bar.alias("bar"))
-            .where(F.col("bar").isNotNull()))
+                            F.posexplode(bars).alias("pos", "bar"))
+    return (exploded.where(F.col("bar").isNotNull())
+            .select("page_id", "symbol", "start_ms", "fetched_at",
+                    F.col("pos").cast("int").alias("pos"), "bar"))
 
 
 def bars_to_ticks(bars: DataFrame) -> DataFrame:
@@ -90,8 +92,12 @@ def merge(fetched: DataFrame, stored: DataFrame) -> DataFrame:
                      F.struct("fetched_at", "page_id", "pos"))
     candidates = (fetched.groupBy("symbol", "timestamp").agg(first.alias("f"))
                   .select("symbol", "timestamp", "f.event_time", "f.price", "f.volume"))
-    keys = stored.where(F.col("timestamp").isNotNull()).select("symbol", "timestamp")
-    return candidates.join(keys, ["symbol", "timestamp"], "left_anti")
+    # Collisions are found by a semi join driven by the fetched keys, which adaptive execution
+    # broadcasts when small, so the stored history is scanned but never shuffled.
+    keys = candidates.select("symbol", "timestamp")
+    taken = (stored.where(F.col("timestamp").isNotNull()).select("symbol", "timestamp")
+             .join(keys, ["symbol", "timestamp"], "left_semi"))
+    return candidates.join(taken, ["symbol", "timestamp"], "left_anti")
 
 
 def page_summaries(pages: DataFrame) -> DataFrame:
