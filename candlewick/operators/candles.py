@@ -4,8 +4,10 @@ Plan shape, whatever the number of symbols:
 
 1. ``ohlc`` aggregates ticks per (symbol, bucket) with a partial aggregate before the shuffle,
    so a hot symbol never sends its raw ticks through one task.
-2. ``chain`` runs one window per symbol over those sparse bars only. A symbol's bars are
-   bounded by its time span divided by the interval, never by its tick count.
+2. ``chain`` runs one window per symbol over those sparse bars only, whose number is bounded
+   by the symbol's time span divided by the interval, never by its tick count.
+   ``chain_segmented`` splits that window into blocks of buckets for few symbols with very
+   long histories.
 3. ``expand`` emits each chained bar followed by the flat candles of the empty buckets up to
    the next bar, generated in bounded chunks, and folds the live tick into the last candle.
 
@@ -27,6 +29,8 @@ CANDLE_COLUMNS = ["symbol", "time", "open", "high", "low", "close"]
 # Empty buckets are generated in chunks of this many rows, so one long gap never builds one
 # huge array.
 GAP_CHUNK = 1440
+# Buckets per block of the segmented scan that chains a symbol's bars (a day at one minute).
+BLOCK_BUCKETS = 1440
 
 OVERLAY_NONE = "none"
 OVERLAY_ROLLOVER = "rollover"        # history endpoint: update, append or leave
@@ -48,13 +52,17 @@ def ohlc(ticks: DataFrame, sec: int) -> DataFrame:
                  F.min("price").alias("low"), F.max_by("price", "k").alias("close")))
 
 
-def chain(bars: DataFrame) -> DataFrame:
+def chain(bars: DataFrame, sec: int | None = None) -> DataFrame:
     """Carry closes forward and chain opens over each symbol's sparse bars.
 
     Adds ``carried`` (close carried forward), ``c_open``/``c_high``/``c_low`` (the chained
-    candle), ``next_time`` (the next bar of the symbol, null on the last) and keeps bars
-    before the first price, whose ``carried`` is null, so callers can tell a symbol with
-    stored ticks but no price.
+    candle) and ``next_time`` (the symbol's next bar, null on its last), and keeps bars before
+    the first price, whose ``carried`` is null, so callers can tell a symbol with stored ticks
+    but no price.
+
+    One window per symbol over its bars, which number at most its time span divided by the
+    interval whatever its tick volume; the output stays hash-partitioned by symbol, so the
+    live join on symbol adds no shuffle of the bars.
     """
     w = Window.partitionBy("symbol").orderBy("time")
     carried = F.last("close", ignorenulls=True).over(
@@ -63,6 +71,43 @@ def chain(bars: DataFrame) -> DataFrame:
                .withColumn("carried", carried)
                .withColumn("prev_close", F.lag("carried").over(w))
                .withColumn("next_time", F.lead("time").over(w)))
+    return _chained_columns(chained)
+
+
+def chain_segmented(bars: DataFrame, sec: int, block_buckets: int = BLOCK_BUCKETS) -> DataFrame:
+    """``chain`` as a segmented scan, for few symbols with very long histories.
+
+    Bars are windowed per (symbol, block of ``block_buckets`` buckets) in parallel; a small
+    per-symbol window over block summaries gives each block the close carried into it and the
+    next block's first bar time. It reads ``bars`` twice, so pass materialised bars (for
+    example checkpointed ones).
+    """
+    blocked = bars.withColumn(
+        "block", F.floor(F.col("time") / F.lit(sec * block_buckets)).cast("bigint"))
+    w = Window.partitionBy("symbol", "block").orderBy("time")
+    local = (blocked
+             .withColumn("l_carried", F.last("close", ignorenulls=True).over(
+                 w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+             .withColumn("l_prev", F.lag("l_carried").over(w))
+             .withColumn("l_next", F.lead("time").over(w)))
+    summary = (blocked.groupBy("symbol", "block")
+               .agg(F.max_by("close", F.when(F.col("close").isNotNull(), F.col("time")))
+                    .alias("block_close"), F.min("time").alias("first_time")))
+    wb = Window.partitionBy("symbol").orderBy("block")
+    edges = summary.select(
+        "symbol", "block",
+        F.last("block_close", ignorenulls=True).over(wb.rowsBetween(Window.unboundedPreceding, -1))
+        .alias("carry_in"),
+        F.lead("first_time").over(wb).alias("next_block_time"))
+    joined = local.join(edges, ["symbol", "block"])
+    return _chained_columns(joined.select(
+        "symbol", "time", "open", "high", "low",
+        F.coalesce(F.col("l_carried"), F.col("carry_in")).alias("carried"),
+        F.coalesce(F.col("l_prev"), F.col("carry_in")).alias("prev_close"),
+        F.coalesce(F.col("l_next"), F.col("next_block_time")).alias("next_time")))
+
+
+def _chained_columns(chained: DataFrame) -> DataFrame:
     c_open = F.coalesce(F.col("prev_close"), F.col("open"))
     return chained.select(
         "symbol", "time", "next_time", "carried",
@@ -85,51 +130,16 @@ def live_bucket(live: DataFrame, sec: int) -> DataFrame:
                        bucket_of_ms(F.col("event_time"), sec).alias("live_time"))
 
 
-def expand(chained: DataFrame, sec: int, live: DataFrame | None = None,
-           overlay: str = OVERLAY_NONE) -> DataFrame:
-    """Emit every candle from the chained bars, with the live tick folded in.
-
-    ``rollover``: a positive live price in the last candle's bucket moves its close, high and
-    low; in a later bucket it appends (b, L.close, max(L.close, p), min(L.close, p), p) with no
-    candles in between; a symbol with ticks but no price gets only (b, p, p, p, p).
-    ``same_bucket``: a non-null live price in the last candle's bucket moves it, even when not
-    positive; nothing is appended.
-    """
-    is_last = F.col("next_time").isNull()
-    has_candle = F.col("carried").isNotNull()
-    if live is None or overlay == OVERLAY_NONE:
-        frame = chained.where(has_candle).select(
-            "*", F.lit(None).cast("double").alias("live_price"),
-            F.lit(None).cast("bigint").alias("live_time"))
-        p = F.col("live_price")
-        same = F.lit(False)
-        append = F.lit(False)
-        only_live = F.lit(False)
-    else:
-        frame = chained.join(live_bucket(live, sec), "symbol", "left")
-        p = F.col("live_price")
-        b = F.col("live_time")
-        if overlay == OVERLAY_ROLLOVER:
-            positive = p.isNotNull() & (p > 0)
-            same = is_last & has_candle & positive & (b == F.col("time"))
-            append = is_last & has_candle & positive & (b > F.col("time"))
-            only_live = is_last & ~has_candle & positive
-        elif overlay == OVERLAY_SAME_BUCKET:
-            same = is_last & has_candle & p.isNotNull() & (b == F.col("time"))
-            append = F.lit(False)
-            only_live = F.lit(False)
-        else:
-            raise ValueError(f"unknown overlay {overlay!r}")
-        frame = frame.where(has_candle | only_live)
-
+def _emit(frame: DataFrame, sec: int, same: Column, append: Column, only_live: Column) -> DataFrame:
+    """Explode each chained bar into itself, the flat candles of the empty buckets after it,
+    and on a symbol's last bar the appended or only live candle."""
     span = F.coalesce(((F.col("next_time") - F.col("time")) / F.lit(sec)).cast("bigint"), F.lit(1))
     count = (F.when(only_live, F.lit(1))
              .otherwise(span + F.when(append, F.lit(1)).otherwise(F.lit(0))))
-    close0 = F.col("carried")
     staged = frame.select(
         "symbol", "time", "c_open", "c_high", "c_low", "carried", "live_price", "live_time",
-        same.alias("is_same"), append.alias("is_append"), only_live.alias("is_only_live"),
-        is_last.alias("is_last"), count.alias("n"))
+        same.alias("is_same"), only_live.alias("is_only_live"),
+        F.col("next_time").isNull().alias("is_last"), count.alias("n"))
     chunks = staged.withColumn(
         "chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n") - 1,
                                       F.lit(GAP_CHUNK).cast("bigint"))))
@@ -138,6 +148,7 @@ def expand(chained: DataFrame, sec: int, live: DataFrame | None = None,
                                     F.least(F.col("chunk") + (GAP_CHUNK - 1), F.col("n") - 1))))
 
     p = F.col("live_price")
+    close0 = F.col("carried")
     off = F.col("off")
     own = off == 0
     appended = F.col("is_last") & (off == 1)
@@ -162,6 +173,43 @@ def expand(chained: DataFrame, sec: int, live: DataFrame | None = None,
     )
 
 
+def expand(chained: DataFrame, sec: int, live: DataFrame | None = None,
+           overlay: str = OVERLAY_NONE) -> DataFrame:
+    """Emit every candle from the chained bars, with the live tick folded in.
+
+    ``rollover``: a positive live price in the last candle's bucket moves its close, high and
+    low; in a later bucket it appends (b, L.close, max(L.close, p), min(L.close, p), p) with no
+    candles in between; a symbol with ticks but no price gets only (b, p, p, p, p).
+    ``same_bucket``: a non-null live price in the last candle's bucket moves it, even when not
+    positive; nothing is appended.
+
+    The live ticks (one row per symbol) are left-joined on symbol; adaptive execution
+    broadcasts them once their measured size allows, and otherwise only they are shuffled.
+    """
+    no = F.lit(False)
+    has_candle = F.col("carried").isNotNull()
+    is_last = F.col("next_time").isNull()
+    if live is None or overlay == OVERLAY_NONE:
+        frame = chained.where(has_candle).select(
+            "*", F.lit(None).cast("double").alias("live_price"),
+            F.lit(None).cast("bigint").alias("live_time"))
+        return _emit(frame, sec, no, no, no)
+    frame = chained.join(live_bucket(live, sec), "symbol", "left")
+    p, b = F.col("live_price"), F.col("live_time")
+    if overlay == OVERLAY_ROLLOVER:
+        positive = p.isNotNull() & (p > 0)
+        same = is_last & has_candle & positive & (b == F.col("time"))
+        append = is_last & has_candle & positive & (b > F.col("time"))
+        only_live = is_last & ~has_candle & positive
+    elif overlay == OVERLAY_SAME_BUCKET:
+        same = is_last & has_candle & p.isNotNull() & (b == F.col("time"))
+        append = no
+        only_live = no
+    else:
+        raise ValueError(f"unknown overlay {overlay!r}")
+    return _emit(frame.where(has_candle | only_live), sec, same, append, only_live)
+
+
 def candles(ticks: DataFrame, sec: int, live: DataFrame | None = None,
             overlay: str = OVERLAY_NONE) -> DataFrame:
     """Gap-filled, chained candles of every symbol, optionally with the live overlay."""

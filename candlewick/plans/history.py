@@ -13,14 +13,26 @@ from candlewick.functions.time import interval_seconds
 from candlewick.operators import candles as C
 from candlewick.operators.latest import latest_ticks
 from candlewick.plans import tables
+from candlewick.session import checkpoint_root
 
 
 def history(spark: SparkSession, root: str, interval: str = "15m", symbol: str | None = None,
-            overlay: str = C.OVERLAY_ROLLOVER, sort: bool = False) -> DataFrame:
-    """Candles of every symbol (or of one, reading only its stored ticks) at ``interval``."""
+            overlay: str = C.OVERLAY_ROLLOVER, sort: bool = False,
+            segmented: bool = False) -> DataFrame:
+    """Candles of every symbol (or of one, reading only its stored ticks) at ``interval``.
+
+    ``segmented`` chains bars block by block instead of per symbol; the bars are then
+    checkpointed once (a reliable checkpoint in the session's checkpoint folder) so the scan
+    behind them runs once.
+    """
     sec = interval_seconds(interval)
     symbols = [symbol] if symbol is not None else None
-    chained = C.chain(C.ohlc(tables.ticks(spark, root, symbols), sec))
+    bars = C.ohlc(tables.ticks(spark, root, symbols), sec)
+    if segmented:
+        checkpoint_root(spark)
+        chained = C.chain_segmented(bars.checkpoint(eager=True), sec)
+    else:
+        chained = C.chain(bars)
     live = None
     if overlay != C.OVERLAY_NONE:
         decoded = tables.topic_ticks(spark, root)

@@ -200,3 +200,16 @@ def test_candle_plans_use_no_python(spark):
     plan = history.history_candles_live_15m(spark, data_dir("sf0.001"))._jdf.queryExecution() \
         .executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+@pytest.mark.parametrize("block", [1, 2, 3])
+def test_segmented_chain_equals_one_block(spark, golden_root, block):
+    from compare import data_dir, normalise
+    for root in (golden_root, data_dir("sf0.001")):
+        bars = C.ohlc(history.tables.ticks(spark, root), 60)
+        small = C.expand(C.chain_segmented(bars, 60, block_buckets=block), 60)
+        whole = C.expand(C.chain(bars), 60)
+        assert normalise(small.collect()) == normalise(whole.collect())
+    live = history.history(spark, data_dir("sf0.001"), "1m", segmented=True).collect()
+    plain = history.history(spark, data_dir("sf0.001"), "1m").collect()
+    assert normalise(live) == normalise(plain)
