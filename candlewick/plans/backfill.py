@@ -16,7 +16,7 @@ from candlewick.config import BAR_MS
 from candlewick.operators import backfill as B
 from candlewick.operators.chains import rank_chains
 from candlewick.plans import tables
-from candlewick.session import fresh_dir
+from candlewick.session import checkpoint_root, fresh_dir
 from candlewick.sources.store import backfill_ticks, table_path
 
 # Clock of the landed backfill run (2026-03-02T00:00Z), when the live feed opened.
@@ -70,7 +70,9 @@ def backfill_merge(spark: SparkSession, root: str) -> DataFrame:
 
 def backfill_page_chain(spark: SparkSession, root: str) -> DataFrame:
     """Backfill runs rebuilt from landed pages, following each page to its successor."""
-    pages = B.page_summaries(tables.bar_pages(spark, root))
+    # One row per page; checkpointed so the page bodies are parsed once for all the joins.
+    checkpoint_root(spark)
+    pages = B.page_summaries(tables.bar_pages(spark, root)).checkpoint(eager=True)
     p, q = pages.alias("p"), pages.alias("q")
     edges = (p.join(q, (F.col("p.symbol") == F.col("q.symbol"))
                     & (F.col("q.start_ms") == F.col("p.last_open_ms") + F.lit(BAR_MS)))

@@ -46,13 +46,17 @@ def decode_ticks(records: DataFrame) -> DataFrame:
     null. event_time must be a JSON integer. A value that is not a JSON object gives nulls.
     """
     tick = F.from_json(F.col("value").cast("string"), TOPIC_VALUE_SCHEMA)
-    return records.select(
-        "partition", "offset", F.col("timestamp").alias("arrived_at"),
-        tick.getField("symbol").alias("symbol"),
-        nan_to_null(tick.getField("price")).alias("price"),
-        nan_to_null(tick.getField("volume")).alias("volume"),
-        tick.getField("event_time").alias("event_time"),
-    ).withColumn("timestamp", F.timestamp_millis("event_time"))
+    parsed = records.select("partition", "offset", F.col("timestamp").alias("arrived_at"),
+                            tick.alias("t"))
+    t = F.col("t")
+    row = F.struct(t.getField("symbol").alias("symbol"),
+                   nan_to_null(t.getField("price")).alias("price"),
+                   nan_to_null(t.getField("volume")).alias("volume"),
+                   t.getField("event_time").alias("event_time"))
+    # A one-row generator keeps filters on the decoded fields above the parse, which then
+    # runs once per record.
+    return (parsed.select("partition", "offset", "arrived_at", F.inline(F.array(row)))
+            .withColumn("timestamp", F.timestamp_millis("event_time")))
 
 
 def encode_ticks(ticks: DataFrame) -> DataFrame:
