@@ -87,7 +87,7 @@ def classify(messages: DataFrame) -> DataFrame:
         reason.alias("reason"),
     )
     # A one-row generator keeps later filters on the outcome above the parse; pushed below it,
-    # the optimizer would inline the parse once per reference in the filter condition.
+    # the optimizer would inline the parse once per use in the filter condition.
     return staged.select(F.inline(F.array(row)))
 
 

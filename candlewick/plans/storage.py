@@ -25,11 +25,46 @@ def write_history(ticks: DataFrame, path: str) -> None:
      .write.mode("append").partitionBy("symbol").parquet(path))
 
 
+NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
+
+
+def _nanosecond_timestamps(spark: SparkSession, source: str) -> bool:
+    """Whether the file stores nanosecond timestamps, which Spark cannot read as TIMESTAMP."""
+    try:
+        spark.read.parquet(source).schema
+    except Exception as exc:
+        if "TIMESTAMP(NANOS" in str(exc):
+            return True
+        raise
+    return False
+
+
 def import_history_file(spark: SparkSession, source: str, target: str) -> None:
     """Convert a history file with zone-less timestamps into the bronze layout: timestamps
-    read as UTC, event_time derived, seq = -1, nothing dropped."""
-    history = backfill_ticks(spark, source).withColumn("seq", F.lit(-1).cast("bigint"))
-    write_history(history, target)
+    read as UTC, event_time derived, seq = -1, nothing dropped.
+
+    Files written with nanosecond timestamps are read as epoch nanoseconds and truncated to
+    microseconds; the setting that allows it applies only while this import runs.
+    """
+    if not _nanosecond_timestamps(spark, source):
+        history = backfill_ticks(spark, source).withColumn("seq", F.lit(-1).cast("bigint"))
+        write_history(history, target)
+        return
+    previous = spark.conf.get(NANOS_AS_LONG, "false")
+    spark.conf.set(NANOS_AS_LONG, "true")
+    try:
+        raw = read_parquet(spark, source, "symbol STRING, price DOUBLE, volume DOUBLE, "
+                                          "timestamp BIGINT")
+        nanos = F.col("timestamp")
+        micros = ((nanos - F.pmod(nanos, F.lit(1000))) / F.lit(1000)).cast("bigint")
+        ts = F.timestamp_micros(micros)
+        history = raw.select(
+            "symbol", F.when(F.isnan("price"), None).otherwise(F.col("price")).alias("price"),
+            "volume", F.unix_millis(ts).alias("event_time"), ts.alias("timestamp"),
+            F.lit(-1).cast("bigint").alias("seq"))
+        write_history(history, target)
+    finally:
+        spark.conf.set(NANOS_AS_LONG, previous)
 
 
 def import_history(spark: SparkSession, root: str) -> DataFrame:

@@ -47,3 +47,17 @@ def test_import_keeps_every_row(spark, tmp_path):
     assert len(rows) == 3 and {r.seq for r in rows} == {-1}
     assert {r.event_time for r in rows} == {T0 * 1000, (T0 + 60) * 1000}
     assert [r.price for r in rows if r.symbol == "BBB"] == [None]
+
+
+def test_import_reads_nanosecond_history(spark, tmp_path):
+    table = pa.table({"symbol": ["AAA", "AAA"], "price": [1.0, 2.0], "volume": [1.0, 2.0],
+                      "timestamp": pa.array([T0 * 10**9 + 123456789, None], pa.timestamp("ns"))})
+    pq.write_table(table, tmp_path / "history.parquet", version="2.6", coerce_timestamps=None)
+    import_history_file(spark, str(tmp_path / "history.parquet"), str(tmp_path / "hist"))
+    rows = sorted(read_parquet(spark, str(tmp_path / "hist"),
+                               "symbol STRING, price DOUBLE, event_time BIGINT, timestamp TIMESTAMP, "
+                               "seq BIGINT").collect(), key=lambda r: r.price)
+    assert rows[0].event_time == T0 * 1000 + 123
+    assert rows[0].timestamp == utc(T0 + 0.123456).replace(tzinfo=None)
+    assert rows[1].timestamp is None and rows[1].seq == -1
+    assert spark.conf.get("spark.sql.legacy.parquet.nanosAsLong", "false") == "false"
