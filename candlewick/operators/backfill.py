@@ -8,7 +8,7 @@ as price, the volume and the open time as timestamp. Stored rows always win over
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.config import (BACKFILL_DEFAULT_START_MS, BACKFILL_MIN_LAG_MS, BAR_MS,
@@ -112,3 +112,20 @@ def page_summaries(pages: DataFrame) -> DataFrame:
                      F.struct("fetched_at", "page_id"))
     return (per_page.groupBy("symbol", "start_ms").agg(first.alias("p"))
             .select("symbol", "p.page_id", "start_ms", "p.last_open_ms", "p.bars"))
+
+
+def history_gaps(history: DataFrame) -> DataFrame:
+    """Runs of one-minute bars missing inside each symbol's stored history: the first missing
+    minute, the next stored minute, and how many minutes lie between. The tail backfill never
+    fills these; candles show them as flat buckets."""
+    minute = epoch_ms(F.col("timestamp"))
+    minutes = (history.where(F.col("timestamp").isNotNull())
+               .select("symbol", (minute - F.pmod(minute, F.lit(BAR_MS))).alias("minute_ms"))
+               .distinct())
+    w = Window.partitionBy("symbol").orderBy("minute_ms")
+    with_next = minutes.withColumn("next_ms", F.lead("minute_ms").over(w))
+    return (with_next.where(F.col("next_ms") - F.col("minute_ms") > F.lit(BAR_MS))
+            .select("symbol", (F.col("minute_ms") + F.lit(BAR_MS)).alias("gap_start_ms"),
+                    F.col("next_ms").alias("gap_end_ms"),
+                    ((F.col("next_ms") - F.col("minute_ms")) / F.lit(BAR_MS) - 1).cast("bigint")
+                    .alias("missing_minutes")))

@@ -51,6 +51,11 @@ def restart_catchup_windows(spark: SparkSession, root: str, now_ms: int = RESTAR
     return B.windows(B.due(resume, now_ms), now_ms)
 
 
+def backfill_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes missing inside each symbol's stored history, as runs."""
+    return B.history_gaps(_history(spark, root))
+
+
 def bar_pages_exploded(spark: SparkSession, root: str) -> DataFrame:
     """One row per bar of every landed page."""
     return B.explode_pages(tables.bar_pages(spark, root)).select("page_id", "symbol", "pos", "bar")

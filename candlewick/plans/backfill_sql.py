@@ -114,3 +114,14 @@ walk AS (
   FROM walk w JOIN kept k ON k.symbol = w.symbol AND k.start_ms = w.last_open_ms + 60000)
 SELECT symbol, page_id, head_page_id, step, start_ms, last_open_ms, bars FROM walk
 """
+
+BACKFILL_GAPS_SQL = """
+WITH m AS (SELECT DISTINCT symbol,
+                  epoch_us(timestamp) // 1000 - (epoch_us(timestamp) // 1000) % 60000 AS minute_ms
+           FROM backfill_ticks WHERE timestamp IS NOT NULL),
+n AS (SELECT symbol, minute_ms,
+             lead(minute_ms) OVER (PARTITION BY symbol ORDER BY minute_ms) AS next_ms FROM m)
+SELECT symbol, minute_ms + 60000 AS gap_start_ms, next_ms AS gap_end_ms,
+       (next_ms - minute_ms) // 60000 - 1 AS missing_minutes
+FROM n WHERE next_ms - minute_ms > 60000
+"""

@@ -57,6 +57,11 @@ def ohlc_raw_15m(spark: SparkSession, root: str) -> DataFrame:
     return raw_bars(spark, root, "15m")
 
 
+def ohlc_raw_1h(spark: SparkSession, root: str) -> DataFrame:
+    """Conventional hourly bars, traded buckets only."""
+    return raw_bars(spark, root, "1h")
+
+
 def candles_1m(spark: SparkSession, root: str) -> DataFrame:
     """Gap-filled, chained one-minute candles before the live overlay."""
     return history(spark, root, "1m", overlay=C.OVERLAY_NONE)
@@ -93,6 +98,16 @@ def candles_live_1m(spark: SparkSession, root: str) -> DataFrame:
     return history(spark, root, "1m")
 
 
+def candles_live_4h(spark: SparkSession, root: str) -> DataFrame:
+    """Four-hour candles with the live tick folded in."""
+    return history(spark, root, "4h")
+
+
+def candles_live_1d(spark: SparkSession, root: str) -> DataFrame:
+    """Daily candles with the live tick folded in."""
+    return history(spark, root, "1d")
+
+
 def history_candles_live_15m(spark: SparkSession, root: str) -> DataFrame:
     """The history endpoint at its default interval, sorted by symbol and time."""
     return history(spark, root, "15m", sort=True)

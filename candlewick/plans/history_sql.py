@@ -63,6 +63,7 @@ def candles_sql(sec: int) -> str:
 
 OHLC_RAW_1M_SQL = ohlc_sql(60)
 OHLC_RAW_15M_SQL = ohlc_sql(900)
+OHLC_RAW_1H_SQL = ohlc_sql(3600)
 CANDLES_1M_SQL = candles_sql(60)
 CANDLES_15M_SQL = candles_sql(900)
 CANDLES_1H_SQL = candles_sql(3600)
@@ -132,6 +133,8 @@ FROM hit
 
 CANDLES_LIVE_1M_SQL = candles_live_sql(60)
 CANDLES_LIVE_1H_SQL = candles_live_sql(3600)
+CANDLES_LIVE_4H_SQL = candles_live_sql(14400)
+CANDLES_LIVE_1D_SQL = candles_live_sql(86400)
 HISTORY_CANDLES_LIVE_15M_SQL = candles_live_sql(900)
 SYMBOL_HISTORY_15M_SQL = f"SELECT * FROM ({candles_live_sql(900)}) WHERE symbol = 'QVXUSDT'"
 DASHBOARD_CANDLE_15M_SQL = dashboard_sql(900)
