@@ -33,6 +33,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     When the session has none (a local run or a test), a fresh local folder is created
     and registered as the checkpoint directory.
     """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
