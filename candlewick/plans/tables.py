@@ -7,8 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.schemas import (BAR_PAGE_SCHEMA, CHAT_REPLY_SCHEMA, CHAT_REQUEST_SCHEMA,
-                                GOLD_SCHEMA, TRADE_MESSAGE_SCHEMA, WATCHLIST_SCHEMA)
+from candlewick.schemas import CHAT_REPLY_SCHEMA, CHAT_REQUEST_SCHEMA, GOLD_SCHEMA, WATCHLIST_SCHEMA
+from candlewick.sources.messages import read_bar_pages, read_trade_messages
 from candlewick.sources.store import read_parquet, stored_ticks, table_path
 from candlewick.sources.topic import decode_ticks, read_landed_topic
 
@@ -34,11 +34,11 @@ def configured_symbols(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trade_messages(spark: SparkSession, root: str) -> DataFrame:
-    return read_parquet(spark, table_path(root, "trade_messages"), TRADE_MESSAGE_SCHEMA)
+    return read_trade_messages(spark, table_path(root, "trade_messages"))
 
 
 def bar_pages(spark: SparkSession, root: str) -> DataFrame:
-    return read_parquet(spark, table_path(root, "bar_pages"), BAR_PAGE_SCHEMA)
+    return read_bar_pages(spark, table_path(root, "bar_pages"))
 
 
 def daily_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.operators import trades as TR
-from candlewick.schemas import TRADE_MESSAGE_SCHEMA
 from candlewick.session import fresh_dir
-from candlewick.sources.store import read_parquet, stream_parquet, table_path
+from candlewick.sources.messages import read_trade_messages
+from candlewick.sources.store import read_parquet, table_path
 from candlewick.sources.topic import write_topic
 from candlewick.streaming.common import run, with_trigger, write_batch
 
@@ -52,7 +52,7 @@ def stream_trade_feed(spark: SparkSession, root: str, max_files_per_trigger: int
                       ) -> DataFrame:
     """Run the feed over the landed messages until drained; return all accepted ticks."""
     out = fresh_dir(spark, "trade-stream")
-    messages = stream_parquet(spark, table_path(root, "trade_messages"), TRADE_MESSAGE_SCHEMA,
-                              max_files_per_trigger)
+    messages = read_trade_messages(spark, table_path(root, "trade_messages"), streaming=True,
+                                   max_files_per_trigger=max_files_per_trigger)
     run(start(messages, out, f"{out}/checkpoint", available_now=True))
     return read_accepted(spark, out)
