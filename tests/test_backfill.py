@@ -65,7 +65,6 @@ def test_stored_rows_win_and_earliest_page_wins(spark):
         ("AAA", T0_MS, f'[[{T0_MS},"1","1","1","7","1"],[{T0_MS + 60000},"1","1","1","8","1"]]'),
         ("AAA", T0_MS, f'[[{T0_MS + 60000},"1","1","1","9","1"]]'),
     ])
-    stored = backfill_ticks(spark, []).unionByName(backfill_ticks(spark, []))
     stored = spark.createDataFrame([("AAA", 1.0, 1.0, naive(T0))],
                                    "symbol STRING, price DOUBLE, volume DOUBLE, timestamp TIMESTAMP")
     out = B.merge(B.bars_to_ticks(B.explode_pages(pages)), stored).collect()

@@ -7,7 +7,8 @@ from conftest import T0, tick_json, write_backfill, write_bronze, write_topic
 from pyspark.sql import functions as F
 
 from candlewick.operators import candles as C
-from candlewick.plans import history
+from candlewick.operators.latest import latest_ticks
+from candlewick.plans import history, tables
 from candlewick.plans import history_sql as S
 
 # Ticks with ties, a null last price, trailing and leading unpriced buckets.
@@ -103,16 +104,18 @@ def test_overlay_branches(spark, tmp_path, live, rollover_tail, same_bucket_last
     assert label["AAA"].direction == direction
 
 
+def _chained_and_live(spark, root, sec):
+    chained = C.chain(C.ohlc(tables.ticks(spark, root), sec))
+    return chained, latest_ticks(tables.topic_ticks(spark, root))
+
+
 def spark_dash(spark, root):
-    sec = 60
-    chained = C.chain(C.ohlc(history.tables.ticks(spark, root), sec))
-    live = history.latest_ticks(history.tables.topic_ticks(spark, root))
-    return C.expand(chained, sec, live, C.OVERLAY_SAME_BUCKET).collect()
+    chained, live = _chained_and_live(spark, root, 60)
+    return C.expand(chained, 60, live, C.OVERLAY_SAME_BUCKET).collect()
 
 
 def history_direction(spark, root):
-    chained = C.chain(C.ohlc(history.tables.ticks(spark, root), 60))
-    live = history.latest_ticks(history.tables.topic_ticks(spark, root))
+    chained, live = _chained_and_live(spark, root, 60)
     return C.price_direction(chained, live).collect()
 
 
@@ -167,7 +170,8 @@ def test_candle_laws(spark):
     bad = df.where((F.col("low") > F.least("open", "close"))
                    | (F.col("high") < F.greatest("open", "close"))).count()
     assert bad == 0
-    w = history.C.Window.partitionBy("symbol").orderBy("time")
+    from pyspark.sql import Window
+    w = Window.partitionBy("symbol").orderBy("time")
     chained = df.withColumn("prev", F.lag("close").over(w)).withColumn("gap", F.col("time") - F.lag("time").over(w))
     assert chained.where(F.col("prev").isNotNull() & (F.col("prev") != F.col("open"))).count() == 0
     assert chained.where(F.col("gap").isNotNull() & (F.col("gap") != 900)).count() == 0
@@ -176,7 +180,7 @@ def test_candle_laws(spark):
 def test_repartitioning_input_changes_nothing(spark):
     from compare import data_dir, normalise
     root = data_dir("sf0.001")
-    ticks = history.tables.ticks(spark, root)
+    ticks = tables.ticks(spark, root)
     a = C.candles(ticks, 900).collect()
     b = C.candles(ticks.repartition(13, "seq"), 900).collect()
     assert normalise(a) == normalise(b)
@@ -206,7 +210,7 @@ def test_candle_plans_use_no_python(spark):
 def test_segmented_chain_equals_one_block(spark, golden_root, block):
     from compare import data_dir, normalise
     for root in (golden_root, data_dir("sf0.001")):
-        bars = C.ohlc(history.tables.ticks(spark, root), 60)
+        bars = C.ohlc(tables.ticks(spark, root), 60)
         small = C.expand(C.chain_segmented(bars, 60, block_buckets=block), 60)
         whole = C.expand(C.chain(bars), 60)
         assert normalise(small.collect()) == normalise(whole.collect())

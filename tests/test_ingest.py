@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators import trades as TR
 from candlewick.operators.latest import latest_ticks, quotes
-from candlewick.plans import ingest
+from candlewick.plans import ingest, tables
 from candlewick.plans import quotes as quote_plans
 from candlewick.sources.topic import decode_ticks
 
@@ -61,7 +61,7 @@ def test_accepted_plus_rejected_is_input(spark):
     root = data_dir("sf0.01")
     acc = ingest.trades_normalized(spark, root).select("msg_id")
     rej = ingest.trades_rejected(spark, root).select("msg_id")
-    ids = ingest.tables.trade_messages(spark, root).select("msg_id")
+    ids = tables.trade_messages(spark, root).select("msg_id")
     both = acc.unionByName(rej)
     assert both.count() == ids.count() == both.distinct().count()
     assert both.exceptAll(ids).count() == 0
@@ -78,7 +78,7 @@ def test_topic_records_round_trip(classified):
 
 
 def test_ingest_job_writes_topic_and_quarantine(spark, tmp_path, classified):
-    msgs = classified.sparkSession.createDataFrame(
+    msgs = spark.createDataFrame(
         [(i, m) for i, (m, _) in enumerate(MESSAGES)], "msg_id BIGINT, body STRING")
     ingest.ingest(spark, msgs, str(tmp_path / "quarantine"), topic_path=str(tmp_path / "topic"))
     published = ingest.published_ticks(spark, str(tmp_path / "topic"))

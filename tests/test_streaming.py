@@ -67,7 +67,6 @@ def test_bronze_stream_survives_restart(spark, tmp_path):
 
 def test_latest_quotes_and_candles_equal_batch(spark, tmp_path):
     from compare import assert_same
-    from candlewick.plans import history_sql
     root = _root()
     parts = _split(os.path.join(root, "tick_topic.parquet"), tmp_path / "topic", 4)
     for start, read, name in ((stream_quotes.start_latest, stream_quotes.current_quotes, "q"),
@@ -84,7 +83,6 @@ def test_latest_quotes_and_candles_equal_batch(spark, tmp_path):
             from candlewick.plans.quotes_sql import STREAM_LIVE_CANDLES_1M_SQL
             assert_same(read(spark, changes).collect(),
                         duck_rows(root, STREAM_LIVE_CANDLES_1M_SQL, ["tick_topic"]), "stream candles")
-    assert history_sql.CANDLES_1M_SQL
 
 
 def test_trade_feed_stream_equals_batch_across_restart(spark, tmp_path):
