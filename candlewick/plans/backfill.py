@@ -109,7 +109,7 @@ def run_backfill(spark: SparkSession, configured: DataFrame, history_paths: Iter
     try:
         if not new_rows.isEmpty():
             (new_rows.withColumn("seq", F.lit(-1).cast("bigint"))
-             .repartition("symbol").write.mode("append").partitionBy("symbol")
+             .hint("rebalance", "symbol").write.mode("append").partitionBy("symbol")
              .parquet(append_path))
     finally:
         new_rows.unpersist()

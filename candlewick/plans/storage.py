@@ -20,8 +20,9 @@ def bronze_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def write_history(ticks: DataFrame, path: str) -> None:
     """Append history rows in the bronze layout, partitioned by symbol, in their own folder
-    (the stream's output folder lists only the files its own log committed)."""
-    (ticks.select(HISTORY_COLUMNS).repartition("symbol")
+    (the stream's output folder lists only the files its own log committed). The rebalance
+    hint lets a hot symbol's rows spread over several writing tasks."""
+    (ticks.select(HISTORY_COLUMNS).hint("rebalance", "symbol")
      .write.mode("append").partitionBy("symbol").parquet(path))
 
 
