@@ -98,3 +98,34 @@ def test_trade_feed_stream_equals_batch_across_restart(spark, tmp_path):
     assert normalise(got) == normalise(ingest.trades_normalized(spark, root).collect())
     rejected = spark.read.parquet(f"{out}/quarantine").count()
     assert rejected + len(got) == tables.trade_messages(spark, root).count()
+
+
+def test_watermarked_live_candles_drop_only_late_ticks(spark, tmp_path):
+    from conftest import T0, tick_json, write_topic
+    topic = str(tmp_path / "topic")
+    os.makedirs(topic)
+    # Ticks made up for the test: the first file moves the watermark to second 540.
+    write_topic(tmp_path, [
+        (0, 0, 10, tick_json("AAA", 1.0, (T0 + 10) * 1000)),
+        (0, 1, 20, tick_json("AAA", 3.0, (T0 + 20) * 1000)),
+        (0, 2, 700, tick_json("AAA", 2.0, (T0 + 600) * 1000)),
+    ])
+    os.rename(tmp_path / "tick_topic.parquet", os.path.join(topic, "part-0.parquet"))
+    # Then a tick on time, and a tick far behind the watermark. Late rows are filtered against
+    # the previous batch's watermark, so the late one comes a batch later.
+    write_topic(tmp_path, [(0, 3, 800, tick_json("AAA", 5.0, (T0 + 610) * 1000))])
+    os.rename(tmp_path / "tick_topic.parquet", os.path.join(topic, "part-1.parquet"))
+    write_topic(tmp_path, [(0, 4, 900, tick_json("AAA", 9.0, (T0 + 30) * 1000))])
+    os.rename(tmp_path / "tick_topic.parquet", os.path.join(topic, "part-2.parquet"))
+    state = stream_quotes.live_candle_state(read_landed_topic(spark, topic, True, 1), 60,
+                                            watermark="1 minute")
+    changes = str(tmp_path / "changes")
+    run(stream_quotes.changelog_sink(state, changes, str(tmp_path / "cp"), "wm", True))
+    candles = {r.time - T0: (r.open, r.high, r.low, r.close)
+               for r in stream_quotes.current_candles(spark, changes).collect()}
+    assert candles == {0: (1.0, 3.0, 1.0, 3.0), 600: (2.0, 5.0, 2.0, 5.0)}
+    unbounded = stream_quotes.live_candle_state(read_landed_topic(spark, topic, True, 1), 60)
+    run(stream_quotes.changelog_sink(unbounded, str(tmp_path / "all"), str(tmp_path / "cp2"),
+                                     "all", True))
+    kept = {r.time - T0: r.high for r in stream_quotes.current_candles(spark, str(tmp_path / "all")).collect()}
+    assert kept == {0: 9.0, 600: 5.0}
