@@ -8,7 +8,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.config import CHAT_MODEL_LABEL
 from candlewick.operators import chat as CH
 from candlewick.operators.latest import latest_ticks
 from candlewick.plans import tables
@@ -59,5 +58,3 @@ def chat_assistant(spark: SparkSession, root: str) -> DataFrame:
                          latest_ticks(tables.topic_ticks(spark, root)),
                          recorded_replies=tables.chat_replies(spark, root))
 
-
-__all__ = ["chat_context", "chat_log_append", "chat_assistant", "run_assistant", "CHAT_MODEL_LABEL"]
