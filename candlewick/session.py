@@ -8,13 +8,21 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app: str = "candlewick",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A session configured for the engine: UTC, adaptive execution, skew handling, no UI."""
+def build_session(master: str | None = "local[*]", app: str = "candlewick",
+                  shuffle_partitions: int | None = 8, extra: dict | None = None) -> SparkSession:
+    """A session configured for the engine: UTC, adaptive execution, skew handling, no UI.
+
+    With ``master=None`` the master comes from the launcher (``spark-submit``), and with
+    ``shuffle_partitions=None`` the cluster's own setting stays.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master is not None:
+        builder = builder.master(master)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = (
-        SparkSession.builder.master(master).appName(app)
+        builder
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

@@ -134,3 +134,22 @@ def test_latest_is_last_to_arrive_not_latest_trade(spark, tmp_path):
 def test_unseen_symbol_quote_is_empty(spark, tmp_path):
     write_topic(tmp_path, [(0, 0, 1, tick_json("AAA", 1.0, 1000))])
     assert quote_plans.symbol_realtime_quote(spark, str(tmp_path), "QVXUSDT").count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_topic_records_decode_to_normalized_ticks(spark, scale):
+    import math
+    import os
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    ticks = {r.msg_id: r for r in ingest.trades_normalized(spark, root).collect()}
+    records = ingest.ticks_to_topic_records(spark, root).collect()
+    assert len(records) == len(ticks)
+    for rec in records:
+        value = json.loads(bytes(rec.value).decode("utf-8"))
+        tick = ticks[rec.msg_id]
+        assert bytes(rec.key).decode("utf-8") == tick.symbol == value["symbol"]
+        assert value["event_time"] == tick.event_time and isinstance(value["event_time"], int)
+        for field, expected in (("price", tick.price), ("volume", tick.volume)):
+            got = value[field]
+            assert (got is None and expected is None) or (
+                expected is not None and not math.isnan(expected) and float(got) == expected)
