@@ -34,3 +34,14 @@ def quotes(latest: DataFrame) -> DataFrame:
     """Quote per symbol: trade time in epoch seconds and the price as close."""
     return latest.select("symbol", floor_seconds(F.col("event_time")).alias("time"),
                          F.col("price").alias("close"))
+
+
+def lateness(decoded: DataFrame, late_after_ms: int = 60_000) -> DataFrame:
+    """Per symbol: counting records, those that arrived more than ``late_after_ms`` after their
+    trade time, and the largest such lag in ms. Late ticks still update the live cache and
+    bronze, so this tells how far behind the candles built from them can be revised."""
+    lag = F.unix_millis("arrived_at") - F.col("event_time")
+    return (counting(decoded).groupBy("symbol")
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.count(F.when(lag > F.lit(late_after_ms), F.lit(1))).alias("late_records"),
+                 F.max(lag).alias("max_lag_ms")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.operators.latest import latest_ticks as latest_of, quotes
+from candlewick.operators.latest import lateness, latest_ticks as latest_of, quotes
 from candlewick.plans import tables
 
 
@@ -29,3 +29,8 @@ def symbol_realtime_quote(spark: SparkSession, root: str, symbol: str = "QVXUSDT
     """Quote endpoint for one symbol; no row when it was never seen."""
     decoded = tables.topic_ticks(spark, root).where(F.col("symbol") == F.lit(symbol))
     return quotes(latest_of(decoded)).select("time", "close")
+
+
+def topic_lateness(spark: SparkSession, root: str) -> DataFrame:
+    """Late-data monitor of the tick topic: per symbol, records, late records and largest lag."""
+    return lateness(tables.topic_ticks(spark, root))

@@ -66,3 +66,12 @@ SELECT partition, "offset", symbol, price, volume, event_time, timestamp
 FROM ({TOPIC_DECODE_COLUMNS_SQL})
 WHERE symbol IN (SELECT upper(symbol) FROM watchlist)
 """
+
+TOPIC_LATENESS_SQL = f"""
+WITH d AS ({TOPIC_DECODE_SQL}),
+c AS (SELECT symbol, epoch_us(arrived) // 1000 - event_time AS lag FROM d
+      WHERE symbol IS NOT NULL AND symbol <> '' AND event_time IS NOT NULL)
+SELECT symbol, count(*) AS records, count(*) FILTER (WHERE lag > 60000) AS late_records,
+       max(lag) AS max_lag_ms
+FROM c GROUP BY symbol
+"""
