@@ -1,7 +1,8 @@
 """Command line for the batch and streaming jobs, with explicit input and output paths.
 
     python -m candlewick history --bronze B --backfill H --topic T --interval 1h --out O
-    python -m candlewick compact --bronze B --backfill H --silver S --gold G --report R
+    python -m candlewick compact --bronze B --backfill H --silver S --summaries M --gold G \
+        --report R [--changed-since ISO]
     python -m candlewick backfill --watchlist W --history H --pages P --append A --now-ms N
     python -m candlewick ingest --messages M --quarantine Q (--topic-path T | --servers S)
     python -m candlewick bronze-stream (--topic-path T | --servers S) --watchlist W \\
@@ -24,7 +25,7 @@ from candlewick.schemas import GOLD_SCHEMA, WATCHLIST_SCHEMA
 from candlewick.session import build_session
 from candlewick.sources.lake import create_gold
 from candlewick.sources.messages import read_bar_pages, read_trade_messages
-from candlewick.sources.store import read_parquet, stored_ticks
+from candlewick.sources.store import changed_ticks, read_parquet, stored_ticks
 from candlewick.sources.topic import decode_ticks, read_landed_topic, read_topic
 
 
@@ -46,6 +47,9 @@ def _parser() -> argparse.ArgumentParser:
     c.add_argument("--bronze", nargs="+", required=True)
     c.add_argument("--backfill", nargs="+", default=[])
     c.add_argument("--silver", required=True)
+    c.add_argument("--summaries", required=True, help="log of per-partition summaries")
+    c.add_argument("--changed-since", default=None,
+                   help="ISO time of the last run; only partitions with newer files are redone")
     c.add_argument("--gold", required=True)
     c.add_argument("--report", required=True)
     c.add_argument("--run-at", default=None, help="ISO time; default now")
@@ -94,11 +98,17 @@ def main(argv: list[str] | None = None) -> None:
         overlay = C.OVERLAY_ROLLOVER if live is not None else C.OVERLAY_NONE
         C.expand(chained, sec, live, overlay).write.mode("errorifexists").parquet(args.out)
     elif args.command == "compact":
-        from candlewick.plans.compaction import compact
+        from candlewick.plans.compaction import compact_incremental
         if args.init_gold:
             create_gold(read_parquet(spark, args.init_gold, GOLD_SCHEMA), args.gold)
-        compact(spark, stored_ticks(spark, args.bronze, args.backfill), args.silver, args.gold,
-                args.report, args.run_at or _now_iso())
+        new_ticks = None
+        if args.changed_since:
+            since = dt.datetime.fromisoformat(args.changed_since.replace("Z", "+00:00"))
+            new_ticks = changed_ticks(spark, args.bronze, args.backfill,
+                                      int(since.timestamp() * 1000))
+        compact_incremental(spark, stored_ticks(spark, args.bronze, args.backfill), new_ticks,
+                            args.silver, args.summaries, args.gold, args.report,
+                            args.run_at or _now_iso())
     elif args.command == "backfill":
         from candlewick.plans.backfill import run_backfill
         configured = (read_parquet(spark, args.watchlist, WATCHLIST_SCHEMA)

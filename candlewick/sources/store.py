@@ -90,6 +90,31 @@ def stored_ticks(spark: SparkSession, bronze_paths: str | Iterable[str],
             .unionByName(backfill_ticks(spark, backfill_paths, symbols)))
 
 
+def changed_ticks(spark: SparkSession, bronze_paths: str | Iterable[str],
+                  backfill_paths: str | Iterable[str], since_ms: int) -> DataFrame:
+    """Stored ticks from files written after ``since_ms`` (epoch ms), for incremental jobs;
+    the file modification time comes from the scan's own file metadata."""
+    newer = F.col("_metadata.file_modification_time") > F.timestamp_millis(F.lit(since_ms))
+
+    def fresh(paths, schema):
+        path_list = [paths] if isinstance(paths, str) else list(paths)
+        out = spark.createDataFrame([], schema)
+        for path in path_list:
+            df = read_parquet(spark, path, schema)
+            if df.inputFiles():
+                out = out.unionByName(df.where(newer))
+        return out
+
+    bronze = fresh(bronze_paths, BRONZE_SCHEMA).select(
+        F.lit(SOURCE_STREAM).alias("source"), "seq", "symbol",
+        nan_to_null(F.col("price")).alias("price"), "volume", "event_time", "timestamp")
+    backfill = fresh(backfill_paths, BACKFILL_SCHEMA).select(
+        F.lit(SOURCE_BACKFILL).alias("source"), F.lit(None).cast("bigint").alias("seq"), "symbol",
+        nan_to_null(F.col("price")).alias("price"), "volume",
+        epoch_ms(F.col("timestamp")).alias("event_time"), "timestamp")
+    return bronze.unionByName(backfill)
+
+
 def empty_ticks(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], TICK_SCHEMA)
 
