@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -53,5 +51,3 @@ def run(query: StreamingQuery, timeout_s: float | None = None) -> None:
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
 
-
-StreamFactory = Callable[[SparkSession], DataFrame]
