@@ -8,6 +8,7 @@ and never writes a record twice. No watermark: late ticks are stored like any ot
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.plans import tables
@@ -32,10 +33,17 @@ def bronze_rows(records: DataFrame, configured: DataFrame) -> DataFrame:
                   .select(BRONZE_COLUMNS)
 
 
+def with_arrival_number(rows: DataFrame) -> DataFrame:
+    """Bronze rows with ``seq``, the arrival number downstream jobs order ties by: the record's
+    offset. Ticks are published keyed by symbol, so one symbol's records share a partition and
+    their offsets follow arrival, and ties are only ever broken within a symbol."""
+    return rows.withColumn("seq", F.col("offset"))
+
+
 def start(records: DataFrame, configured: DataFrame, path: str, checkpoint: str,
           available_now: bool = False) -> StreamingQuery:
     """Start the bronze stream: append to ``path`` partitioned by symbol."""
-    writer = (bronze_rows(records, configured).writeStream.queryName("bronze")
+    writer = (with_arrival_number(bronze_rows(records, configured)).writeStream.queryName("bronze")
               .format("parquet").outputMode("append").partitionBy("symbol")
               .option("checkpointLocation", checkpoint))
     return with_trigger(writer, available_now).start(path)

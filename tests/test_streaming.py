@@ -129,3 +129,24 @@ def test_watermarked_live_candles_drop_only_late_ticks(spark, tmp_path):
                                      "all", True))
     kept = {r.time - T0: r.high for r in stream_quotes.current_candles(spark, str(tmp_path / "all")).collect()}
     assert kept == {0: 9.0, 600: 5.0}
+
+
+def test_bronze_stream_output_feeds_the_batch_jobs(spark, tmp_path):
+    from compare import normalise
+    from candlewick.operators import candles as C
+    from candlewick.operators import quality as Q
+    from candlewick.sources.store import stored_ticks
+    root = _root()
+    out, cp = str(tmp_path / "bronze"), str(tmp_path / "cp")
+    run(bronze.start(read_landed_topic(spark, os.path.join(root, "tick_topic.parquet"), True),
+                     tables.configured_symbols(spark, root), out, cp, available_now=True))
+    ticks = stored_ticks(spark, out, [])
+    assert ticks.where("seq IS NULL").count() == 0
+    assert ticks.count() == bronze.read_bronze_output(spark, out).count()
+    direct = bronze.with_arrival_number(bronze.bronze_rows(
+        read_landed_topic(spark, os.path.join(root, "tick_topic.parquet")),
+        tables.configured_symbols(spark, root)))
+    direct_ticks = direct.selectExpr("'stream' AS source", "seq", "symbol", "price", "volume",
+                                     "event_time", "timestamp")
+    assert normalise(C.candles(ticks, 900).collect()) == normalise(C.candles(direct_ticks, 900).collect())
+    assert Q.silver_rows(ticks).count() == Q.silver_rows(direct_ticks).count()
