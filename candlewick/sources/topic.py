@@ -81,10 +81,25 @@ def write_topic(records: DataFrame, bootstrap_servers: str, topic: str = TICK_TO
 
 # Records landed where no broker runs: the Kafka record fields plus the source message id.
 LANDED_RECORD_SCHEMA = "msg_id BIGINT, key BINARY, value BINARY, topic STRING"
+LANDED_PARTITIONS = 6
 
 
-def land_topic(records: DataFrame, path: str, topic: str = TICK_TOPIC) -> None:
-    """Land records as Parquet in the Kafka record layout, for replay where no broker runs."""
+def topic_layout(records: DataFrame, topic: str = TICK_TOPIC,
+                 partitions: int = LANDED_PARTITIONS) -> DataFrame:
+    """Records in the Kafka record layout, assigned as a broker would: a partition by hash of
+    the key (one symbol stays in one partition), ``msg_id`` (rising in order of receipt) as
+    offset, and the landing time as append time."""
     cols = [c for c in ("msg_id",) if c in records.columns]
-    (records.select(*cols, "key", "value", F.lit(topic).alias("topic"))
-     .write.mode("append").parquet(path))
+    offset = F.col("msg_id") if "msg_id" in records.columns else F.monotonically_increasing_id()
+    return records.select(*cols, "key", "value", F.lit(topic).alias("topic"),
+                          F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int").alias("partition"),
+                          offset.cast("bigint").alias("offset"),
+                          F.current_timestamp().alias("timestamp"),
+                          F.lit(0).alias("timestampType"))
+
+
+def land_topic(records: DataFrame, path: str, topic: str = TICK_TOPIC,
+               partitions: int = LANDED_PARTITIONS) -> None:
+    """Land records as Parquet in the Kafka record layout, for replay where no broker runs;
+    the stream jobs read the result as the topic."""
+    topic_layout(records, topic, partitions).write.mode("append").parquet(path)

@@ -15,7 +15,7 @@ from candlewick.operators import trades as TR
 from candlewick.session import fresh_dir
 from candlewick.sources.messages import read_trade_messages
 from candlewick.sources.store import read_parquet, table_path
-from candlewick.sources.topic import write_topic
+from candlewick.sources.topic import topic_layout, write_topic
 from candlewick.streaming.common import run, with_trigger, write_batch
 
 ACCEPTED_SCHEMA = "msg_id BIGINT, symbol STRING, price DOUBLE, volume DOUBLE, event_time BIGINT"
@@ -33,7 +33,7 @@ def start(messages: DataFrame, out: str, checkpoint: str, bootstrap_servers: str
             if bootstrap_servers:
                 write_topic(records, bootstrap_servers)
             else:
-                write_batch(records, f"{out}/topic", batch_id)
+                write_batch(topic_layout(records), f"{out}/topic", batch_id)
             write_batch(TR.rejected(classified), f"{out}/quarantine", batch_id)
         finally:
             classified.unpersist()
