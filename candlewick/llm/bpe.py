@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from candlewick.llm import tables
 
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
+BLOCK_CHARACTERS = 4_000_000
 
 
 class Vocabulary:
@@ -116,17 +117,32 @@ class Vocabulary:
         return [ids[a:b] for a, b in zip((stops - counts * 4).tolist(), stops.tolist())]
 
     def encode_blocks(self, blocks: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        """Encode every text of each block; a null is an empty text."""
+        """Encode every text of each block; a null is an empty text.
+
+        Words are held for about ``BLOCK_CHARACTERS`` of text at a time.
+        """
         split = regex.compile(self.pattern).findall
         known: dict[str, bytes] = {}
-        for texts in blocks:
-            rows = [split(text) if text else [] for text in texts]
-            new = list(set().union(*rows) - known.keys())
-            known.update(zip(new, self.encode_words([word.encode() for word in new])))
-            yield pd.Series([b"".join(map(known.__getitem__, words)) for words in rows],
-                            dtype=object)
+
+        def encode(texts: list[str]) -> list[bytes]:
             if len(known) > CACHED_WORDS:
                 known.clear()
+            rows = [split(text) for text in texts]
+            new = list(set().union(*rows) - known.keys())
+            known.update(zip(new, self.encode_words([word.encode() for word in new])))
+            return [b"".join(map(known.__getitem__, words)) for words in rows]
+
+        for block in blocks:
+            encoded: list[bytes] = []
+            waiting: list[str] = []
+            held = 0
+            for text in block:
+                waiting.append(text or "")
+                held += len(waiting[-1])
+                if held >= BLOCK_CHARACTERS:
+                    encoded += encode(waiting)
+                    waiting, held = [], 0
+            yield pd.Series(encoded + encode(waiting), dtype=object)
 
     def decode_blocks(self, blocks: Iterator[pd.Series]) -> Iterator[pd.Series]:
         """The bytes that each row of packed ids stands for; a null is an empty row."""
@@ -154,7 +170,13 @@ class Codec:
         def decode(blocks: Iterator[pd.Series]) -> Iterator[pd.Series]:
             yield from shared.value.decode_blocks(blocks)
 
-        self._encode, self._decode = encode, decode
+        @F.pandas_udf("ids binary, bytes binary")
+        def round_trip(blocks: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            for ids in shared.value.encode_blocks(blocks):
+                decoded = next(shared.value.decode_blocks(iter([ids])))
+                yield pd.DataFrame({"ids": ids, "bytes": decoded})
+
+        self._encode, self._decode, self._round_trip = encode, decode, round_trip
 
     def encode(self, text: Column) -> Column:
         return self._encode(text)
@@ -162,6 +184,10 @@ class Codec:
     def decode(self, ids: Column) -> Column:
         return self._decode(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of ``ids`` and the ``bytes`` they decode to, in one pass with one worker."""
+        return self._round_trip(text)
+
 
 def vocabulary_path(folder: str | None = None) -> str:
     """The byte-level vocabulary in ``folder``, by default the one TOKENIZER_DIR names."""
@@ -171,10 +197,9 @@ def vocabulary_path(folder: str | None = None) -> str:
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Token count, digest of the ids and digest of the decoded bytes of every document."""
     codec = Codec(spark, vocabulary_path())
-    encoded = tables.read(spark, root, "documents").select(
-        "doc_id", codec.encode(F.col("text")).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", codec.decode(F.col("ids")).alias("bytes"))
-    return decoded.select(
+    coded = tables.read(spark, root, "documents").select(
+        "doc_id", codec.round_trip(F.col("text")).alias("coded")).select("doc_id", "coded.*")
+    return coded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
