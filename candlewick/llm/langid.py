@@ -21,6 +21,7 @@ from candlewick.llm import tables
 UNDETERMINED = "und"
 FEATURES = 4096
 SAMPLE_PER_LANGUAGE = 400
+ROWS_AT_ONCE = 512
 
 # Languages of the larger families, by ISO 639-1 code; any other language is a family of its own.
 FAMILIES = {
@@ -163,7 +164,9 @@ def detect(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
     @F.pandas_udf("language string, score double")
     def predict(blocks: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in blocks:
-            yield shared.value.predict(texts)
+            parts = [shared.value.predict(texts[start:start + ROWS_AT_ONCE])
+                     for start in range(0, len(texts), ROWS_AT_ONCE)]
+            yield pd.concat(parts, ignore_index=True)
 
     return predict(text)
 
