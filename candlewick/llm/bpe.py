@@ -23,7 +23,22 @@ from candlewick.llm import tables
 
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 CACHED_WORDS = 500_000
-BLOCK_CHARACTERS = 4_000_000
+PIECE_CHARACTERS = 2_000_000
+
+
+def _pieces(blocks: Iterator[pd.Series]) -> Iterator[list[str]]:
+    """The texts of each block in lists of about ``PIECE_CHARACTERS``."""
+    for block in blocks:
+        piece: list[str] = []
+        held = 0
+        for text in block:
+            piece.append(text or "")
+            held += len(piece[-1])
+            if held >= PIECE_CHARACTERS:
+                yield piece
+                piece, held = [], 0
+        if piece:
+            yield piece
 
 
 class Vocabulary:
@@ -117,32 +132,20 @@ class Vocabulary:
         return [ids[a:b] for a, b in zip((stops - counts * 4).tolist(), stops.tolist())]
 
     def encode_blocks(self, blocks: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        """Encode every text of each block; a null is an empty text.
+        """Encode every text of each block, in order; a null is an empty text.
 
-        Words are held for about ``BLOCK_CHARACTERS`` of text at a time.
+        Results come in pieces of about ``PIECE_CHARACTERS`` of text, which bounds the memory taken.
         """
         split = regex.compile(self.pattern).findall
         known: dict[str, bytes] = {}
-
-        def encode(texts: list[str]) -> list[bytes]:
+        for texts in _pieces(blocks):
             if len(known) > CACHED_WORDS:
                 known.clear()
             rows = [split(text) for text in texts]
             new = list(set().union(*rows) - known.keys())
             known.update(zip(new, self.encode_words([word.encode() for word in new])))
-            return [b"".join(map(known.__getitem__, words)) for words in rows]
-
-        for block in blocks:
-            encoded: list[bytes] = []
-            waiting: list[str] = []
-            held = 0
-            for text in block:
-                waiting.append(text or "")
-                held += len(waiting[-1])
-                if held >= BLOCK_CHARACTERS:
-                    encoded += encode(waiting)
-                    waiting, held = [], 0
-            yield pd.Series(encoded + encode(waiting), dtype=object)
+            yield pd.Series([b"".join(map(known.__getitem__, words)) for words in rows],
+                            dtype=object)
 
     def decode_blocks(self, blocks: Iterator[pd.Series]) -> Iterator[pd.Series]:
         """The bytes that each row of packed ids stands for; a null is an empty row."""

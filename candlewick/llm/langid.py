@@ -164,9 +164,8 @@ def detect(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
     @F.pandas_udf("language string, score double")
     def predict(blocks: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in blocks:
-            parts = [shared.value.predict(texts[start:start + ROWS_AT_ONCE])
-                     for start in range(0, len(texts), ROWS_AT_ONCE)]
-            yield pd.concat(parts, ignore_index=True)
+            for start in range(0, len(texts), ROWS_AT_ONCE):
+                yield shared.value.predict(texts[start:start + ROWS_AT_ONCE])
 
     return predict(text)
 
