@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from candlewick.llm import tables
 
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-CACHED_WORDS = 500_000
-PIECE_CHARACTERS = 2_000_000
+CACHED_WORDS = 200_000
+PIECE_CHARACTERS = 1_000_000
 
 
 def _pieces(blocks: Iterator[pd.Series]) -> Iterator[list[str]]:
