@@ -106,9 +106,9 @@ def main(argv: list[str] | None = None) -> None:
             since = dt.datetime.fromisoformat(args.changed_since.replace("Z", "+00:00"))
             new_ticks = changed_ticks(spark, args.bronze, args.backfill,
                                       int(since.timestamp() * 1000))
-        compact_incremental(spark, stored_ticks(spark, args.bronze, args.backfill), new_ticks,
-                            args.silver, args.summaries, args.gold, args.report,
-                            args.run_at or _now_iso())
+        ticks = stored_ticks(spark, args.bronze, args.backfill, skip_unreadable=False)
+        compact_incremental(spark, ticks, new_ticks, args.silver, args.summaries, args.gold,
+                            args.report, args.run_at or _now_iso())
     elif args.command == "backfill":
         from candlewick.plans.backfill import run_backfill
         configured = (read_parquet(spark, args.watchlist, WATCHLIST_SCHEMA)

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 # Text that Python's float() accepts as a plain decimal number: sign, digits, point, exponent.
 DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
-# Special values float() also accepts.
-SPECIAL_FLOAT_TEXT = r"^\s*[+-]?([nN][aA][nN]|[iI][nN][fF]([iI][nN][iI][tT][yY])?)\s*$"
+NAN_TEXT = r"^\s*[+-]?[nN][aA][nN]\s*$"
 INTEGER_TEXT = r"^\s*-?\d+\s*$"
 
 
@@ -23,8 +22,8 @@ def is_decimal_text(c: Column) -> Column:
 
 
 def is_float_text(c: Column) -> Column:
-    """Whether text holds a number as Python's float() reads it, NaN and infinity included."""
-    return c.rlike(DECIMAL_TEXT) | c.rlike(SPECIAL_FLOAT_TEXT)
+    """Whether text holds a decimal number or NaN; infinity is neither."""
+    return c.rlike(DECIMAL_TEXT) | c.rlike(NAN_TEXT)
 
 
 def text_to_double(c: Column) -> Column:

@@ -85,13 +85,18 @@ def bars_to_ticks(bars: DataFrame) -> DataFrame:
                     text_to_double(volume_text).alias("volume"), "fetched_at", "start_ms"))
 
 
-def merge(fetched: DataFrame, stored: DataFrame) -> DataFrame:
-    """Fetched ticks whose (symbol, timestamp) is not stored, one per key from the earliest
-    fetched page (fetched_at, then page_id, then position). These are the rows to append."""
+def first_fetched(fetched: DataFrame) -> DataFrame:
+    """One tick per (symbol, timestamp), from the earliest fetched page (fetched_at, then page_id,
+    then position)."""
     first = F.min_by(F.struct("event_time", "price", "volume"),
                      F.struct("fetched_at", "page_id", "pos"))
-    candidates = (fetched.groupBy("symbol", "timestamp").agg(first.alias("f"))
-                  .select("symbol", "timestamp", "f.event_time", "f.price", "f.volume"))
+    return (fetched.groupBy("symbol", "timestamp").agg(first.alias("f"))
+            .select("symbol", "timestamp", "f.event_time", "f.price", "f.volume"))
+
+
+def merge(fetched: DataFrame, stored: DataFrame) -> DataFrame:
+    """First fetched ticks whose (symbol, timestamp) is not stored: the rows to append."""
+    candidates = first_fetched(fetched)
     # Collisions are found by a semi join driven by the fetched keys, which adaptive execution
     # broadcasts when small, so the stored history is scanned but never shuffled.
     keys = candidates.select("symbol", "timestamp")

@@ -60,7 +60,7 @@ def _to_double(value: Column) -> Column:
 def classify(messages: DataFrame) -> DataFrame:
     """Every message with its tick columns and ``reason`` (null when accepted)."""
     body = F.col("body")
-    docs = messages.select("msg_id", body.rlike(r"^\s*\{").alias("braced"),
+    docs = messages.select("msg_id", body.rlike(r"(?s)^\s*\{.*\}\s*$").alias("braced"),
                            F.try_parse_json(body).alias("doc"))
     doc = F.col("doc")
     is_object = doc.isNotNull() & F.col("braced")

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,8 +92,8 @@ def run_backfill(spark: SparkSession, configured: DataFrame, history_paths: Iter
     """The backfill job: find due symbols, take their missing bars from the landed pages and
     append only new rows to stored history, partitioned by symbol.
 
-    Nothing is written when nothing is new, so a second run adds nothing. Returns the
-    appended rows.
+    Nothing is appended when nothing is new, so a second run adds nothing. The new rows are
+    written to the shared work folder first; they are what is appended and returned.
     """
     history = backfill_ticks(spark, list(history_paths))
     due = B.due(B.resume_points(configured, history), now_ms)
@@ -103,16 +102,15 @@ def run_backfill(spark: SparkSession, configured: DataFrame, history_paths: Iter
     in_tail = (fetched.join(resume, "symbol")
                .where((F.col("event_time") >= F.col("resume_ms"))
                       & (F.col("event_time") < F.lit(now_ms))))
-    new_rows = (B.merge(in_tail, history)
-                .select("symbol", "timestamp", "event_time", "price", "volume")
-                .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        if not new_rows.isEmpty():
-            (new_rows.withColumn("seq", F.lit(-1).cast("bigint"))
-             .hint("rebalance", "symbol").write.mode("append").partitionBy("symbol")
-             .parquet(append_path))
-    finally:
-        new_rows.unpersist()
+    # The tail starts after the last stored minute, so none of its rows can be stored already.
+    staged = fresh_dir(spark, "backfill-rows")
+    (B.first_fetched(in_tail).select("symbol", "timestamp", "event_time", "price", "volume")
+     .write.parquet(staged))
+    new_rows = spark.read.parquet(staged)
+    if not new_rows.isEmpty():
+        (new_rows.withColumn("seq", F.lit(-1).cast("bigint"))
+         .hint("rebalance", "symbol").write.mode("append").partitionBy("symbol")
+         .parquet(append_path))
     return new_rows
 
 

@@ -13,10 +13,11 @@ from candlewick.sources.store import read_parquet, stored_ticks, table_path
 from candlewick.sources.topic import decode_ticks, read_landed_topic
 
 
-def ticks(spark: SparkSession, root: str, symbols: Iterable[str] | None = None) -> DataFrame:
+def ticks(spark: SparkSession, root: str, symbols: Iterable[str] | None = None,
+          skip_unreadable: bool = True) -> DataFrame:
     """bronze_ticks and backfill_ticks together as ticks."""
     return stored_ticks(spark, table_path(root, "bronze_ticks"), table_path(root, "backfill_ticks"),
-                        symbols)
+                        symbols, skip_unreadable)
 
 
 def topic_ticks(spark: SparkSession, root: str) -> DataFrame:

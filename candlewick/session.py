@@ -38,8 +38,8 @@ def build_session(master: str | None = "local[*]", app: str = "candlewick",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none (a local run or a test), a fresh local folder is created
-    and registered as the checkpoint directory.
+    When a local session has none, a fresh local folder is created and registered as the
+    checkpoint directory. On a cluster executors could not see such a folder, so that raises.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -51,6 +51,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="candlewick-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")

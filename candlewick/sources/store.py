@@ -11,7 +11,7 @@ from pyspark.sql.utils import AnalysisException
 from candlewick.config import SOURCE_BACKFILL, SOURCE_STREAM
 from candlewick.functions.numbers import nan_to_null
 from candlewick.functions.time import epoch_ms
-from candlewick.schemas import BACKFILL_SCHEMA, BRONZE_SCHEMA, TICK_SCHEMA
+from candlewick.schemas import BACKFILL_SCHEMA, BRONZE_SCHEMA
 
 
 def table_path(root: str, name: str) -> str:
@@ -20,20 +20,24 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_parquet(spark: SparkSession, paths: str | Iterable[str], schema: str,
-                 where: Column | None = None) -> DataFrame:
-    """Parquet with a fixed schema; unreadable files are skipped and absent paths give no rows.
-
-    Columns are matched by name, and a file lacking a column gives nulls. A fixed schema
-    also keeps partition values such as dates as text.
+                 where: Column | None = None, *, skip_unreadable: bool = False,
+                 absent_ok: bool = False) -> DataFrame:
+    """Parquet with a fixed schema.
+
+    A damaged file or an absent path raises, so that no table is ever rewritten from a part of
+    its rows. Readers that only serve data may skip damaged files, and those of outputs that a
+    first run has yet to write may take an absent path as empty. Columns are matched by name, and
+    a file lacking a column gives nulls. A fixed schema also keeps partition values such as dates
+    as text.
     """
     path_list = [paths] if isinstance(paths, str) else list(paths)
     frames = []
     for path in path_list:
         try:
-            df = (spark.read.schema(schema).option("ignoreCorruptFiles", "true")
+            df = (spark.read.schema(schema).option("ignoreCorruptFiles", str(skip_unreadable).lower())
                   .option("recursiveFileLookup", "false").parquet(path))
         except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            if absent_ok and exc.getCondition() == "PATH_NOT_FOUND":
                 continue
             raise
         frames.append(df)
@@ -45,36 +49,46 @@ def read_parquet(spark: SparkSession, paths: str | Iterable[str], schema: str,
     return out if where is None else out.where(where)
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any file system that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.getFileStatus(place).isDirectory()
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """A folder of Parquet files as a stream of appended files.
 
-    A path naming one ``.parquet`` file streams that file from its folder.
+    A path of a single file streams that file from its folder.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.rstrip("/").endswith(".parquet"):
+    if not _is_folder(spark, path):
         folder, _, name = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder or ".")
     return reader.parquet(path)
 
 
 def bronze_ticks(spark: SparkSession, paths: str | Iterable[str],
-                 symbols: Iterable[str] | None = None) -> DataFrame:
+                 symbols: Iterable[str] | None = None, skip_unreadable: bool = True) -> DataFrame:
     """Streamed bronze rows as ticks; ``symbols`` restricts the scan (pushed to Parquet)."""
     where = F.col("symbol").isin(list(symbols)) if symbols is not None else None
-    raw = read_parquet(spark, paths, BRONZE_SCHEMA, where)
+    raw = read_parquet(spark, paths, BRONZE_SCHEMA, where, skip_unreadable=skip_unreadable,
+                       absent_ok=True)
     return raw.select(
         F.lit(SOURCE_STREAM).alias("source"), "seq", "symbol",
         nan_to_null(F.col("price")).alias("price"), "volume", "event_time", "timestamp")
 
 
 def backfill_ticks(spark: SparkSession, paths: str | Iterable[str],
-                   symbols: Iterable[str] | None = None) -> DataFrame:
+                   symbols: Iterable[str] | None = None,
+                   skip_unreadable: bool = True) -> DataFrame:
     """Backfilled history as ticks; zone-less timestamps are UTC and event_time derives from them."""
     where = F.col("symbol").isin(list(symbols)) if symbols is not None else None
-    raw = read_parquet(spark, paths, BACKFILL_SCHEMA, where)
+    raw = read_parquet(spark, paths, BACKFILL_SCHEMA, where, skip_unreadable=skip_unreadable,
+                       absent_ok=True)
     return raw.select(
         F.lit(SOURCE_BACKFILL).alias("source"), F.lit(None).cast("bigint").alias("seq"), "symbol",
         nan_to_null(F.col("price")).alias("price"), "volume",
@@ -83,11 +97,15 @@ def backfill_ticks(spark: SparkSession, paths: str | Iterable[str],
 
 def stored_ticks(spark: SparkSession, bronze_paths: str | Iterable[str],
                  backfill_paths: str | Iterable[str],
-                 symbols: Iterable[str] | None = None) -> DataFrame:
-    """The whole store, streamed and backfilled parts together, as one tick table."""
+                 symbols: Iterable[str] | None = None, skip_unreadable: bool = True) -> DataFrame:
+    """The whole store, streamed and backfilled parts together, as one tick table.
+
+    A part that does not exist yet is empty. Jobs that rewrite tables from the ticks set
+    ``skip_unreadable`` to False, so that a damaged file stops them.
+    """
     symbols = list(symbols) if symbols is not None else None
-    return (bronze_ticks(spark, bronze_paths, symbols)
-            .unionByName(backfill_ticks(spark, backfill_paths, symbols)))
+    return (bronze_ticks(spark, bronze_paths, symbols, skip_unreadable)
+            .unionByName(backfill_ticks(spark, backfill_paths, symbols, skip_unreadable)))
 
 
 def changed_ticks(spark: SparkSession, bronze_paths: str | Iterable[str],
@@ -100,9 +118,11 @@ def changed_ticks(spark: SparkSession, bronze_paths: str | Iterable[str],
         path_list = [paths] if isinstance(paths, str) else list(paths)
         out = spark.createDataFrame([], schema)
         for path in path_list:
-            df = read_parquet(spark, path, schema)
-            if df.inputFiles():
-                out = out.unionByName(df.where(newer))
+            try:
+                out = out.unionByName(read_parquet(spark, path, schema).where(newer))
+            except AnalysisException as exc:
+                if exc.getCondition() != "PATH_NOT_FOUND":  # a store that nothing was written to
+                    raise
         return out
 
     bronze = fresh(bronze_paths, BRONZE_SCHEMA).select(
@@ -115,10 +135,6 @@ def changed_ticks(spark: SparkSession, bronze_paths: str | Iterable[str],
     return bronze.unionByName(backfill)
 
 
-def empty_ticks(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], TICK_SCHEMA)
-
-
 def tick_order_key() -> Column:
     """Total order of ticks sharing a timestamp: backfill before stream, backfill rows by lower
     price then volume, stream rows by arrival number. Leads with the timestamp itself."""

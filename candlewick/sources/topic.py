@@ -6,11 +6,10 @@ symbol, so one symbol's ticks keep their order within a partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.config import TICK_TOPIC
-from candlewick.functions.numbers import nan_to_null
 from candlewick.schemas import TOPIC_RECORD_SCHEMA, TOPIC_VALUE_SCHEMA
 
 
@@ -39,19 +38,26 @@ def read_landed_topic(spark: SparkSession, path: str, streaming: bool = False,
     return stream_parquet(spark, path, TOPIC_RECORD_SCHEMA, max_files_per_trigger)
 
 
+def _finite(number: Column) -> Column:
+    """NaN and infinity, which the parser also accepts as quoted words, become null."""
+    return F.when(F.abs(number) < float("inf"), number)
+
+
 def decode_ticks(records: DataFrame) -> DataFrame:
     """Topic records to ticks with a fixed schema; works on batch and streaming frames.
 
-    JSON numbers become doubles; a quoted number, another type, a missing key or NaN gives
-    null. event_time must be a JSON integer. A value that is not a JSON object gives nulls.
+    JSON numbers become doubles; a quoted number, another type, a missing key, NaN or infinity
+    gives null. The symbol must be a JSON string. event_time must be a JSON integer. A value that is not a JSON object gives nulls.
     """
-    tick = F.from_json(F.col("value").cast("string"), TOPIC_VALUE_SCHEMA)
+    value = F.col("value").cast("string")
+    tick = F.when(value.rlike(r"(?s)^\s*\{.*\}\s*$"),
+                  F.from_json(value, TOPIC_VALUE_SCHEMA, {"allowSingleQuotes": "false"}))
     parsed = records.select("partition", "offset", F.col("timestamp").alias("arrived_at"),
-                            tick.alias("t"))
+                            tick.alias("t"), value.rlike(r'"symbol"\s*:\s*"').alias("named"))
     t = F.col("t")
-    row = F.struct(t.getField("symbol").alias("symbol"),
-                   nan_to_null(t.getField("price")).alias("price"),
-                   nan_to_null(t.getField("volume")).alias("volume"),
+    row = F.struct(F.when(F.col("named"), t.getField("symbol")).alias("symbol"),
+                   _finite(t.getField("price")).alias("price"),
+                   _finite(t.getField("volume")).alias("volume"),
                    t.getField("event_time").alias("event_time"))
     # A one-row generator keeps filters on the decoded fields above the parse, which then
     # runs once per record.

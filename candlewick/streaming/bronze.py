@@ -50,7 +50,7 @@ def start(records: DataFrame, configured: DataFrame, path: str, checkpoint: str,
 
 
 def read_bronze_output(spark: SparkSession, path: str) -> DataFrame:
-    return read_parquet(spark, path, BRONZE_STREAM_SCHEMA).select(BRONZE_COLUMNS)
+    return read_parquet(spark, path, BRONZE_STREAM_SCHEMA, absent_ok=True).select(BRONZE_COLUMNS)
 
 
 def stream_bronze(spark: SparkSession, root: str) -> DataFrame:

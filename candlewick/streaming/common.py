@@ -36,7 +36,7 @@ def changelog_sink(stream: DataFrame, path: str, checkpoint: str, query_name: st
 def read_changelog(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All changelog rows with their ``batch_id``; empty before the first batch."""
     from candlewick.sources.store import read_parquet
-    return read_parquet(spark, path, f"{schema}, batch_id BIGINT")
+    return read_parquet(spark, path, f"{schema}, batch_id BIGINT", absent_ok=True)
 
 
 def final_state(changes: DataFrame, keys: list[str], values: list[str]) -> DataFrame:

@@ -44,7 +44,7 @@ def start(messages: DataFrame, out: str, checkpoint: str, bootstrap_servers: str
 
 
 def read_accepted(spark: SparkSession, out: str) -> DataFrame:
-    return read_parquet(spark, f"{out}/accepted", ACCEPTED_SCHEMA + ", batch_id BIGINT") \
+    return read_parquet(spark, f"{out}/accepted", ACCEPTED_SCHEMA + ", batch_id BIGINT", absent_ok=True) \
         .drop("batch_id")
 
 
