@@ -63,6 +63,14 @@ def test_one_copy_of_each_text_stays(docs, nothing):
     assert exact.mark_duplicates(nothing).count() == 0
 
 
+def test_copies_match_the_statement(spark, data_root):
+    connection = duckdb.connect()
+    connection.sql(f"CREATE VIEW documents AS FROM read_parquet('{data_root}/documents.parquet')")
+    want = connection.sql(exact.DOCUMENT_COPIES_SQL).fetchall()
+    found = [tuple(row) for row in exact.document_copies(spark, data_root).collect()]
+    assert sorted(found) == sorted(want)
+
+
 def test_shards_have_equal_counts_and_the_same_mixture(spark, docs, nothing):
     rows = spark.range(1000).select(
         F.col("id").alias("doc_id"), F.lit("t").alias("text"),
