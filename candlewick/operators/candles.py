@@ -210,6 +210,26 @@ def expand(chained: DataFrame, sec: int, live: DataFrame | None = None,
     return _emit(frame.where(has_candle | only_live), sec, same, append, only_live)
 
 
+def between(chained: DataFrame, sec: int, start: int, end: int) -> DataFrame:
+    """Chained bars cut to the buckets with ``start`` <= time < ``end`` (epoch seconds).
+
+    A bar before the range stands for the flat candles after it, so the part of its gap that lies
+    in the range becomes a flat bar of its own. Only candles inside the range are ever generated.
+    """
+    first, stop = (F.lit(-(-edge // sec) * sec) for edge in (start, end))
+    early = F.col("time") < first
+    reaches = F.coalesce(F.col("next_time") > first, F.lit(False))
+
+    def flat(name: str) -> Column:
+        return F.when(early, F.col("carried")).otherwise(F.col(name)).alias(name)
+
+    return (chained.where((F.col("time") < stop) & (~early | reaches))
+            .select("symbol", F.greatest("time", first).alias("time"),
+                    F.when(F.col("next_time").isNotNull(), F.least("next_time", stop))
+                    .alias("next_time"),
+                    "carried", flat("c_open"), flat("c_high"), flat("c_low")))
+
+
 def candles(ticks: DataFrame, sec: int, live: DataFrame | None = None,
             overlay: str = OVERLAY_NONE) -> DataFrame:
     """Gap-filled, chained candles of every symbol, optionally with the live overlay."""

@@ -10,7 +10,7 @@ only recomputes the partitions that received new ticks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.time import utc_date_text, utc_day
@@ -60,3 +60,31 @@ def latest_summaries(log: DataFrame) -> DataFrame:
                     F.col("run"))
     return (log.groupBy("symbol", "day").agg(last.alias("s"))
             .select("symbol", "day", "s.*"))
+
+
+def running(summaries: DataFrame) -> DataFrame:
+    """Gold rows as the run at the end of each day would have written them: statistics of the
+    symbol's prices up to and including that day, labelled with the midnight that ends it.
+
+    Deviations are summed around the symbol's first daily mean, which keeps the sums small.
+    """
+    upto = (Window.partitionBy("symbol").orderBy("day")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    priced = F.when(F.col("n") > 0, F.col("mean"))
+    shifted = summaries.select(
+        "symbol", "day", "n", "high", "low", F.when(F.col("n") > 0, F.col("m2")).alias("m2"),
+        F.first(priced, ignorenulls=True).over(upto).alias("base"), priced.alias("mean"))
+    offset = F.col("mean") - F.col("base")
+    sums = shifted.select(
+        "symbol", "day", "base", F.max("high").over(upto).alias("high_price"),
+        F.min("low").over(upto).alias("low_price"), F.sum("n").over(upto).alias("count"),
+        F.sum(F.col("n") * offset).over(upto).alias("total"),
+        F.sum(F.col("m2") + F.col("n") * offset**2).over(upto).alias("squares"))
+    count = F.col("count")
+    spread = F.greatest(F.col("squares") - F.col("total") ** 2 / count, F.lit(0.0))
+    return sums.select(
+        F.col("day").cast("string").alias("date"), "symbol", "high_price", "low_price",
+        F.when(count > 0, F.col("base") + F.col("total") / count).alias("avg_price"),
+        F.when(count > 1, F.sqrt(spread / (count - 1))).alias("volatility"),
+        F.timestamp_seconds(F.unix_date(F.date_add("day", 1)).cast("bigint") * 86400)
+        .alias("updated_at"))

@@ -58,7 +58,8 @@ def _to_double(value: Column) -> Column:
 
 
 def classify(messages: DataFrame) -> DataFrame:
-    """Every message with its tick columns and ``reason`` (null when accepted)."""
+    """Every message with its tick columns, the exchange's trade number and ``reason`` (null when
+    accepted)."""
     body = F.col("body")
     docs = messages.select("msg_id", body.rlike(r"(?s)^\s*\{.*\}\s*$").alias("braced"),
                            F.try_parse_json(body).alias("doc"))
@@ -70,7 +71,7 @@ def classify(messages: DataFrame) -> DataFrame:
     tr = F.col("trade")
     s, p, q, t = (_field(tr, k) for k in ("s", "p", "q", "T"))
     staged = parsed.select("msg_id", "is_object", s.alias("s"), p.alias("p"), q.alias("q"),
-                           t.alias("t"))
+                           t.alias("t"), _field(tr, "a").alias("a"))
     s, p, q, t = F.col("s"), F.col("p"), F.col("q"), F.col("t")
     reason = (F.when(~F.col("is_object"), F.lit(REASON_NOT_JSON))
               .when(~(_present(s) & (_type(s) == "STRING") & _present(p) & _present(q)
@@ -84,6 +85,8 @@ def classify(messages: DataFrame) -> DataFrame:
         _to_double(p).alias("price"),
         _to_double(q).alias("volume"),
         F.try_variant_get(t, "$", "bigint").alias("event_time"),
+        F.when(_type(F.col("a")).isin(*INTEGER_TYPES),
+               F.try_variant_get("a", "$", "bigint")).alias("trade_id"),
         reason.alias("reason"),
     )
     # A one-row generator keeps later filters on the outcome above the parse; pushed below it,
@@ -96,6 +99,21 @@ def accepted(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNull()).select(TICK_COLUMNS)
 
 
+def first_of_each_trade(classified: DataFrame) -> DataFrame:
+    """Accepted messages with each trade once, from its first message.
+
+    The exchange re-sends messages after a reconnect. A trade is known by its symbol and number; a
+    message without a number is a trade of its own.
+    """
+    unnumbered = F.when(F.col("trade_id").isNull(), F.col("msg_id"))
+    values = ("price", "volume", "event_time")
+    return (classified.where(F.col("reason").isNull())
+            .groupBy("symbol", "trade_id", unnumbered.alias("unnumbered"))
+            .agg(F.min(F.struct("msg_id", *values)).alias("first"))
+            .select("first.msg_id", "trade_id", "symbol", *[f"first.{name}" for name in values])
+            .withColumn("timestamp", F.timestamp_millis("event_time")))
+
+
 def rejected(classified: DataFrame) -> DataFrame:
     """Rejected messages with the first reason that applies."""
     return classified.where(F.col("reason").isNotNull()).select("msg_id", "reason")

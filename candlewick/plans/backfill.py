@@ -6,7 +6,7 @@ Configured symbols are the watchlist upper-cased. Stored history is the backfill
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,15 +88,21 @@ def backfill_page_chain(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_backfill(spark: SparkSession, configured: DataFrame, history_paths: Iterable[str],
-                 pages: DataFrame, append_path: str, now_ms: int) -> DataFrame:
-    """The backfill job: find due symbols, take their missing bars from the landed pages and
-    append only new rows to stored history, partitioned by symbol.
+                 pages: DataFrame | Callable[[DataFrame], DataFrame], append_path: str,
+                 now_ms: int) -> DataFrame:
+    """The backfill job: find due symbols, take their missing bars from pages and append only new
+    rows to stored history, partitioned by symbol.
+
+    ``pages`` are landed pages, or a function that fetches them: it gets the request windows of
+    1,000 bars that the missing tails are cut into, and returns their pages.
 
     Nothing is appended when nothing is new, so a second run adds nothing. The new rows are
     written to the shared work folder first; they are what is appended and returned.
     """
     history = backfill_ticks(spark, list(history_paths))
     due = B.due(B.resume_points(configured, history), now_ms)
+    if callable(pages):
+        pages = pages(B.windows(due, now_ms))
     fetched = B.bars_to_ticks(B.explode_pages(pages))
     resume = due.select("symbol", F.col("start_ms").alias("resume_ms"))
     in_tail = (fetched.join(resume, "symbol")

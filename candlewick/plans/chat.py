@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.operators import chat as CH
-from candlewick.operators.latest import latest_ticks
+from candlewick.operators.latest import latest_ticks, price_when_asked
 from candlewick.plans import tables
 from candlewick.session import fresh_dir
 from candlewick.sources.store import read_parquet
 
+LOG_SCHEMA = ("id BIGINT, user_id STRING, symbol_context STRING, message STRING, response STRING, "
+              "model_used STRING, timestamp TIMESTAMP")
+
 
 def chat_context(spark: SparkSession, root: str) -> DataFrame:
     """Every question with its symbol's live price and the rendered prompt."""
@@ -22,13 +25,32 @@ def chat_context(spark: SparkSession, root: str) -> DataFrame:
     return enriched.select("request_id", "symbol", "price", "prompt")
 
 
-def chat_log_append(spark: SparkSession, root: str) -> DataFrame:
-    """Append the chat log rows of all questions and their returned answers; read back."""
-    path = fresh_dir(spark, "chat-log")
-    CH.chat_log(tables.chat_requests(spark, root), tables.chat_replies(spark, root)) \
-        .write.mode("append").parquet(path)
-    return read_parquet(spark, path, "id BIGINT, user_id STRING, symbol_context STRING, "
-                        "message STRING, response STRING, model_used STRING, timestamp TIMESTAMP")
+def append_log(spark: SparkSession, rows: DataFrame, log_path: str) -> DataFrame:
+    """Append the log rows of questions that the chat log does not hold yet; the whole log.
+
+    Logged rows are never changed, and repeating a run adds nothing.
+    """
+    logged = read_parquet(spark, log_path, LOG_SCHEMA, absent_ok=True).select("id")
+    rows.join(logged, "id", "left_anti").select(CH.LOG_COLUMNS).write.mode("append") \
+        .parquet(log_path)
+    return read_parquet(spark, log_path, LOG_SCHEMA)
+
+
+def chat_log_append(spark: SparkSession, root: str, log_path: str | None = None) -> DataFrame:
+    """Append all questions and their returned answers to the chat log, by default a new one."""
+    rows = CH.chat_log(tables.chat_requests(spark, root), tables.chat_replies(spark, root))
+    return append_log(spark, rows, log_path or fresh_dir(spark, "chat-log"))
+
+
+def chat_price_at_question(spark: SparkSession, root: str) -> DataFrame:
+    """The live price that the service held when each question came in."""
+    requests = tables.chat_requests(spark, root).withColumn("symbol", CH.request_symbol())
+    return price_when_asked(requests, tables.topic_ticks(spark, root))
+
+
+def chat_service_report(spark: SparkSession, root: str) -> DataFrame:
+    """Questions, calls, failures and answer time of the assistant per day and model."""
+    return CH.service_report(tables.chat_requests(spark, root), tables.chat_replies(spark, root))
 
 
 def run_assistant(requests: DataFrame, latest: DataFrame,

@@ -27,3 +27,13 @@ SELECT request_id, symbol, price,
        || '. Answer briefly.' AS prompt
 FROM p
 """
+
+CHAT_SERVICE_REPORT_SQL = """
+SELECT strftime(q.received_at, '%Y-%m-%d') AS date, r.model,
+       count(DISTINCT q.request_id) AS questions, count(r.request_id) AS calls,
+       count(r.request_id) FILTER (r.response IS NULL) AS failed,
+       avg((epoch_us(r.replied_at) - epoch_us(q.received_at)) / 1000)
+           FILTER (r.response IS NOT NULL) AS mean_answer_ms
+FROM chat_requests q LEFT JOIN chat_replies r USING (request_id)
+GROUP BY ALL
+"""

@@ -70,3 +70,39 @@ SELECT high_price AS high, low_price AS low, avg_price AS avg, volatility
 FROM daily_stats WHERE symbol = 'QVXUSDT'
 QUALIFY row_number() OVER (ORDER BY updated_at DESC, date DESC) = 1
 """
+
+SILVER_STATS_SQL = f"""
+WITH s AS ({SILVER_COMPACT_SQL}), n AS (SELECT symbol, count(*) AS silver_rows FROM s GROUP BY symbol)
+SELECT symbol, silver_rows, date, high_price, low_price, avg_price, volatility, true AS agrees
+FROM n JOIN ({PRICE_STATS_SQL}) USING (symbol)
+"""
+
+GOLD_REPAIR_SQL = f"""
+WITH s AS (SELECT *, strftime(timestamp, '%Y-%m-%d') AS date FROM ({SILVER_COMPACT_SQL})
+           WHERE timestamp IS NOT NULL),
+nights AS (SELECT DISTINCT symbol, date FROM s)
+SELECT n.date, n.symbol, max(price) AS high_price, min(price) AS low_price,
+       avg(price) AS avg_price, stddev_samp(price) AS volatility,
+       (n.date || ' 00:00:00+00')::TIMESTAMPTZ + INTERVAL 24 HOURS AS updated_at
+FROM nights n JOIN s ON s.symbol = n.symbol AND s.date <= n.date
+WHERE NOT EXISTS (SELECT 1 FROM daily_stats d WHERE d.date = n.date AND d.symbol = n.symbol)
+GROUP BY n.date, n.symbol
+"""
+
+BRONZE_QUALITY_REPORT_SQL = """
+WITH t AS (SELECT DISTINCT ON (symbol, seq) symbol, seq, timestamp,
+                  CASE WHEN isnan(price) THEN NULL ELSE price END AS price,
+                  strftime(timestamp, '%Y-%m-%d') AS day
+           FROM bronze_ticks),
+m AS (SELECT symbol, day, median(price) AS median FROM t
+      WHERE price > 0 AND timestamp IS NOT NULL GROUP BY symbol, day),
+n AS (SELECT symbol, count(*) AS stored_rows FROM bronze_ticks GROUP BY symbol)
+SELECT t.symbol, any_value(n.stored_rows) AS stored_rows,
+       any_value(n.stored_rows) - count(*) AS replayed,
+       count(*) FILTER (timestamp IS NULL) AS no_time, count(*) FILTER (price IS NULL) AS no_price,
+       count(*) FILTER (price <= 0) AS not_positive,
+       count(timestamp) - count(DISTINCT timestamp) AS shared_time,
+       count(*) FILTER (price > 0 AND (price > 5 * median OR price < median / 5)) AS spikes
+FROM t JOIN n USING (symbol) LEFT JOIN m ON m.symbol = t.symbol AND m.day = t.day
+GROUP BY t.symbol
+"""

@@ -9,11 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.functions.time import interval_seconds
+from candlewick.functions.time import instant, interval_seconds
 from candlewick.operators import candles as C
 from candlewick.operators.latest import latest_ticks
+from candlewick.operators.market import market_summary, return_correlation, returns
 from candlewick.plans import tables
 from candlewick.session import checkpoint_root
+from candlewick.sources.store import bronze_ticks, table_path
+
+# Default range of the time-filtered endpoint: 2026-03-03T06:00Z to 2026-03-05T06:00Z.
+RANGE_START, RANGE_END = 1772517600, 1772690400
+# End of the market overview's 24 hours: the end of the stored week.
+SUMMARY_END = "2026-03-09T00:00:00Z"
 
 
 def history(spark: SparkSession, root: str, interval: str = "15m", symbol: str | None = None,
@@ -133,3 +140,22 @@ def price_direction_15m(spark: SparkSession, root: str) -> DataFrame:
     sec = interval_seconds("15m")
     chained = C.chain(C.ohlc(tables.ticks(spark, root), sec))
     return C.price_direction(chained, latest_ticks(tables.topic_ticks(spark, root)))
+
+
+def candles_range_15m(spark: SparkSession, root: str, start: int = RANGE_START,
+                      end: int = RANGE_END) -> DataFrame:
+    """15-minute candles between two times, chained from the close before the range."""
+    sec = interval_seconds("15m")
+    chained = C.chain(C.ohlc(tables.ticks(spark, root), sec))
+    return C.expand(C.between(chained, sec, start, end), sec)
+
+
+def return_correlation_1h(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of hourly returns between every two symbols over the whole history."""
+    return return_correlation(returns(candles_1h(spark, root)))
+
+
+def market_summary_24h(spark: SparkSession, root: str, end: str = SUMMARY_END) -> DataFrame:
+    """Per symbol, price change, range, volume and turnover of the 24 hours before ``end``."""
+    trades = bronze_ticks(spark, table_path(root, "bronze_ticks"))
+    return market_summary(trades, instant(end), hours=24)

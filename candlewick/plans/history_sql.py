@@ -146,3 +146,34 @@ s AS (SELECT last.symbol, last.time, last.open, coalesce(l.p, last.close) AS pri
 SELECT symbol, time, open, price, CASE WHEN price >= open THEN 'up' ELSE 'down' END AS direction
 FROM s
 """
+
+CANDLES_RANGE_15M_SQL = f"""
+SELECT * FROM ({CANDLES_15M_SQL}) WHERE time >= 1772517600 AND time < 1772690400
+"""
+
+RETURN_CORRELATION_1H_SQL = f"""
+WITH c AS ({CANDLES_1H_SQL}),
+p AS (SELECT symbol, time, close, lag(close) OVER (PARTITION BY symbol ORDER BY time) AS before FROM c),
+r AS (SELECT symbol, time, ln(close / before) AS change FROM p WHERE close > 0 AND before > 0)
+SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS hours,
+       CASE WHEN min(a.change) < max(a.change) AND min(b.change) < max(b.change)
+            THEN corr(a.change, b.change) END AS correlation
+FROM r a JOIN r b ON a.time = b.time AND a.symbol < b.symbol
+GROUP BY a.symbol, b.symbol
+"""
+
+MARKET_SUMMARY_24H_SQL = """
+WITH t AS (
+    SELECT DISTINCT ON (symbol, seq) symbol, seq, timestamp, price,
+           CASE WHEN volume IS NULL OR isnan(volume) THEN 0 ELSE volume END AS volume
+    FROM bronze_ticks
+    WHERE timestamp >= TIMESTAMPTZ '2026-03-08 00:00:00+00'
+      AND timestamp < TIMESTAMPTZ '2026-03-09 00:00:00+00' AND price > 0 AND NOT isnan(price)),
+s AS (SELECT symbol, count(*) AS trades, first(price ORDER BY timestamp, seq) AS open,
+             max(price) AS high, min(price) AS low, last(price ORDER BY timestamp, seq) AS last,
+             sum(volume) AS volume, sum(price * volume) AS turnover
+      FROM t GROUP BY symbol)
+SELECT symbol, trades, open, high, low, last, 100 * (last - open) / open AS change_pct, volume,
+       turnover, CASE WHEN volume <> 0 THEN turnover / volume END AS vwap
+FROM s
+"""

@@ -9,7 +9,7 @@ t AS (SELECT msg_id, o,
       FROM m),
 f AS (SELECT msg_id, o, json_type(tr) AS tt,
              json_type(tr, '$.s') AS st, json_type(tr, '$.p') AS pt, json_type(tr, '$.q') AS qt,
-             json_type(tr, '$.T') AS tt2,
+             json_type(tr, '$.T') AS tt2, json_type(tr, '$.a') AS a_type, json_extract(tr, '$.a') AS av,
              json_extract_string(tr, '$.s') AS s, json_extract_string(tr, '$.p') AS p,
              json_extract_string(tr, '$.q') AS q, json_extract(tr, '$.T') AS tv
       FROM t),
@@ -33,7 +33,8 @@ SELECT msg_id,
             WHEN tt2 NOT IN ('BIGINT', 'UBIGINT') THEN 'bad_time' END AS reason,
        s AS symbol, CASE WHEN lower(trim(p)) = 'nan' THEN NULL ELSE trim(p)::DOUBLE END AS price,
        CASE WHEN lower(trim(q)) = 'nan' THEN NULL ELSE trim(q)::DOUBLE END AS volume,
-       tv::BIGINT AS event_time
+       tv::BIGINT AS event_time,
+       CASE WHEN a_type IN ('BIGINT', 'UBIGINT') THEN av::BIGINT END AS trade_id
 FROM c
 """
 
@@ -42,3 +43,12 @@ TRADES_REJECTED_SQL = f"SELECT msg_id, reason FROM ({CLASSIFIED_SQL}) WHERE reas
 TRADES_NORMALIZED_SQL = f"""
 SELECT msg_id, symbol, price, volume, event_time FROM ({CLASSIFIED_SQL}) WHERE reason IS NULL
 """
+
+BRONZE_REBUILD_SQL = f"""
+SELECT msg_id, trade_id, symbol, price, volume, event_time,
+       make_timestamptz(event_time * 1000) AS timestamp
+FROM ({CLASSIFIED_SQL})
+WHERE reason IS NULL AND symbol IN (SELECT upper(symbol) FROM watchlist)
+QUALIFY trade_id IS NULL
+        OR row_number() OVER (PARTITION BY symbol, trade_id ORDER BY msg_id) = 1
+"""

@@ -75,3 +75,14 @@ SELECT symbol, count(*) AS records, count(*) FILTER (WHERE lag > 60000) AS late_
        max(lag) AS max_lag_ms
 FROM c GROUP BY symbol
 """
+
+CHAT_PRICE_AT_QUESTION_SQL = f"""
+WITH d AS ({TOPIC_DECODE_SQL}),
+q AS (SELECT request_id, received_at, coalesce(symbol, 'BTCUSDT') AS symbol FROM chat_requests)
+SELECT q.request_id, q.symbol, coalesce(d.price, 0) AS price, d.event_time AS tick_time,
+       d.arrived AS arrived_at
+FROM q LEFT JOIN d ON d.symbol = q.symbol AND d.symbol <> '' AND d.event_time IS NOT NULL
+                      AND d.arrived <= q.received_at
+QUALIFY row_number() OVER (PARTITION BY q.request_id
+                           ORDER BY d.arrived DESC NULLS LAST, d.partition DESC, d."offset" DESC) = 1
+"""

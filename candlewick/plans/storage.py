@@ -15,7 +15,7 @@ HISTORY_COLUMNS = ["symbol", "price", "volume", "event_time", "timestamp", "seq"
 
 def bronze_scan(spark: SparkSession, root: str) -> DataFrame:
     """Streamed and backfilled parts together, tagged with their source."""
-    return tables.ticks(spark, root)
+    return tables.ticks(spark, root).drop("arrived_at", "partition")
 
 
 def write_history(ticks: DataFrame, path: str) -> None:

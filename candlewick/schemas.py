@@ -1,7 +1,9 @@
 """Fixed schemas of the stored tables and of the canonical tick."""
 
+# Streamed ticks. Those written by the bronze stream arrived in the order of arrived_at, partition
+# and seq (their offset); where the first two are missing, seq alone is the order.
 BRONZE_SCHEMA = ("seq BIGINT, symbol STRING, price DOUBLE, volume DOUBLE, "
-                 "event_time BIGINT, timestamp TIMESTAMP")
+                 "event_time BIGINT, timestamp TIMESTAMP, arrived_at TIMESTAMP, partition INT")
 # Backfilled history; the zone-less stored timestamp is read as a UTC instant. Parts written
 # by this engine also carry event_time and seq.
 BACKFILL_SCHEMA = ("symbol STRING, price DOUBLE, volume DOUBLE, event_time BIGINT, "
@@ -17,8 +19,7 @@ GOLD_SCHEMA = ("date STRING, symbol STRING, high_price DOUBLE, low_price DOUBLE,
 CHAT_REQUEST_SCHEMA = ("request_id BIGINT, received_at TIMESTAMP, user_id STRING, symbol STRING, "
                        "message STRING")
 CHAT_REPLY_SCHEMA = "request_id BIGINT, model STRING, response STRING, replied_at TIMESTAMP"
-SILVER_SCHEMA = "symbol STRING, timestamp TIMESTAMP, price DOUBLE, volume DOUBLE"
 
 # One stored tick from either store, as every operator sees it.
 TICK_SCHEMA = ("source STRING, seq BIGINT, symbol STRING, price DOUBLE, volume DOUBLE, "
-               "event_time BIGINT, timestamp TIMESTAMP")
+               "event_time BIGINT, timestamp TIMESTAMP, arrived_at TIMESTAMP, partition INT")

@@ -71,15 +71,28 @@ def stream_parquet(spark: SparkSession, path: str, schema: str,
     return reader.parquet(path)
 
 
+def _streamed(raw: DataFrame) -> DataFrame:
+    return raw.select(
+        F.lit(SOURCE_STREAM).alias("source"), "seq", "symbol",
+        nan_to_null(F.col("price")).alias("price"), "volume", "event_time", "timestamp",
+        "arrived_at", "partition")
+
+
+def _backfilled(raw: DataFrame) -> DataFrame:
+    return raw.select(
+        F.lit(SOURCE_BACKFILL).alias("source"), F.lit(None).cast("bigint").alias("seq"), "symbol",
+        nan_to_null(F.col("price")).alias("price"), "volume",
+        epoch_ms(F.col("timestamp")).alias("event_time"), "timestamp",
+        F.lit(None).cast("timestamp").alias("arrived_at"), F.lit(None).cast("int").alias("partition"))
+
+
 def bronze_ticks(spark: SparkSession, paths: str | Iterable[str],
                  symbols: Iterable[str] | None = None, skip_unreadable: bool = True) -> DataFrame:
     """Streamed bronze rows as ticks; ``symbols`` restricts the scan (pushed to Parquet)."""
     where = F.col("symbol").isin(list(symbols)) if symbols is not None else None
     raw = read_parquet(spark, paths, BRONZE_SCHEMA, where, skip_unreadable=skip_unreadable,
                        absent_ok=True)
-    return raw.select(
-        F.lit(SOURCE_STREAM).alias("source"), "seq", "symbol",
-        nan_to_null(F.col("price")).alias("price"), "volume", "event_time", "timestamp")
+    return _streamed(raw)
 
 
 def backfill_ticks(spark: SparkSession, paths: str | Iterable[str],
@@ -89,10 +102,7 @@ def backfill_ticks(spark: SparkSession, paths: str | Iterable[str],
     where = F.col("symbol").isin(list(symbols)) if symbols is not None else None
     raw = read_parquet(spark, paths, BACKFILL_SCHEMA, where, skip_unreadable=skip_unreadable,
                        absent_ok=True)
-    return raw.select(
-        F.lit(SOURCE_BACKFILL).alias("source"), F.lit(None).cast("bigint").alias("seq"), "symbol",
-        nan_to_null(F.col("price")).alias("price"), "volume",
-        epoch_ms(F.col("timestamp")).alias("event_time"), "timestamp")
+    return _backfilled(raw)
 
 
 def stored_ticks(spark: SparkSession, bronze_paths: str | Iterable[str],
@@ -125,35 +135,26 @@ def changed_ticks(spark: SparkSession, bronze_paths: str | Iterable[str],
                     raise
         return out
 
-    bronze = fresh(bronze_paths, BRONZE_SCHEMA).select(
-        F.lit(SOURCE_STREAM).alias("source"), "seq", "symbol",
-        nan_to_null(F.col("price")).alias("price"), "volume", "event_time", "timestamp")
-    backfill = fresh(backfill_paths, BACKFILL_SCHEMA).select(
-        F.lit(SOURCE_BACKFILL).alias("source"), F.lit(None).cast("bigint").alias("seq"), "symbol",
-        nan_to_null(F.col("price")).alias("price"), "volume",
-        epoch_ms(F.col("timestamp")).alias("event_time"), "timestamp")
-    return bronze.unionByName(backfill)
+    return _streamed(fresh(bronze_paths, BRONZE_SCHEMA)).unionByName(
+        _backfilled(fresh(backfill_paths, BACKFILL_SCHEMA)))
 
 
-def tick_order_key() -> Column:
-    """Total order of ticks sharing a timestamp: backfill before stream, backfill rows by lower
-    price then volume, stream rows by arrival number. Leads with the timestamp itself."""
-    is_backfill = F.col("source") == F.lit(SOURCE_BACKFILL)
-    return F.struct(
-        F.unix_micros(F.col("timestamp")).alias("us"),
-        F.when(is_backfill, F.lit(0)).otherwise(F.lit(1)).alias("rank"),
-        F.when(is_backfill, F.col("price")).alias("bf_price"),
-        F.when(is_backfill, F.col("volume")).alias("bf_volume"),
-        F.col("seq").alias("seq"),
-    )
+def arrival_order() -> list[Column]:
+    """Columns that order streamed ticks by arrival."""
+    return [F.col("arrived_at"), F.col("partition"), F.col("seq")]
 
 
 def same_instant_key() -> Column:
-    """The order within one timestamp used to pick a surviving row (without the timestamp)."""
+    """Order of ticks that share a timestamp: backfill before stream, backfill rows by lower price
+    then volume, stream rows by arrival. The first one survives deduplication."""
     is_backfill = F.col("source") == F.lit(SOURCE_BACKFILL)
     return F.struct(
         F.when(is_backfill, F.lit(0)).otherwise(F.lit(1)).alias("rank"),
         F.when(is_backfill, F.col("price")).alias("bf_price"),
         F.when(is_backfill, F.col("volume")).alias("bf_volume"),
-        F.col("seq").alias("seq"),
-    )
+        *arrival_order())
+
+
+def tick_order_key() -> Column:
+    """Total order of a symbol's ticks: by timestamp, then as ``same_instant_key``."""
+    return F.struct(F.unix_micros(F.col("timestamp")).alias("us"), same_instant_key().alias("next"))

@@ -22,28 +22,22 @@ BRONZE_STREAM_SCHEMA = ("partition INT, offset BIGINT, price DOUBLE, volume DOUB
                         "event_time BIGINT, timestamp TIMESTAMP, symbol STRING")
 
 
-def bronze_rows(records: DataFrame, configured: DataFrame) -> DataFrame:
+def stored_rows(records: DataFrame, configured: DataFrame) -> DataFrame:
     """Decoded records whose symbol equals a configured symbol exactly; nothing else dropped.
 
     ``configured`` is a static table of symbols; the stream-static semi join keeps the
-    filter on the executors.
+    filter on the executors. One symbol's records may lie in several partitions of the topic, so
+    the append time is stored beside partition and offset; together they order ticks by arrival.
     """
     decoded = decode_ticks(records)
     return decoded.join(configured.select("symbol").distinct(), "symbol", "left_semi") \
-                  .select(BRONZE_COLUMNS)
-
-
-def with_arrival_number(rows: DataFrame) -> DataFrame:
-    """Bronze rows with ``seq``, the arrival number downstream jobs order ties by: the record's
-    offset. Ticks are published keyed by symbol, so one symbol's records share a partition and
-    their offsets follow arrival, and ties are only ever broken within a symbol."""
-    return rows.withColumn("seq", F.col("offset"))
+                  .select(*BRONZE_COLUMNS, "arrived_at", F.col("offset").alias("seq"))
 
 
 def start(records: DataFrame, configured: DataFrame, path: str, checkpoint: str,
           available_now: bool = False) -> StreamingQuery:
     """Start the bronze stream: append to ``path`` partitioned by symbol."""
-    writer = (with_arrival_number(bronze_rows(records, configured)).writeStream.queryName("bronze")
+    writer = (stored_rows(records, configured).writeStream.queryName("bronze")
               .format("parquet").outputMode("append").partitionBy("symbol")
               .option("checkpointLocation", checkpoint))
     return with_trigger(writer, available_now).start(path)

@@ -6,6 +6,7 @@ import os
 
 import pyarrow.parquet as pq
 
+from candlewick.operators import candles as C
 from candlewick.plans import ingest, quotes, tables
 from candlewick.sources.topic import read_landed_topic
 from candlewick.sources.store import stream_parquet
@@ -58,8 +59,8 @@ def test_bronze_stream_survives_restart(spark, tmp_path):
     run(bronze.start(read_landed_topic(spark, str(tmp_path / "topic"), True, 1), configured,
                      out, cp, available_now=True))
     again = bronze.read_bronze_output(spark, out).collect()
-    batch = bronze.bronze_rows(read_landed_topic(spark, os.path.join(root, "tick_topic.parquet")),
-                               configured).collect()
+    batch = bronze.stored_rows(read_landed_topic(spark, os.path.join(root, "tick_topic.parquet")),
+                               configured).select(bronze.BRONZE_COLUMNS).collect()
     assert 0 < first < len(after)
     assert normalise(after) == normalise(batch) == normalise(again)
     assert len({(r.partition, r.offset) for r in after}) == len(after)
@@ -133,7 +134,6 @@ def test_watermarked_live_candles_drop_only_late_ticks(spark, tmp_path):
 
 def test_bronze_stream_output_feeds_the_batch_jobs(spark, tmp_path):
     from compare import normalise
-    from candlewick.operators import candles as C
     from candlewick.operators import quality as Q
     from candlewick.sources.store import stored_ticks
     root = _root()
@@ -143,10 +143,27 @@ def test_bronze_stream_output_feeds_the_batch_jobs(spark, tmp_path):
     ticks = stored_ticks(spark, out, [])
     assert ticks.where("seq IS NULL").count() == 0
     assert ticks.count() == bronze.read_bronze_output(spark, out).count()
-    direct = bronze.with_arrival_number(bronze.bronze_rows(
+    direct = bronze.stored_rows(
         read_landed_topic(spark, os.path.join(root, "tick_topic.parquet")),
-        tables.configured_symbols(spark, root)))
+        tables.configured_symbols(spark, root))
     direct_ticks = direct.selectExpr("'stream' AS source", "seq", "symbol", "price", "volume",
-                                     "event_time", "timestamp")
+                                     "event_time", "timestamp", "arrived_at", "partition")
     assert normalise(C.candles(ticks, 900).collect()) == normalise(C.candles(direct_ticks, 900).collect())
     assert Q.silver_rows(ticks).count() == Q.silver_rows(direct_ticks).count()
+
+
+def test_ticks_of_one_symbol_keep_arrival_order_across_partitions(spark, tmp_path):
+    from conftest import T0, tick_json, write_topic
+    from candlewick.operators import quality as Q
+    from candlewick.sources.store import stored_ticks
+    # Offsets fall while append times rise, as happens when records have no key.
+    write_topic(tmp_path, [(part, 9 - part, part, tick_json("AAA", float(part), T0 * 1000))
+                           for part in range(3)])
+    out = str(tmp_path / "bronze")
+    run(bronze.start(read_landed_topic(spark, str(tmp_path / "tick_topic.parquet"), True),
+                     spark.createDataFrame([("AAA",)], "symbol STRING"), out, str(tmp_path / "cp"),
+                     available_now=True))
+    ticks = stored_ticks(spark, out, [])
+    assert [r.price for r in Q.silver_rows(ticks).collect()] == [0.0]
+    bar = C.ohlc(ticks, 60).first()
+    assert (bar.open, bar.close) == (0.0, 2.0)
