@@ -39,21 +39,22 @@ def mark_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     groups = tables.settle(duplicate_groups(docs, key, text)).select(
         F.lower(F.hex("digest")).alias("copied_sha256"), "keep_id", "group_size")
     rows = docs.select(F.col(key).alias(key),
-                       F.sha2(F.coalesce(F.col(text), F.lit("")), 256).alias("text_sha256"))
+                       tables.text_digest(F.col(text)).alias("text_sha256"))
     marked = rows.join(groups, F.col("text_sha256") == F.col("copied_sha256"), "left")
     return marked.select(
         key,
         F.coalesce("keep_id", key).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        F.coalesce(F.col("keep_id") == F.col(key), F.lit(True)).alias("kept"),
+        F.coalesce("keep_id", key).eqNullSafe(F.col(key)).alias("kept"),
         "text_sha256")
 
 
 def without_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents with one copy of each text, all their columns unchanged."""
-    dropped = tables.settle(mark_duplicates(docs, key, text).where(~F.col("kept"))
-                            .select(F.col(key).alias("dropped_key")))
-    return docs.join(tables.hint_small(dropped), docs[key] == dropped["dropped_key"], "left_anti")
+    rows = tables.settle(mark_duplicates(docs, key, text).where("group_size > 1").select(
+        F.col(key).alias("key"), F.col("text_sha256").alias("digest"),
+        F.col("text_sha256").alias("group"), F.col("keep_id").alias("chosen_key")))
+    return tables.one_of_each_group(docs, rows, key, text)
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:

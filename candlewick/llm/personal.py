@@ -69,7 +69,8 @@ def format_spans(text: str) -> list[Span]:
             found.append((start, 0, end))
         at = text.find("@", max(at + 1, end))
     for match in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+        parts = [part.lstrip("0") for part in match[0].split(".")]
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
             found.append((match.start(), 1, match.end()))
     for match in _CARD.finditer(text):
         if match.end() - match.start() >= 14:

@@ -55,8 +55,10 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str =
         F.xxhash64(F.lit(seed), key).alias("shuffled")))
     tied = ["shuffled", "key", "size", "checksum"]
     ranked = _places(rows, ["source"], F.shiftrightunsigned("shuffled", 52), tied, "rank")
+    # Between 0 and 1, its own for each source, so that sources of a row or two are spread out.
+    offset = (F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(999_983)) + 0.5) / 999_983
     ranked = tables.settle(
-        ranked.withColumn("fraction", (F.col("rank") - 0.5) / F.col("total")).drop("total", "rank"))
+        ranked.withColumn("fraction", (F.col("rank") - offset) / F.col("total")).drop("total", "rank"))
     placed = _places(ranked, [], F.floor(F.col("fraction") * BUCKETS),
                      ["fraction", "source", *tied], "place")
     shard = F.floor((F.col("place") - 1) * shards / F.col("total"))

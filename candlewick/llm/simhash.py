@@ -147,32 +147,40 @@ def near_links(values: DataFrame, parts: int | None = None) -> DataFrame:
     return tiled.groupBy("tile").applyInArrow(_link_tile, "first long, second long")
 
 
+def _placed(marked: DataFrame) -> DataFrame:
+    """Settled rows of a key and a fingerprint with their component: root, smallest key and rows."""
+    values = tables.settle(marked.groupBy("fingerprint").agg(F.min("key").alias("smallest"),
+                                                             F.count("*").alias("held")))
+    stars = components(near_links(values.select("fingerprint")))
+    named = values.join(stars, F.col("fingerprint") == F.col("item"), "left").select(
+        F.col("fingerprint").alias("value"), "smallest", "held",
+        F.coalesce("root", "fingerprint").alias("root"))
+    whole = named.groupBy("root").agg(F.min("smallest").alias("component_id"),
+                                      F.sum("held").alias("rows"))
+    named = tables.settle(named.join(whole, "root").select("value", "root", "component_id", "rows"))
+    return marked.join(named, F.col("fingerprint") == F.col("value"))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Fingerprint and component of every document; linked documents share a component.
 
     A component is named by its smallest key. Null texts count as empty, and texts without words
-    share fingerprint 0 and are linked like any others. Rows repeated with one key share a
-    component. Returns key, fingerprint (signed long) and component_id only.
+    share fingerprint 0 and are linked like any others. Rows that repeat a key each follow their own
+    text. Returns key, fingerprint (signed long) and component_id only.
     """
-    marked = tables.settle(docs.select(F.col(key).alias(key),
+    marked = tables.settle(docs.select(F.col(key).alias("key"),
                                        fingerprints(F.col(text)).alias("fingerprint")))
-    values = tables.settle(marked.groupBy("fingerprint").agg(F.min(key).alias("smallest")))
-    stars = components(near_links(values.select("fingerprint")))
-    named = values.join(stars, F.col("fingerprint") == F.col("item"), "left").select(
-        F.col("fingerprint").alias("value"), "smallest",
-        F.coalesce("root", "fingerprint").alias("root"))
-    lowest = named.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    named = tables.settle(named.join(lowest, "root").select("value", "component_id"))
-    return (marked.join(named, F.col("fingerprint") == F.col("value"))
-            .select(key, "fingerprint", "component_id"))
+    return _placed(marked).select(F.col("key").alias(key), "fingerprint", "component_id")
 
 
 def without_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents with the smallest key of each component, all their columns unchanged."""
-    dropped = tables.settle(near_duplicates(docs, key, text)
-                            .where(F.col(key) != F.col("component_id"))
-                            .select(F.col(key).alias("dropped_key")))
-    return docs.join(tables.hint_small(dropped), docs[key] == dropped["dropped_key"], "left_anti")
+    marked = tables.settle(docs.select(F.col(key).alias("key"),
+                                       tables.text_digest(F.col(text)).alias("digest"),
+                                       fingerprints(F.col(text)).alias("fingerprint")))
+    rows = tables.settle(_placed(marked).where("rows > 1").select(
+        "key", "digest", F.col("root").alias("group"), F.col("component_id").alias("chosen_key")))
+    return tables.one_of_each_group(docs, rows, key, text)
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:

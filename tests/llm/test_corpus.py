@@ -63,6 +63,21 @@ def test_one_copy_of_each_text_stays(docs, nothing):
     assert exact.mark_duplicates(nothing).count() == 0
 
 
+def test_documents_that_share_a_key_are_told_apart(spark):
+    other = " ".join(reversed(WORDS))
+    rows = [(5, "copied text", 1), (5, other, 2), (9, "copied text", 3), (7, "again", 4),
+            (7, "again", 5), (None, "copied text", 6), (None, "without a key", 7), (4, None, 8),
+            (4, "", 9)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, digest int")
+    kept = exact.without_copies(frame)
+    assert kept.columns == frame.columns
+    assert Counter((row[0], row[1] or "") for row in kept.collect()) == Counter(
+        [(5, other), (9, "copied text"), (7, "again"), (None, "without a key"), (4, "")])
+    near = simhash.without_near_copies(frame)
+    assert Counter((row[0], row[1] or "") for row in near.collect()) == Counter(
+        [(5, "copied text"), (5, other), (7, "again"), (None, "without a key"), (4, "")])
+
+
 def test_copies_match_the_statement(spark, data_root):
     connection = duckdb.connect()
     connection.sql(f"CREATE VIEW documents AS FROM read_parquet('{data_root}/documents.parquet')")
@@ -82,6 +97,11 @@ def test_shards_have_equal_counts_and_the_same_mixture(spark, docs, nothing):
         assert sorted(slots) == list(range(len(slots)))
     each = placed.fillna("none").groupby(["source", "shard"]).size().unstack()
     assert (each.max(axis=1) - each.min(axis=1)).max() <= 2
+    lone = spark.range(800).select(
+        F.col("id").alias("doc_id"), F.lit("t").alias("text"),
+        F.when(F.col("id") < 100, F.col("id").cast("string")).alias("source"))
+    spread = sharding.assign_shards(lone, 8).where("doc_id < 100").groupBy("shard").count()
+    assert spread.where("count BETWEEN 3 AND 30").count() == 8
     odd = sharding.assign_shards(docs, 8).collect()
     assert len(odd) == len(DOCS)
     assert Counter(row["text_crc32"] for row in odd) == Counter(
@@ -231,6 +251,7 @@ def test_fixed_formats_match_their_patterns(spark):
                         or kind == 3 and 10 <= len(digits) <= 15):
                     want.append((match.start(), kind, match.end()))
         assert personal.format_spans(text) == sorted(want)
+    assert personal.format_spans("0" * 5000 + "1.2.3.4") == [(0, 1, 5007)]
     assert personal.passes_luhn([7, 9, 9, 2, 7, 3, 9, 8, 7, 1, 3])
     assert not personal.passes_luhn([7, 9, 9, 2, 7, 3, 9, 8, 7, 1, 0])
 
