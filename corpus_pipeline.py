@@ -16,9 +16,11 @@ from candlewick.session import fresh_dir
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language; fill in missing language labels."""
     model = langid.fit(docs)
-    found = docs.withColumn("found_language", langid.detect(spark, model, F.col("text"))["language"])
-    kept = found.where(F.col("found_language") != langid.UNDETERMINED)
-    return kept.withColumn("lang", F.coalesce("lang", "found_language")).select(docs.columns)
+    found = docs.select(F.struct("*").alias("document"),
+                        langid.detect(spark, model, F.col("text"))["language"].alias("found"))
+    kept = found.where(F.col("found") != langid.UNDETERMINED)
+    return kept.select(F.col("document").withField(
+        "lang", F.coalesce("document.lang", "found")).alias("document")).select("document.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
