@@ -17,6 +17,9 @@ from candlewick.functions.numbers import INTEGER_TEXT, is_decimal_text, text_to_
 from candlewick.functions.time import epoch_ms
 
 WINDOW_MS = BAR_MS * BARS_PER_REQUEST
+# A JSON string, or a number outside of strings.
+SCALAR = (r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+          r"|(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?![0-9.eE+-]))")
 
 
 def resume_points(configured: DataFrame, history: DataFrame,
@@ -54,12 +57,18 @@ def explode_pages(pages: DataFrame) -> DataFrame:
     """One row per bar of each page whose body is a JSON array; items kept as text.
 
     Error objects, junk and empty arrays give no rows; elements that are not arrays are
-    skipped but keep their positions.
+    skipped but keep their positions. Numbers stay as the body writes them.
     """
-    items = F.from_json(F.col("body"), "array<string>")
+    # Every string and number becomes a string that starts with "=". So the parser rewrites no
+    # number, and a text that looks like an array is not taken for one.
+    marked = F.regexp_replace("body", F.lit(SCALAR), F.lit('"=$1$2"'))
+    items = F.from_json(marked, "array<string>")
     # Each item is parsed inside the generator, so filters on the bar stay above it and the
     # parse runs once per item.
-    bars = F.transform(items, lambda item: F.from_json(item, "array<string>"))
+    bars = F.transform(items, lambda item: F.transform(
+        F.from_json(item, "array<string>"),
+        lambda value: F.when(value.startswith("="), F.substring(value, 2, 2**31 - 1))
+        .otherwise(value)))
     exploded = pages.select("page_id", "symbol", "start_ms", "fetched_at",
                             F.posexplode(bars).alias("pos", "bar"))
     return (exploded.where(F.col("bar").isNotNull())

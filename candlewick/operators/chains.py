@@ -38,4 +38,6 @@ def rank_chains(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         cur = nxt.select("id", "anc", "step")
         if nxt.where("moved").isEmpty():
             break
+    else:
+        raise ValueError("the links run in a circle")
     return cur.select("id", F.col("anc").alias("head"), F.col("step").cast("int").alias("step"))

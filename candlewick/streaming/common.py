@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from candlewick.sources.store import read_parquet
+
 CONTINUOUS_TRIGGER = "10 seconds"
+FOLD_EVERY = 360  # micro-batches: an hour at the continuous trigger
 
 
 def with_trigger(writer: DataStreamWriter, available_now: bool) -> DataStreamWriter:
@@ -23,20 +28,51 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def changelog_sink(stream: DataFrame, path: str, checkpoint: str, query_name: str,
-                   available_now: bool) -> StreamingQuery:
-    """Run an update-mode aggregate, appending each micro-batch's changed rows to a changelog."""
+                   available_now: bool, schema: str, keys: list[str],
+                   fold_every: int = FOLD_EVERY) -> StreamingQuery:
+    """Run an update-mode aggregate, appending each micro-batch's changed rows to a changelog.
+
+    Every ``fold_every`` batches the changelog is folded into the last row of every key, so the
+    work of reading the current state doesn't grow with the age of the stream.
+    """
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, path, batch_id)
+        if batch_id % fold_every == fold_every - 1:
+            fold_changelog(batch.sparkSession, path, schema, keys, batch_id)
 
     writer = (stream.writeStream.queryName(query_name).outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(sink))
     return with_trigger(writer, available_now).start()
 
 
+def fold_changelog(spark: SparkSession, path: str, schema: str, keys: list[str],
+                   batch_id: int) -> None:
+    """Write the last row of every key up to a finished batch, then log that folder as complete."""
+    changes = read_changelog(spark, path, schema)
+    values = [name for name in changes.columns if name not in keys]
+    folder = f"{_folds(path)}/rows-{uuid.uuid4().hex}"
+    final_state(changes, keys, values).write.parquet(folder)
+    (spark.createDataFrame([(folder, batch_id)], "folder STRING, upto BIGINT").coalesce(1)
+     .write.mode("append").parquet(f"{_folds(path)}/log"))
+
+
+def _folds(path: str) -> str:
+    return f"{path.rstrip('/')}-folded"
+
+
 def read_changelog(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All changelog rows with their ``batch_id``; empty before the first batch."""
-    from candlewick.sources.store import read_parquet
-    return read_parquet(spark, path, f"{schema}, batch_id BIGINT", absent_ok=True)
+    """Changelog rows with their ``batch_id``: those last folded and all of later batches.
+
+    Empty before the first batch.
+    """
+    schema = f"{schema}, batch_id BIGINT"
+    changes = read_parquet(spark, path, schema, absent_ok=True)
+    log = read_parquet(spark, f"{_folds(path)}/log", "folder STRING, upto BIGINT", absent_ok=True)
+    last = log.orderBy(F.desc("upto")).first()
+    if last is None:
+        return changes
+    folded = read_parquet(spark, last["folder"], schema)
+    return folded.unionByName(changes.where(F.col("batch_id") > last["upto"]))
 
 
 def final_state(changes: DataFrame, keys: list[str], values: list[str]) -> DataFrame:

@@ -51,13 +51,15 @@ def live_candle_state(records: DataFrame, sec: int = 60, watermark: str | None =
 
 def start_latest(records: DataFrame, changes: str, checkpoint: str,
                  available_now: bool = False) -> StreamingQuery:
-    return changelog_sink(latest_state(records), changes, checkpoint, "latest_quotes", available_now)
+    return changelog_sink(latest_state(records), changes, checkpoint, "latest_quotes", available_now,
+                          QUOTE_STATE_SCHEMA, ["symbol"])
 
 
 def start_live_candles(records: DataFrame, changes: str, checkpoint: str,
-                       available_now: bool = False) -> StreamingQuery:
-    return changelog_sink(live_candle_state(records), changes, checkpoint, "live_candles",
-                          available_now)
+                       available_now: bool = False, watermark: str | None = None) -> StreamingQuery:
+    """Start the running candles; see ``live_candle_state`` for what ``watermark`` does."""
+    return changelog_sink(live_candle_state(records, watermark=watermark), changes, checkpoint,
+                          "live_candles", available_now, CANDLE_STATE_SCHEMA, ["symbol", "time"])
 
 
 def current_quotes(spark: SparkSession, changes: str) -> DataFrame:

@@ -60,6 +60,16 @@ def test_pages_to_ticks(spark):
     assert bars.where("page_id = 0").collect()[0].bar == [str(T0_MS), "1", "3", "0.5", "2", "10"]
 
 
+def test_bar_items_stay_as_the_page_writes_them(spark):
+    escapes = "\\n" * 100_000
+    pages = _pages(spark, [
+        ("aaa", 0, '[[1, "3.10", 3.10, 1e5, null, true, "a\\"b 5", ""], "[1,2]", {"a": [1]}, [-0.50]]'),
+        ("aaa", 0, "[[01]]"), ("aaa", 0, f'[["{escapes}"]]')])
+    found = {(row["page_id"], row["pos"]): row["bar"] for row in B.explode_pages(pages).collect()}
+    assert found == {(0, 0): ["1", "3.10", "3.10", "1e5", None, "true", 'a"b 5', ""],
+                     (0, 3): ["-0.50"], (2, 0): ["\n" * 100_000]}
+
+
 def test_stored_rows_win_and_earliest_page_wins(spark):
     pages = _pages(spark, [
         ("AAA", T0_MS, f'[[{T0_MS},"1","1","1","7","1"],[{T0_MS + 60000},"1","1","1","8","1"]]'),

@@ -153,3 +153,10 @@ def test_topic_records_decode_to_normalized_ticks(spark, scale):
             got = value[field]
             assert (got is None and expected is None) or (
                 expected is not None and not math.isnan(expected) and float(got) == expected)
+
+
+def test_the_last_of_a_repeated_key_counts(spark):
+    body = '{"s": "AAA", "p": "1", "p": "2", "q": "1", "T": 5}'
+    frame = spark.createDataFrame([(1, body)], "msg_id BIGINT, body STRING")
+    row = TR.classify(frame).first()
+    assert (row["reason"], row["price"]) == (None, 2.0)

@@ -11,7 +11,7 @@ from candlewick.plans import ingest, quotes, tables
 from candlewick.sources.topic import read_landed_topic
 from candlewick.sources.store import stream_parquet
 from candlewick.schemas import TRADE_MESSAGE_SCHEMA
-from candlewick.streaming import bronze, feed
+from candlewick.streaming import bronze, common, feed
 from candlewick.streaming import quotes as stream_quotes
 from candlewick.streaming.common import run
 
@@ -118,16 +118,16 @@ def test_watermarked_live_candles_drop_only_late_ticks(spark, tmp_path):
     os.rename(tmp_path / "tick_topic.parquet", os.path.join(topic, "part-1.parquet"))
     write_topic(tmp_path, [(0, 4, 900, tick_json("AAA", 9.0, (T0 + 30) * 1000))])
     os.rename(tmp_path / "tick_topic.parquet", os.path.join(topic, "part-2.parquet"))
-    state = stream_quotes.live_candle_state(read_landed_topic(spark, topic, True, 1), 60,
-                                            watermark="1 minute")
     changes = str(tmp_path / "changes")
-    run(stream_quotes.changelog_sink(state, changes, str(tmp_path / "cp"), "wm", True))
+    run(stream_quotes.start_live_candles(read_landed_topic(spark, topic, True, 1), changes,
+                                         str(tmp_path / "cp"), True, watermark="1 minute"))
     candles = {r.time - T0: (r.open, r.high, r.low, r.close)
                for r in stream_quotes.current_candles(spark, changes).collect()}
     assert candles == {0: (1.0, 3.0, 1.0, 3.0), 600: (2.0, 5.0, 2.0, 5.0)}
     unbounded = stream_quotes.live_candle_state(read_landed_topic(spark, topic, True, 1), 60)
-    run(stream_quotes.changelog_sink(unbounded, str(tmp_path / "all"), str(tmp_path / "cp2"),
-                                     "all", True))
+    run(common.changelog_sink(unbounded, str(tmp_path / "all"), str(tmp_path / "cp2"), "all", True,
+                              stream_quotes.CANDLE_STATE_SCHEMA, ["symbol", "time"], fold_every=2))
+    assert len(os.listdir(f"{tmp_path}/all-folded")) == 2  # the folded rows and the log
     kept = {r.time - T0: r.high for r in stream_quotes.current_candles(spark, str(tmp_path / "all")).collect()}
     assert kept == {0: 9.0, 600: 5.0}
 
@@ -167,3 +167,20 @@ def test_ticks_of_one_symbol_keep_arrival_order_across_partitions(spark, tmp_pat
     assert [r.price for r in Q.silver_rows(ticks).collect()] == [0.0]
     bar = C.ohlc(ticks, 60).first()
     assert (bar.open, bar.close) == (0.0, 2.0)
+
+
+def test_folded_changelog_keeps_the_state(spark, tmp_path):
+    schema, path = "symbol STRING, price DOUBLE", str(tmp_path / "changes")
+    batches = [[("A", 1.0), ("B", 1.0)], [("A", 2.0)], [("C", 3.0)], [("A", 4.0)]]
+
+    def state():
+        changes = common.read_changelog(spark, path, schema)
+        rows = common.final_state(changes, ["symbol"], ["price"]).collect()
+        return {row["symbol"]: row["price"] for row in rows}, changes.count()
+
+    for batch_id, rows in enumerate(batches):
+        common.write_batch(spark.createDataFrame(rows, schema), path, batch_id)
+        if batch_id in (1, 2):
+            common.fold_changelog(spark, path, schema, ["symbol"], batch_id)
+            common.write_batch(spark.createDataFrame(rows, schema), path, batch_id)  # a replay
+    assert state() == ({"A": 4.0, "B": 1.0, "C": 3.0}, 4)
