@@ -3,14 +3,15 @@
 A page is read once as a stream of events. Each block of text becomes a line with the region it lies
 in and its ratio of characters to tags. Ratios are smoothed along the page and cut into two clusters;
 regions with a line in the upper cluster are content and stay whole, so a short paragraph between long
-ones is kept. Regions marked up as menus, notices, adverts, forms or comments never compete.
+ones is kept. Regions marked up as menus, notices, adverts or comments never compete, and neither do
+the controls and labels of forms. A mark counts for nothing on an element that holds the article.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -24,78 +25,111 @@ ARTICLES = {"article", "main"}
 REGIONS = ARTICLES | {"body", "div", "section", "table", "td", "ul", "ol", "dl", "blockquote"}
 BLOCKS = REGIONS | set("h1 h2 h3 h4 h5 h6 p li dt dd tr th pre hr address figure figcaption details "
                        "summary center".split())
-SKIPPED = set("head title script style noscript template nav footer aside form button select "
-              "textarea dialog iframe object svg menu".split())
+SKIPPED = set("head title script style noscript template nav footer aside button select textarea "
+              "label legend datalist dialog iframe object svg menu".split())
+BREAKS = BLOCKS | SKIPPED | {"header", "form"}
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-# Words in class, id or role that mark a region as something other than the article.
+# Whole names in class, id or role that mark a region as something other than the article.
 MARKS = set("ad ads advert adverts advertisement advertisements sponsor sponsored promo promotion "
-            "cookie cookies consent gdpr notice sidebar menu nav navbar navigation breadcrumb "
-            "breadcrumbs footer contentinfo complementary comment comments disqus respond share sharing "
-            "social related newsletter subscribe subscription popup modal overlay search".split())
-HEADER_MARKS = {"header", "banner", "masthead"}  # outside an article only
+            "cookie cookies cookie-notice cookie-banner cookie-bar cookie-consent consent gdpr notice "
+            "sidebar menu main-menu nav navbar navigation main-nav site-nav breadcrumb breadcrumbs "
+            "footer site-footer contentinfo complementary share sharing share-buttons social "
+            "social-links social-share related related-posts related-articles newsletter "
+            "newsletter-signup subscribe subscription popup modal overlay search search-form".split())
+THREAD_MARKS = set("comment comments comment-list comments-area comment-respond disqus disqus_thread "
+                   "respond".split())
+HEADER_MARKS = {"header", "site-header", "banner", "masthead"}  # outside an article only
 SIGMA = 1.0
 
-_NAME = re.compile(r"[A-Za-z]+")
+
+class Element(NamedTuple):
+    """An open or closed element that text can lie in; ``parent`` is a place in the list of them."""
+
+    parent: int
+    tag: str
+    region: int
+    article: bool  # is or lies in an article
+    thread: bool  # is or lies in readers' comments
+    mark: str
+
+
+class Line(NamedTuple):
+    """A block of text; ``loose`` if it stands in a form outside any block of its own."""
+
+    text: str
+    ratio: float
+    element: int
+    loose: bool
 
 
 class PageReader(HTMLParser):
-    """Collects (text, characters per tag, region, inside an article) for every block of text."""
+    """Collects every block of text and the elements around it."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, float, int, bool]] = []
-        self._open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
-        self._regions = 0
+        self.lines: list[Line] = []
+        self.elements = [Element(0, "", 0, False, False, "")]
+        self._open: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, element, skipped
         self._text: list[str] = []
         self._tags = 1
+        self._loose = False
 
     def _finish(self) -> None:
         text = " ".join("".join(self._text).split())
-        _, region, article, _ = self._open[-1]
         if text:
-            self.lines.append((text, len(text) / self._tags, region, article))
+            self.lines.append(Line(text, len(text) / self._tags, self._open[-1][1], self._loose))
         self._text, self._tags = [], 1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self._text.append(" ")
         self._tags += 1
-        if tag in BLOCKS or tag in SKIPPED or tag == "header":
+        if tag in BREAKS:
             self._finish()
+            self._loose = tag == "form"
             if self._open[-1][0] == "p":
                 self._open.pop()
         if tag in VOID:
             return
         if tag == "body":  # ends a head that was left open
             self._open = self._open[:1]
-        _, region, article, skipped = self._open[-1]
-        named = {name.lower() for key, value in attrs if key in ("class", "id", "role") and value
-                 for name in _NAME.findall(value)} if tag != "body" else set()
-        marked = (tag in SKIPPED or bool(named & MARKS) or any(key == "hidden" for key, _ in attrs)
-                  or (not article and (tag == "header" or bool(named & HEADER_MARKS))))
-        if tag in ARTICLES and not marked and not article:
-            article = True
-            self._regions += 1
-            region = self._regions
-        elif tag in REGIONS and not article:
-            self._regions += 1
-            region = self._regions
-        if marked or tag in REGIONS or tag == "header":
-            self._finish()
-            self._open.append((tag, region, article, skipped or marked))
+        _, parent, skipped = self._open[-1]
+        around = self.elements[parent]
+        hidden = tag in SKIPPED or any(key == "hidden" for key, _ in attrs)
+        mark = self._mark(tag, attrs, around.article)
+        if not (hidden or mark or tag in REGIONS or tag == "header"):
+            return
+        self._finish()
+        thread = around.thread or mark == "thread"
+        region = len(self.elements) if tag in REGIONS and not around.article else around.region
+        self._open.append((tag, len(self.elements), skipped or hidden))
+        self.elements.append(Element(parent, tag, region, around.article or
+                                     (tag in ARTICLES and not thread), thread, mark))
+
+    @staticmethod
+    def _mark(tag: str, attrs: list[tuple[str, str | None]], article: bool) -> str:
+        named = {name for key, value in attrs if key in ("class", "id", "role") and value
+                 for name in value.lower().split()} if tag != "body" else set()
+        if named & THREAD_MARKS:
+            return "thread"
+        if named & MARKS or not article and (tag == "header" or named & HEADER_MARKS):
+            return "other"
+        return "form" if tag == "form" else ""
 
     def handle_endtag(self, tag: str) -> None:
         self._tags += 1
-        if tag in BLOCKS or tag in SKIPPED or tag == "header":
+        if tag in BREAKS:
             self._finish()
         for place in range(len(self._open) - 1, 0, -1):
             if self._open[place][0] == tag:
                 self._finish()
                 del self._open[place:]
                 break
+        if tag in BREAKS:
+            self._loose = self._open[-1][0] == "form"
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1][3]:
+        if not self._open[-1][2]:
             self._text.append(data)
 
     def close(self) -> None:
@@ -103,6 +137,37 @@ class PageReader(HTMLParser):
         self._finish()
 
 
+def unmarked(elements: list[Element], lines: list[Line]) -> list[Line]:
+    """The lines that no mark drops.
+
+    The page's article is its longest <article>, else its longest <main>, else the whole page. A mark
+    is void on an element that is or holds the article, or that holds most of the article's text. Only
+    comments are dropped however long they are, if the page marks an article apart from them.
+    """
+    sizes = [0] * len(elements)
+    for line in lines:
+        sizes[line.element] += len(line.text)
+    for place in range(len(elements) - 1, 0, -1):
+        sizes[elements[place].parent] += sizes[place]
+    articles = [place for place, element in enumerate(elements)
+                if element.tag in ARTICLES and sizes[place] and not element.thread]
+    story = max(articles, key=lambda place: (elements[place].tag == "article", sizes[place]), default=0)
+    around, place = {0, story}, story
+    while place:
+        place = elements[place].parent
+        around.add(place)
+    inside, dropped, loose = ([False] * len(elements) for _ in range(3))
+    for place, element in enumerate(elements):
+        parent, mark = element.parent, element.mark
+        inside[place] = place == story or inside[parent]
+        void = place in around or (inside[place] and sizes[place] * 2 > sizes[story]
+                                   and not (mark == "thread" and story))
+        dropped[place] = dropped[parent] or mark in ("thread", "other") and not void
+        loose[place] = mark == "form" and not void
+    return [line for line in lines
+            if not dropped[line.element] and not (line.loose and loose[line.element])]
+
+
 def upper_cluster(ratios: np.ndarray) -> np.ndarray:
     """Which smoothed ratios belong to the higher of two clusters; all, where there is only one."""
     reach = np.arange(-3, 4)
@@ -129,12 +194,14 @@ def main_text(html: str | None) -> str:
     reader = PageReader()
     reader.feed(html or "")
     reader.close()
-    lines = [line for line in reader.lines if line[3]] or reader.lines
+    elements = reader.elements
+    lines = unmarked(elements, reader.lines)
+    lines = [line for line in lines if elements[line.element].article] or lines
     if not lines:
         return ""
-    chosen = upper_cluster(np.array([line[1] for line in lines]))
-    regions = {line[2] for line, high in zip(lines, chosen) if high}
-    return "\n".join(line[0] for line in lines if line[2] in regions)
+    chosen = upper_cluster(np.array([line.ratio for line in lines]))
+    regions = {elements[line.element].region for line, high in zip(lines, chosen) if high}
+    return "\n".join(line.text for line in lines if elements[line.element].region in regions)
 
 
 @F.pandas_udf(StringType())

@@ -232,6 +232,19 @@ def test_main_text_of_pages(spark):
     assert found[4] == ("long text " * 30).strip() + "\nshort"
 
 
+def test_marks_never_drop_the_article():
+    long, end = "long text " * 30 + "end", "A closing paragraph of some length."
+    body = f"<p>{long}</p><p>{end}</p>"
+    menu = "<nav>Home</nav><div class=menu><a href=/>News</a></div>"
+    for start, stop in (("<article class='post-12 category-social tag-search'>", "</article>"),
+                        ("<article class=social>", "</article>"), ("<div class='content has-sidebar'>", "</div>"),
+                        ("<div class=search>", "</div>"), ("<form><div>", "</div><input></form>"),
+                        ("<form class=search><main>", "</main><label>Name</label></form>")):
+        assert webpage.main_text(menu + start + body + stop) == f"{long}\n{end}", start
+    thread = f"<div id=comments><article class=comment><p>{long * 3}</p></article></div>"
+    assert webpage.main_text(f"<main><article>{body}</article>{thread}</main>") == f"{long}\n{end}"
+
+
 BASE = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
         "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+",
         "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
