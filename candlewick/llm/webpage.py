@@ -1,9 +1,9 @@
 """Main text of web pages from parser events and text-to-tag ratios.
 
 A page is read once as a stream of events. Each block of text becomes a line with the region it lies
-in and its ratio of characters to tags. Ratios are smoothed along the page and cut into two clusters;
-regions with a line in the upper cluster are content and stay whole, so a short paragraph between long
-ones is kept. Regions marked up as menus, notices, adverts or comments never compete, and neither do
+in and its ratio of characters to tags. Ratios are smoothed along the page and cut into two clusters.
+The upper cluster shows which element holds the content, and that element stays whole, with its short
+paragraphs, lists, tables and quotes. Regions marked up as menus, notices, adverts or comments never compete, and neither do
 the controls and labels of forms. A mark counts for nothing on an element that holds the article.
 """
 
@@ -23,6 +23,7 @@ from candlewick.llm import tables
 
 ARTICLES = {"article", "main"}
 REGIONS = ARTICLES | {"body", "div", "section", "table", "td", "ul", "ol", "dl", "blockquote"}
+BOXES = ARTICLES | {"body", "div", "section", "td", "form"}  # elements that can hold a whole article
 BLOCKS = REGIONS | set("h1 h2 h3 h4 h5 h6 p li dt dd tr th pre hr address figure figcaption details "
                        "summary center".split())
 SKIPPED = set("head title script style noscript template nav footer aside button select textarea "
@@ -40,6 +41,9 @@ THREAD_MARKS = set("comment comments comment-list comments-area comment-respond
                    "respond".split())
 HEADER_MARKS = {"header", "site-header", "banner", "masthead"}  # outside an article only
 SIGMA = 1.0
+MOST = 0.8  # share of the upper cluster's text that the content's element holds
+SHORT = 20  # characters per tag below which links are those of a menu
+PARAGRAPH = 80  # characters of its own from which an element is more than a frame with a title
 
 
 class Element(NamedTuple):
@@ -54,12 +58,16 @@ class Element(NamedTuple):
 
 
 class Line(NamedTuple):
-    """A block of text; ``loose`` if it stands in a form outside any block of its own."""
+    """A block of text.
+
+    ``loose`` if it stands in a form outside any block of its own, ``linked`` if it is mostly short links.
+    """
 
     text: str
     ratio: float
     element: int
     loose: bool
+    linked: bool
 
 
 class PageReader(HTMLParser):
@@ -73,17 +81,23 @@ class PageReader(HTMLParser):
         self._text: list[str] = []
         self._tags = 1
         self._loose = False
+        self._link = False
+        self._linked = 0
 
     def _finish(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            self.lines.append(Line(text, len(text) / self._tags, self._open[-1][1], self._loose))
-        self._text, self._tags = [], 1
+            ratio = len(text) / self._tags
+            self.lines.append(Line(text, ratio, self._open[-1][1], self._loose,
+                                   ratio < SHORT and self._linked * 2 > len(text)))
+        self._text, self._tags, self._linked = [], 1, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self._text.append(" ")
         self._tags += 1
+        if tag == "a":
+            self._link = any(key == "href" for key, _ in attrs)
         if tag in BREAKS:
             self._finish()
             self._loose = tag == "form"
@@ -125,12 +139,15 @@ class PageReader(HTMLParser):
                 self._finish()
                 del self._open[place:]
                 break
+        if tag == "a" or tag in BREAKS:
+            self._link = False
         if tag in BREAKS:
             self._loose = self._open[-1][0] == "form"
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1][2]:
             self._text.append(data)
+            self._linked += self._link and len(data.strip())
 
     def close(self) -> None:
         super().close()
@@ -185,6 +202,42 @@ def upper_cluster(ratios: np.ndarray) -> np.ndarray:
         cut = moved
 
 
+def content(elements: list[Element], lines: list[Line], upper: np.ndarray) -> list[Line]:
+    """The lines of the element that holds most of the upper cluster, and of regions with a part of it.
+
+    The element is the innermost box with ``MOST`` of the cluster's text, or a box around it that has
+    paragraphs of its own. Where that is only a frame around the page, menus are left out: regions of
+    links before or after all text of the cluster.
+    """
+    box = [0] * len(elements)
+    for place, element in enumerate(elements):
+        box[place] = place if element.tag in BOXES else box[element.parent]
+    plain = upper & ~np.array([line.linked for line in lines])  # links next to long text are smoothed up
+    upper = plain if plain.any() else upper
+    held, own = [0] * len(elements), [0] * len(elements)
+    for line, high in zip(lines, upper):
+        held[line.element] += high * len(line.text)
+        own[box[line.element]] += (not line.linked) * len(line.text)
+    for place in range(len(elements) - 1, 0, -1):
+        held[elements[place].parent] += held[place]
+    chosen = around = max(place for place in range(len(elements))
+                          if box[place] == place and held[place] >= MOST * held[0])
+    while around and elements[around].tag != "body":
+        if own[around] >= PARAGRAPH:
+            chosen = around
+        around = elements[around].parent
+    inside = [False] * len(elements)
+    for place, element in enumerate(elements):
+        inside[place] = place == chosen or inside[element.parent]
+    regions = {elements[line.element].region for line, high in zip(lines, upper) if high}
+    frame = elements[chosen].tag in ("", "body") or own[chosen] < PARAGRAPH
+    texts = {elements[line.element].region for line in lines if not line.linked}
+    first, *_, last = np.flatnonzero(upper).tolist() * 2
+    return [line for at, line in enumerate(lines)
+            if (region := elements[line.element].region) in regions
+            or inside[line.element] and (not frame or region in texts or first < at < last)]
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, one per line; empty if the page has none.
 
@@ -200,8 +253,7 @@ def main_text(html: str | None) -> str:
     if not lines:
         return ""
     chosen = upper_cluster(np.array([line.ratio for line in lines]))
-    regions = {elements[line.element].region for line, high in zip(lines, chosen) if high}
-    return "\n".join(line.text for line in lines if elements[line.element].region in regions)
+    return "\n".join(line.text for line in content(elements, lines, chosen))
 
 
 @F.pandas_udf(StringType())

@@ -245,6 +245,17 @@ def test_marks_never_drop_the_article():
     assert webpage.main_text(f"<main><article>{body}</article>{thread}</main>") == f"{long}\n{end}"
 
 
+def test_short_parts_of_an_article_stay():
+    long, items = "long text " * 40 + "end", [f"item {n} of a list in the text" for n in range(10)]
+    parts = (f"<p>{long}</p>" * 3 + "<h2>Heading</h2><ul>" + "".join(f"<li>{item}</li>" for item in items)
+             + "</ul><table><tr><td>1</td><td>2</td></tr></table><blockquote>Quote</blockquote>"
+             "<div><div>Note</div></div>")
+    want = "\n".join([long] * 3 + ["Heading", *items, "1", "2", "Quote", "Note"])
+    menu = "<div><ul><li><a href=/>Home</a></li><li><a href=/news>News</a></li></ul></div>"
+    for start, stop in (("<div>", "</div>"), ("<div><div>", "</div></div>"), ("", "")):
+        assert webpage.main_text(f"<body>{menu}{start}{parts}{stop}{menu}</body>") == want
+
+
 BASE = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
         "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+",
         "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
