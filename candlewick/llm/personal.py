@@ -44,6 +44,11 @@ _CUES = (r"mail|contact|write to|address|adresse", r"\bip\b|host|server",
          r"order|invoice|\bno\b|number|version|isbn|date|born|id\b|ref|bestell|token|key")
 _CUE = [re.compile(cue, re.IGNORECASE) for cue in _CUES]
 
+_DATE = re.compile(r"(?:[0-9]{4}([-./])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([-./])[0-9]{1,2}\2[0-9]{4})(?![0-9])")
+_LONG_NUMBER = re.compile(r"[0-9]{14,}|[0-9]{4}([ -])[0-9]{4}(?:\1[0-9]{4})+")
+_NAMED_NUMBER = re.compile(r"\b(?:order|invoice|isbn|version|token|key|ref|id|bestellung|rechnung)\W{0,3}"
+                           r"(?:(?:no|nr|number)\W{0,3})?$", re.IGNORECASE)
+
 
 def _digits(text: str) -> list[int]:
     return [ord(letter) - 48 for letter in text if "0" <= letter <= "9"]
@@ -98,6 +103,21 @@ def candidates(text: str) -> list[Span]:
     return found
 
 
+def looks_alike(text: str, span: Span) -> bool:
+    """Whether a candidate of no fixed format is known to be something else than personal data.
+
+    Known are dates, long numbers without a card's check digit, parts of codes and paths, and numbers
+    named as that of an order, a version or the like. Of other candidates nothing is known.
+    """
+    start, kind, end = span
+    if kind == 0:
+        return False
+    before, after = text[max(0, start - 1):start], text[end:end + 1]
+    return bool(before.isalnum() or after.isalnum() or before in tuple("=/#_") or after in tuple("=/#_")
+                or _DATE.match(text, start, end) or _LONG_NUMBER.fullmatch(text, start, end)
+                or _NAMED_NUMBER.search(text[max(0, start - 24):start]))
+
+
 def features(text: str, span: Span) -> list[int]:
     """Shape of a candidate and what stands around it, as small whole numbers."""
     start, kind, end = span
@@ -191,8 +211,10 @@ def _clear_of(taken: list[Span], spans: list[Span]) -> list[Span]:
 def fit(docs: DataFrame, text: str = "text") -> PersonalData:
     """Fit on made-up examples and on candidates from about ``SAMPLED_DOCUMENTS`` documents.
 
-    A corpus candidate counts as personal data if it overlaps a span of fixed format. At most
-    ``SAMPLED_CANDIDATES`` distinct feature rows reach the driver.
+    A corpus candidate counts as personal data if it overlaps a span of fixed format, and as something
+    else if it is a known look-alike. Others teach nothing, as they may well be personal data. At most
+    ``SAMPLED_CANDIDATES`` distinct feature rows reach the driver. The made-up examples are repeated
+    until they are as many, so that they weigh no less in a large corpus.
     """
     share = min(1.0, SAMPLED_DOCUMENTS / max(1, docs.count()))
 
@@ -202,7 +224,8 @@ def fit(docs: DataFrame, text: str = "text") -> PersonalData:
         for value in texts:
             spans = candidates(value)
             clear = set(_clear_of(format_spans(value), spans)) if spans else set()
-            found.append([[*features(value, span), int(span not in clear)] for span in spans])
+            found.append([[*features(value, span), int(span not in clear)] for span in spans
+                          if span not in clear or looks_alike(value, span)])
         return pd.Series(found, dtype=object)
 
     drawn = docs.select(F.col(text).alias("text")).dropna().where(
@@ -210,6 +233,8 @@ def fit(docs: DataFrame, text: str = "text") -> PersonalData:
     rows = (drawn.select(F.explode(examples("text")).alias("row")).distinct()
             .orderBy(F.xxhash64("row"), "row").limit(SAMPLED_CANDIDATES).collect())
     made, labels = _invented()
+    repeats = max(1, -(-len(rows) // len(made)))
+    made, labels = made * repeats, labels * repeats
     return PersonalData(np.array(made + [row["row"][:-1] for row in rows]),
                         np.array(labels + [row["row"][-1] for row in rows]))
 

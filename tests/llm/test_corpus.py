@@ -290,6 +290,24 @@ def test_looser_personal_data_is_added_and_look_alikes_are_not(spark, docs, noth
     assert len(found) == len(DOCS)
 
 
+def test_a_corpus_full_of_national_numbers_has_them_added(spark):
+    random = np.random.default_rng(4)
+
+    def number(pattern):  # made up for this test
+        return re.sub("9", lambda _: str(random.integers(10)), pattern)
+
+    patterns = ("(999) 555-9999", "999-555-9999", "(999) 555-9999", "999.555.9999")
+    rows = [(f"{WORDS[n % 13]} {WORDS[n % 11]} call {number(patterns[n % 4])} {WORDS[n % 7]} "
+             f"order {number('9999999999')} on 2024-05-01, +1 {number('999 555 9999')}",)
+            for n in range(6000)]
+    model = personal.fit(spark.createDataFrame(rows, "text string"))
+    texts = ["call me at (212) 555-1234 today", "order 2212512345 on 2024-05-01", *[row[0] for row in rows[:200]]]
+    added = model.added(texts, [personal.format_spans(text) for text in texts])
+    assert added[:2] == [[(11, 3, 25)], []]
+    assert all([text[start:end] for start, _, end in spans] == [re.search("call ([^a-z]+) ", text)[1]]
+               for text, spans in zip(texts[2:], added[2:]))
+
+
 def test_language_of_held_out_documents(spark, data_root, docs, nothing):
     rows = langid.document_languages(spark, data_root).join(
         spark.read.parquet(f"{data_root}/documents.parquet"), "doc_id")
