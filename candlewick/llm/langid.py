@@ -129,14 +129,16 @@ class LanguageModel:
 
 def fit(labelled: DataFrame, text: str = "text", language: str = "lang",
         per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Fit on about ``per_language`` rows of each language, drawn by a hash of the text.
+    """Fit on about ``per_language`` distinct texts of each language, drawn by a hash of the text.
 
     Rows with a null text or language are left out, as are texts without letters and further
-    copies of a text. Rarer languages are taken whole. Only the hashed counts of the drawn texts
+    copies of a text; none of them counts towards a language's size. Rarer languages are taken whole. Only the hashed counts of the drawn texts
     reach the driver.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("language")).dropna()
-    sizes = {row["language"]: row["count"] for row in rows.groupBy("language").count().collect()}
+    rows = rows.where(F.col("text").rlike(r"\p{L}"))
+    sizes = {row["language"]: row["texts"] for row in rows.groupBy("language").agg(
+        F.count_distinct(F.xxhash64("text")).alias("texts")).collect()}
     if not sizes:
         return LanguageModel(np.zeros((0, FEATURES), np.float32), np.array([], dtype=object))
     share = F.create_map(*[F.lit(part) for name, size in sizes.items()

@@ -321,3 +321,15 @@ def test_language_of_held_out_documents(spark, data_root, docs, nothing):
     empty = langid.fit(nothing)
     assert {row[0]["language"] for row in docs.select(
         langid.detect(spark, empty, F.col("text"))).collect()} == {langid.UNDETERMINED}
+
+
+def test_languages_full_of_copies_are_learned(spark):
+    texts = [(n, f"{WORDS[n]} {WORDS[n + 1]} and the {WORDS[n + 2]}", "en") for n in range(10)]
+    texts += [(n, f"le {word} dans la maison avec {word}eau", "fr") for n, word in enumerate(WORDS[:10])]
+    rows = spark.createDataFrame(texts, "n int, text string, lang string").crossJoin(
+        spark.range(500).select("id"))
+    numbers = spark.range(5000).select(F.col("id").cast("string").alias("text"), F.lit("fr").alias("lang"))
+    model = langid.fit(rows.select("text", "lang").unionByName(numbers), per_language=20)
+    assert model.members == [["en"], ["fr"]]
+    want = [lang for _, _, lang in texts]
+    assert model.predict([text for _, text, _ in texts])["language"].tolist() == want
