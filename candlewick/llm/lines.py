@@ -44,17 +44,32 @@ def shared_lines(docs: DataFrame, text: str = "text", site: str = "source",
     return sure.unionByName(counted)
 
 
+def copied_texts(docs: DataFrame, shared: DataFrame, text: str, site: str) -> DataFrame:
+    """Hashes of the texts made of shared lines only that stand as a whole on more than one site."""
+    own = F.array_distinct(F.transform(F.filter(_lines(F.col(text)), lambda line: F.trim(line) != ""),
+                                       _hash))
+    return (docs.select(F.unhex(F.md5(text)).alias("whole"), own.alias("own"),
+                        F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"))
+            .select("whole", "site", F.size("own").alias("size"), F.explode("own").alias("line"))
+            .join(shared, F.col("line") == F.col("shared"), "left_semi")
+            .groupBy("whole").agg(F.min("site").alias("first"), F.max("site").alias("last"),
+                                  F.max("size").alias("size"), F.collect_set("line").alias("lines"))
+            .where((F.col("first") != F.col("last")) & (F.size("lines") == F.col("size")))
+            .select("whole"))
+
+
 def without_shared_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
                          site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """Every document's text without the lines that many sites share.
 
     Lines are compared without spaces at their ends; blank lines stay. A document made of shared
-    lines only is a copied document, not boilerplate, and stays whole. Null sites count as one
-    site, and a null text stays null. Returns key, text and n_removed (lines) only; documents
+    lines only stays whole if its whole text stands on several sites, as a copied article does.
+    Null sites count as one site, and a null text stays null. Returns key, text and n_removed (lines) only; documents
     that repeat a key each keep their own text.
     """
     shared = tables.hint_small(tables.settle(
         shared_lines(docs, text, site, min_sites).withColumnRenamed("line", "shared")))
+    copied = tables.hint_small(tables.settle(copied_texts(docs, shared, text, site)))
     held = (docs.select(F.col(key).alias("holder"),
                         F.explode(F.array_distinct(F.transform(_lines(F.col(text)), _hash)))
                         .alias("line"))
@@ -62,10 +77,10 @@ def without_shared_lines(docs: DataFrame, key: str = "doc_id", text: str = "text
             .groupBy("holder").agg(F.collect_set("line").alias("drop")))
     cleaned = (docs.select(F.col(key).alias("key"), F.col(text).alias("content"))
                .join(held, F.col("key").eqNullSafe(F.col("holder")), "left")
+               .join(copied, F.unhex(F.md5("content")) == F.col("whole"), "left")
                .withColumn("kept", F.filter(_lines(F.col("content")), lambda line:
                                             ~F.array_contains("drop", _hash(line)))))
-    own = F.exists("kept", lambda line: F.trim(line) != "")
-    changed = F.col("drop").isNotNull() & F.col("content").isNotNull() & own
+    changed = F.col("drop").isNotNull() & F.col("content").isNotNull() & F.col("whole").isNull()
     return cleaned.select(
         F.col("key").alias(key),
         F.when(changed, F.array_join("kept", "\n")).otherwise(F.col("content")).alias(text),

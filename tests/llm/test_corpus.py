@@ -196,11 +196,13 @@ def test_similar_vectors_link_as_by_brute_force(spark, monkeypatch):
 def test_lines_on_many_sites_are_removed(spark, docs, nothing):
     rows = [(i, f"notice {i % 2}\nown text {i}\n", f"site{i % 12}") for i in range(48)]
     rows += [(90, "notice 0", "site0"), (91, None, None)]
+    rows += [(92 + i, "notice 0\n\nnotice 0", f"site{2 * i}") for i in range(2)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
     found = {row["doc_id"]: (row["text"], row["n_removed"])
              for row in lines.without_shared_lines(frame, min_sites=6).collect()}
     assert all(found[i] == (f"own text {i}\n", 1) for i in range(48))
-    assert found[90] == ("notice 0", 0) and found[91] == (None, 0)
+    assert found[90] == ("", 1) and found[91] == (None, 0)
+    assert found[92] == found[93] == ("notice 0\n\nnotice 0", 0)
     assert lines.without_shared_lines(frame, min_sites=7).where("n_removed > 0").count() == 0
     assert lines.without_shared_lines(docs).count() == len(DOCS)
     assert lines.without_shared_lines(nothing).count() == 0
