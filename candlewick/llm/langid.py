@@ -21,7 +21,9 @@ from candlewick.llm import tables
 UNDETERMINED = "und"
 FEATURES = 4096
 SAMPLE_PER_LANGUAGE = 400
+SAMPLE_ROWS = 20_000  # of all languages together
 ROWS_AT_ONCE = 512
+CHARACTERS_AT_ONCE = 1 << 20
 
 # Languages of the larger families, by ISO 639-1 code; any other language is a family of its own.
 FAMILIES = {
@@ -42,11 +44,15 @@ def letter_counts(text: str | None) -> np.ndarray | None:
     words = _NOT_LETTERS.sub(" ", text.lower()) if text else ""
     if not any(map(str.isalpha, words)):
         return None
-    codes = np.frombuffer(f" {words} ".encode("utf-32-le"), dtype=np.uint32)
-    pairs = codes[:-1] * np.uint32(2654435761) + codes[1:] * np.uint32(40503)
-    triples = pairs[:-1] * np.uint32(31) + codes[2:] * np.uint32(2246822519)
-    counts = sum(np.bincount((hashes ^ (hashes >> 15)) % FEATURES, minlength=FEATURES)
-                 for hashes in (pairs, triples))
+    words = f" {words} "
+    counts = np.zeros(FEATURES, np.int64)
+    for start in range(0, len(words), CHARACTERS_AT_ONCE):  # each with the two characters behind it
+        piece = words[start:start + CHARACTERS_AT_ONCE + 2]
+        codes = np.frombuffer(piece.encode("utf-32-le"), dtype=np.uint32)
+        pairs = codes[:-1] * np.uint32(2654435761) + codes[1:] * np.uint32(40503)
+        triples = pairs[:-1] * np.uint32(31) + codes[2:] * np.uint32(2246822519)
+        for hashes in (pairs[:CHARACTERS_AT_ONCE], triples[:CHARACTERS_AT_ONCE]):
+            counts += np.bincount((hashes ^ (hashes >> 15)) % FEATURES, minlength=FEATURES)
     roots = np.sqrt(counts)
     return (roots / np.linalg.norm(roots)).astype(np.float32)
 
@@ -128,12 +134,13 @@ class LanguageModel:
 
 
 def fit(labelled: DataFrame, text: str = "text", language: str = "lang",
-        per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
+        per_language: int = SAMPLE_PER_LANGUAGE, most_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Fit on about ``per_language`` distinct texts of each language, drawn by a hash of the text.
 
-    Rows with a null text or language are left out, as are texts without letters and further
-    copies of a text; none of them counts towards a language's size. Rarer languages are taken whole. Only the hashed counts of the drawn texts
-    reach the driver.
+    With so many languages that these would be more than ``most_rows``, each gives fewer. Rows with a
+    null text or language are left out, as are texts without letters and further copies of a text; none
+    of them counts towards a language's size. Rarer languages are taken whole. Only the hashed counts of
+    the drawn texts that aren't zero reach the driver.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("language")).dropna()
     rows = rows.where(F.col("text").rlike(r"\p{L}"))
@@ -141,6 +148,7 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang",
         F.count_distinct(F.xxhash64("text")).alias("texts")).collect()}
     if not sizes:
         return LanguageModel(np.zeros((0, FEATURES), np.float32), np.array([], dtype=object))
+    per_language = min(per_language, max(1, most_rows // len(sizes)))
     share = F.create_map(*[F.lit(part) for name, size in sizes.items()
                            for part in (name, min(1.0, per_language / size))])
     drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
@@ -149,18 +157,22 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang",
     @F.pandas_udf("binary")
     def counts(texts: pd.Series) -> pd.Series:
         found = (letter_counts(value) for value in texts)
-        return pd.Series([None if row is None else row.tobytes() for row in found], dtype=object)
+        return pd.Series([None if row is None else np.append(
+            np.flatnonzero(row).astype(np.float32), row[row > 0]).tobytes() for row in found], dtype=object)
 
+    # Spark runs a function that it takes for repeatable once for the filter and again for the result.
+    counts = counts.asNondeterministic()
     sample = (drawn.select("language", counts("text").alias("counts")).dropna()
               .orderBy("language", "counts").collect())
-    return LanguageModel(
-        np.array([np.frombuffer(row["counts"], np.float32) for row in sample],
-                 np.float32).reshape(-1, FEATURES),
-        np.array([row["language"] for row in sample], dtype=object))
+    rows = np.zeros((len(sample), FEATURES), np.float32)
+    for row, found in zip(rows, sample):
+        places, values = np.frombuffer(found["counts"], np.float32).reshape(2, -1)
+        row[places.astype(int)] = values
+    return LanguageModel(rows, np.array([row["language"] for row in sample], dtype=object))
 
 
 def detect(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
-    """A struct of ``language`` and ``score`` (0 to 1) for each text."""
+    """A struct of ``language`` and ``score`` (0 to 1) for each text, found once per text."""
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("language string, score double")
@@ -169,7 +181,7 @@ def detect(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
             for start in range(0, len(texts), ROWS_AT_ONCE):
                 yield shared.value.predict(texts[start:start + ROWS_AT_ONCE])
 
-    return predict(text)
+    return predict.asNondeterministic()(text)
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

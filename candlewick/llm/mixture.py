@@ -89,8 +89,10 @@ def mixture(rows: DataFrame, weights: Sequence[float], share: float = 1.0,
                     F.coalesce("end.bucket", full).alias("prefix"),
                     F.coalesce("end.words", F.lit(0)).alias("words")))
     nearer = (F.col("budget") * 2 > F.col("words")).cast("long")  # the last row, if it comes closer
+    # Without a remaining budget, not even a row without words is taken once more.
+    spent = (F.col("source_size") > 0) & (F.col("target") <= F.col("repeats") * F.col("source_size"))
     return state.select("source", "source_size", "target", "repeats",
-                        (F.col("prefix") + nearer).alias("threshold"))
+                        F.when(spent, F.lit(0)).otherwise(F.col("prefix") + nearer).alias("threshold"))
 
 
 def measured(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -111,16 +113,18 @@ def mix(docs: DataFrame, weights: Sequence[float], share: float = 1.0, most_repe
         key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """The mixture itself: each document as often as it is taken, all columns unchanged.
 
-    Null sources form one source. A document without words follows its hash like any other.
+    Null sources form one source. A document without words follows its hash like any other, and is
+    never taken more than ``most_repeats`` times.
     """
     plan = mixture(tables.settle(measured(docs, key, text, source)), weights, share, most_repeats)
     plan = tables.hint_small(tables.settle(plan.select(
         F.col("source").alias("mixed_source"), "repeats", "threshold")))
-    taken = F.explode(F.sequence(F.lit(1), copies(row_hash(docs[key]))))
-    return (docs.join(plan, docs[source].eqNullSafe(plan["mixed_source"]))
-            .where(copies(row_hash(docs[key])) > 0)
-            .select(*[docs[name] for name in docs.columns], taken.alias("mixed_copy"))
-            .drop("mixed_copy"))
+    whole = docs.select(F.struct("*").alias("document"), F.col(source).alias("of"),
+                        row_hash(F.col(key)).alias("hash"))
+    return (whole.join(plan, F.col("of").eqNullSafe(F.col("mixed_source")))
+            .where(copies(F.col("hash")) > 0)
+            .select("document", F.explode(F.sequence(F.lit(1), copies(F.col("hash")))).alias("copy"))
+            .select("document.*"))
 
 
 def document_mixture(spark: SparkSession, root: str) -> DataFrame:

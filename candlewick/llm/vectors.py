@@ -1,13 +1,16 @@
 """Near-duplicate embeddings by cosine, found with int8 products and confirmed in full precision.
 
-Vectors are dealt into tiles and every two tiles are multiplied once, as int8 codes. Each vector
-carries the exact length of its rounding error, which bounds how far a product of codes can be from
-the true cosine. Only pairs that may reach the threshold within that bound are computed in double
-precision. A tile pair returns link counts and a smallest neighbour per vector, never its pairs.
+Equal vectors are counted first and compared once. The others are dealt into blocks, and every two
+blocks are multiplied tile by tile, as int8 codes. Each vector carries the exact length of its rounding
+error, which bounds how far a product of codes can be from the true cosine. Only pairs that may reach the
+threshold within that bound are computed in double precision. Two blocks return link counts and a
+smallest neighbour per vector, and hold the pairs of a few tiles at most.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +23,10 @@ THRESHOLD = 0.95
 TILE = 4096
 STRIP = 1024
 CONFIRMED_AT_ONCE = 65_536
+BLOCK_VALUES = 1 << 22  # numbers in a block of vectors,
+LEAST_BLOCKS = 16  # which is smaller where there would be too few to spread over a cluster
+HELD_PAIRS = 1 << 20
+SALTS = 16
 
 
 def quantise(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -30,8 +37,8 @@ def quantise(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def similar_pairs(left: np.ndarray, right: np.ndarray,
-                  threshold: float = THRESHOLD) -> tuple[np.ndarray, np.ndarray]:
-    """Positions (i, j) of unit rows whose product is at least ``threshold``.
+                  threshold: float = THRESHOLD) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions (i, j) of unit rows whose product is at least ``threshold``, tile by tile.
 
     With x = x' + e and y = y' + f for codes x', y' and errors e, f, the product x.y differs from
     x'.y' by at most |e||y| + |x'||f|, and |y| = 1, |x'| <= 1 + |e|.
@@ -40,22 +47,21 @@ def similar_pairs(left: np.ndarray, right: np.ndarray,
     right_codes, right_scale, right_error = quantise(right)
     # Sums of 8-bit products below 2^24 are exact in single precision, which is fast to multiply.
     exact = np.float32 if left.shape[1] * 127 * 127 < 1 << 24 else np.float64
-    right_codes = right_codes.astype(exact).T
-    found = []
-    for start in range(0, len(left), STRIP):
-        part = slice(start, start + STRIP)
-        product = left_codes[part].astype(exact) @ right_codes
-        # threshold - error bound <= scale * scale * product, divided by the left scale
-        needed = ((threshold - 1e-6 - left_error[part, None] - (1 + left_error[part, None])
-                   * right_error[None, :]) / left_scale[part, None] / right_scale[None, :])
-        i, j = np.nonzero(product >= needed)
-        for at in range(0, len(i), CONFIRMED_AT_ONCE):
-            rows, columns = i[at:at + CONFIRMED_AT_ONCE] + start, j[at:at + CONFIRMED_AT_ONCE]
-            true = np.einsum("ij,ij->i", left[rows], right[columns]) >= threshold
-            found.append((rows[true], columns[true]))
-    none = np.zeros(0, np.int64)
-    return (np.concatenate([i for i, _ in found] or [none]),
-            np.concatenate([j for _, j in found] or [none]))
+    for column in range(0, len(right), TILE):
+        tile = slice(column, column + TILE)
+        codes = right_codes[tile].astype(exact).T
+        for row in range(0, len(left), STRIP):
+            part = slice(row, row + STRIP)
+            product = left_codes[part].astype(exact) @ codes
+            # threshold - error bound <= scale * scale * product, divided by both scales
+            needed = ((threshold - 1e-6 - left_error[part, None] - (1 + left_error[part, None])
+                       * right_error[None, tile]) / left_scale[part, None] / right_scale[None, tile])
+            i, j = np.nonzero(product >= needed)
+            for at in range(0, len(i), CONFIRMED_AT_ONCE):
+                some = slice(at, at + CONFIRMED_AT_ONCE)
+                rows, columns = i[some] + row, j[some] + column
+                true = np.einsum("ij,ij->i", left[rows], right[columns]) >= threshold
+                yield rows[true], columns[true]
 
 
 def _unit_rows(vectors: pa.ChunkedArray) -> np.ndarray:
@@ -65,28 +71,38 @@ def _unit_rows(vectors: pa.ChunkedArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _link_tiles(threshold: float):
+def _link_blocks(threshold: float):
     def link(pair: pa.Table) -> pa.Table:
         sides = pair["side"].to_numpy()
-        order = np.argsort(sides, kind="stable")
-        item = pair["item"].to_numpy()[order]
+        order = np.lexsort((pair["item"].to_numpy(), sides))
+        item, copies = pair["item"].to_numpy()[order], pair["copies"].to_numpy()[order]
         unit = _unit_rows(pair["vector"])[order]
         cut = int((sides == 0).sum())
-        if cut == len(item):  # a tile with itself
-            i, j = similar_pairs(unit, unit, threshold)
-            i, j = i[i != j], j[i != j]
-            links = np.bincount(i, minlength=len(item))
-        else:
-            i, j = similar_pairs(unit[:cut], unit[cut:], threshold)
-            j = j + cut
-            links = np.bincount(np.concatenate([i, j]), minlength=len(item))
-        if not len(i):
-            return pa.table({"item": item[:0], "links": links[:0], "near": item[:0]})
+        alone = cut == len(item)  # a block with itself
         by_item = np.argsort(item, kind="stable")  # so that the smallest position is the smallest id
         place = np.argsort(by_item, kind="stable")
-        near = item[by_item][roots_of(len(item), place[i], place[j])[place]]
+        links, roots = np.zeros(len(item)), np.arange(len(item))
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def joined() -> np.ndarray:
+            first, second = zip((np.arange(len(item)), roots), *held)
+            held.clear()
+            return roots_of(len(item), np.concatenate(first), np.concatenate(second))
+
+        for i, j in similar_pairs(unit[:cut], unit if alone else unit[cut:], threshold):
+            if alone:
+                i, j = i[i != j], j[i != j]
+            else:
+                j = j + cut
+                links += np.bincount(j, copies[i], len(item))
+            links += np.bincount(i, copies[j], len(item))
+            held.append((place[i], place[j]))
+            if sum(len(some) for some, _ in held) > HELD_PAIRS:
+                roots = joined()
+        near = item[by_item][joined()[place]]
         linked = links > 0
-        return pa.table({"item": item[linked], "links": links[linked], "near": near[linked]})
+        return pa.table({"item": item[linked], "links": links[linked].astype(np.int64),
+                         "near": near[linked]})
 
     return link
 
@@ -97,30 +113,41 @@ def near_duplicates(rows: DataFrame, key: str = "vec_id", vector: str = "embeddi
 
     Null and zero vectors and those with null or non-finite components link with nothing, and
     vectors of different lengths never link. A component is named by its smallest key. Rows that
-    repeat a key are vectors of their own that share their key's count and component. Returns key,
-    n_links and component_id only.
+    repeat a key are vectors of their own, but share counts if the key is the smallest one of each of
+    these vectors. Returns key, n_links and component_id only.
     """
     value = F.col(vector)
     usable = (F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
               & F.exists(value, lambda x: x != 0))
-    dealt = tables.settle(rows.where(usable & F.col(key).isNotNull()).select(
-        F.col(key).alias("item"), value.alias("vector"), F.size(value).alias("length")))
-    tiles = max(1, -(-dealt.count() // TILE))
-    tile = F.pmod(F.xxhash64("item"), F.lit(tiles)).cast("int")
-    meetings = F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("other")
-    met = dealt.select("*", tile.alias("tile"), meetings)
-    pairs = met.select("item", "vector", "length", F.least("tile", "other").alias("low"),
-                       F.greatest("tile", "other").alias("high"),
-                       (F.col("tile") > F.col("other")).cast("int").alias("side"))
+    marks = [F.xxhash64(F.lit(seed), vector).alias(f"mark_{seed}") for seed in (1, 2)]
+    distinct = tables.settle(
+        rows.where(usable & F.col(key).isNotNull()).groupBy(value.alias("vector"))
+        .agg(F.min(key).alias("item"), F.count("*").alias("copies")))
+    count, values = distinct.agg(F.count("*"), F.coalesce(F.sum(F.size("vector")), F.lit(0))).first()
+    blocks = max(1, -(-values // BLOCK_VALUES), min(LEAST_BLOCKS, -(-count // TILE)))
+    block = F.pmod(F.xxhash64("vector"), F.lit(blocks)).cast("int")
+    met = distinct.select("*", F.size("vector").alias("length"), block.alias("block"),
+                          F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other"))
+    pairs = met.select("item", "copies", "vector", "length", F.least("block", "other").alias("low"),
+                       F.greatest("block", "other").alias("high"),
+                       (F.col("block") > F.col("other")).cast("int").alias("side"))
     found = tables.settle(pairs.groupBy("length", "low", "high").applyInArrow(
-        _link_tiles(threshold), "item long, links long, near long"))
-    counts = found.groupBy("item").agg(F.sum("links").alias("n_links"))
+        _link_blocks(threshold), "item long, links long, near long"))
+    counts = found.groupBy("item").agg(F.sum("links").alias("links"))
     stars = components(found.select("item", "near"))
-    linked = tables.settle(counts.join(stars, "item", "left").select(
-        F.col("item").alias("linked"), "n_links", F.coalesce("root", "item").alias("root")))
-    return rows.select(key).join(linked, F.col(key) == F.col("linked"), "left").select(
-        key, F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        F.coalesce("root", key).alias("component_id"))
+    linked = tables.settle(
+        distinct.withColumnRenamed("vector", vector).select("item", "copies", *marks)
+        .join(counts, "item", "left").join(stars, "item", "left")
+        .select("mark_1", "mark_2", F.coalesce("root", "item").alias("root"),
+                (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"))
+        .where("links > 0"))
+    # A vector that very many rows share is looked up in several tasks.
+    salt = F.pmod(F.xxhash64(key), F.lit(SALTS)).cast("int").alias("salt")
+    salted = linked.select("*", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    return (rows.select(key, *marks, salt)
+            .join(tables.hint_small(salted), ["mark_1", "mark_2", "salt"], "left")
+            .select(key, F.coalesce("links", F.lit(0)).alias("n_links"),
+                    F.coalesce("root", key).alias("component_id")))
 
 
 def embedding_links(spark: SparkSession, root: str) -> DataFrame:

@@ -335,3 +335,44 @@ def test_languages_full_of_copies_are_learned(spark):
     assert model.members == [["en"], ["fr"]]
     want = [lang for _, _, lang in texts]
     assert model.predict([text for _, text, _ in texts])["language"].tolist() == want
+
+
+def test_texts_are_read_by_the_language_functions_once(spark, docs):
+    model = langid.fit(docs)
+    found = docs.select("doc_id", langid.detect(spark, model, F.col("text"))["language"].alias("found"))
+    plan = found.where(F.col("found") != "und")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
+def test_letters_of_long_texts_are_counted_in_pieces(monkeypatch):
+    text = "Ünter the Brücke " * 50
+    whole = langid.letter_counts(text)
+    for size in (1, 2, 7, 849, 850, 851, 852):
+        monkeypatch.setattr(langid, "CHARACTERS_AT_ONCE", size)
+        assert (langid.letter_counts(text) == whole).all()
+
+
+def test_mixing_passes_any_column_on_and_keeps_to_the_limit(spark):
+    rows = [(n, "word " * (n % 4), "big" if n % 50 else "small", n, "t", "h") for n in range(600)]
+    frame = spark.createDataFrame(
+        rows, "doc_id long, text string, source string, repeats long, threshold string, hash string")
+    mixed = mixture.mix(frame, weights=(1, 9), share=1.5, most_repeats=2)
+    assert mixed.columns == frame.columns
+    taken = Counter(tuple(row) for row in mixed.collect())
+    assert set(taken) <= set(rows) and max(taken.values()) == 2
+    assert {n for row, n in taken.items() if row[2] == "small"} == {2}
+
+
+def test_equal_vectors_are_compared_once(spark, monkeypatch):
+    random = np.random.default_rng(8)
+    few = random.normal(size=(12, 8))
+    few[1] = few[0] + 0.01
+    many = few[random.integers(0, 12, 4000)]
+    monkeypatch.setattr(vectors, "HELD_PAIRS", 10)
+    frame = spark.createDataFrame([(n, row.tolist()) for n, row in enumerate(many)],
+                                  "vec_id long, embedding array<double>")
+    unit = many / np.linalg.norm(many, axis=1, keepdims=True)
+    near = unit @ unit.T >= vectors.THRESHOLD
+    found = sorted(vectors.near_duplicates(frame).collect())
+    assert [row["n_links"] for row in found] == (near.sum(axis=1) - 1).tolist()
+    assert [row["component_id"] for row in found] == near.argmax(axis=1).tolist()
