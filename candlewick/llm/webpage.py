@@ -2,8 +2,8 @@
 
 A page is read once as a stream of events. Each block of text becomes a line with the region it lies
 in and its ratio of characters to tags. Ratios are smoothed along the page and cut into two clusters.
-The upper cluster shows which element holds the content, and that element stays whole, with its short
-paragraphs, lists, tables and quotes. Regions marked up as menus, notices, adverts or comments never compete, and neither do
+The upper cluster shows which part of the page holds the content, and that part stays whole, with its
+short paragraphs, lists, tables and quotes. An <article> only sets the edges of what was found. Regions marked up as menus, notices, adverts or comments never compete, and neither do
 the controls and labels of forms. A mark counts for nothing on an element that holds the article.
 """
 
@@ -27,7 +27,8 @@ BOXES = ARTICLES | {"body", "div", "section", "td", "form"}  # elements that can
 BLOCKS = REGIONS | set("h1 h2 h3 h4 h5 h6 p li dt dd tr th pre hr address figure figcaption details "
                        "summary center".split())
 SKIPPED = set("head title script style noscript template nav footer aside button select textarea "
-              "label legend datalist dialog iframe object svg menu".split())
+              "legend datalist dialog iframe object svg menu".split())
+LABEL = "label"  # skipped in forms, part of the text elsewhere
 BREAKS = BLOCKS | SKIPPED | {"header", "form"}
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 # Whole names in class, id or role that mark a region as something other than the article.
@@ -96,9 +97,13 @@ class PageReader(HTMLParser):
         if tag == "br":
             self._text.append(" ")
         self._tags += 1
+        opened = [name for name, _, _ in self._open]
+        if tag in BLOCKS and "svg" in opened:  # a drawing that was left open
+            del self._open[opened.index("svg"):]
+        label = tag == LABEL and "form" in opened
         if tag == "a":
             self._link = any(key == "href" for key, _ in attrs)
-        if tag in BREAKS:
+        if tag in BREAKS or label:
             self._finish()
             self._loose = tag == "form"
             if self._open[-1][0] == "p":
@@ -109,7 +114,7 @@ class PageReader(HTMLParser):
             self._open = self._open[:1]
         _, parent, skipped = self._open[-1]
         around = self.elements[parent]
-        hidden = tag in SKIPPED or any(key == "hidden" for key, _ in attrs)
+        hidden = tag in SKIPPED or label or any(key == "hidden" for key, _ in attrs)
         mark = self._mark(tag, attrs, around.article)
         if not (hidden or mark or tag in REGIONS or tag == "header"):
             return
@@ -132,16 +137,17 @@ class PageReader(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         self._tags += 1
-        if tag in BREAKS:
+        breaks = tag in BREAKS or tag == LABEL and any(name == LABEL for name, _, _ in self._open)
+        if breaks:
             self._finish()
         for place in range(len(self._open) - 1, 0, -1):
             if self._open[place][0] == tag:
                 self._finish()
                 del self._open[place:]
                 break
-        if tag == "a" or tag in BREAKS:
+        if tag == "a" or breaks:
             self._link = False
-        if tag in BREAKS:
+        if breaks:
             self._loose = self._open[-1][0] == "form"
 
     def handle_data(self, data: str) -> None:
@@ -241,19 +247,23 @@ def content(elements: list[Element], lines: list[Line], upper: np.ndarray) -> li
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, one per line; empty if the page has none.
 
-    References are decoded and white space inside a block is one space. If a page marks an article,
-    only text inside it competes.
+    References are decoded and white space inside a block is one space. If most of the upper cluster's
+    text lies in what the page marks as articles, the content ends where they do.
     """
     reader = PageReader()
     reader.feed(html or "")
     reader.close()
     elements = reader.elements
     lines = unmarked(elements, reader.lines)
-    lines = [line for line in lines if elements[line.element].article] or lines
     if not lines:
         return ""
-    chosen = upper_cluster(np.array([line.ratio for line in lines]))
-    return "\n".join(line.text for line in content(elements, lines, chosen))
+    upper = upper_cluster(np.array([line.ratio for line in lines]))
+    inside = np.array([elements[line.element].article for line in lines])
+    sizes = np.array([len(line.text) for line in lines]) * upper
+    if 0 < sizes[inside].sum() >= sizes[~inside].sum():
+        lines = [line for line, marked in zip(lines, inside) if marked]
+        upper = upper_cluster(np.array([line.ratio for line in lines]))
+    return "\n".join(line.text for line in content(elements, lines, upper))
 
 
 @F.pandas_udf(StringType())

@@ -376,3 +376,21 @@ def test_equal_vectors_are_compared_once(spark, monkeypatch):
     found = sorted(vectors.near_duplicates(frame).collect())
     assert [row["n_links"] for row in found] == (near.sum(axis=1) - 1).tolist()
     assert [row["component_id"] for row in found] == near.argmax(axis=1).tolist()
+
+
+def test_ratios_choose_the_text_and_articles_set_its_edges():
+    long = "long text " * 40 + "end"
+    body = f"<p>{long}</p><p>{long}</p><p>A short end.</p>"
+    teaser = "<article><a href=/>Read this too</a></article>"
+    want = f"{long}\n{long}\nA short end."
+    assert webpage.main_text(f"<body><div>{body}</div><div>{teaser * 3}</div></body>") == want
+    assert webpage.main_text(f"<body><p>Site name</p><article>{body}</article><p>{'x' * 60}</p></body>") == want
+
+
+def test_labels_and_drawings_in_the_text():
+    long = "long text " * 40 + "end"
+    page = f"<article><p>{long}</p><p>Press the <label>Go</label> key</p>%s<p>Last.</p></article>"
+    want = f"{long}\nPress the Go key\nLast."
+    assert webpage.main_text(page % "<svg><title>drawing</title>") == want
+    assert webpage.main_text(page % "<svg><text>drawing</text></svg>") == want
+    assert webpage.main_text(page % "<form><label>Name</label> here <input></form>") == want
