@@ -35,13 +35,14 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NUMBER = re.compile(r"[(]?[0-9](?:[ ().-]{0,2}[0-9]){6,18}(?![0-9])")
-_SPELLED = re.compile(r"\s?[\[(]?\s?\bat\b\s?[\])]?\s?[a-z0-9-]{1,63}"
-                      r"(?:\s?[\[(]?\s?\bdot\b\s?[\])]?\s?[a-z0-9-]{2,24}){1,4}", re.IGNORECASE)
+_SPELLED = re.compile(r"\s?[\[({]?\s?\bat\b\s?[\])}]?\s?[a-z0-9-]{1,63}"
+                      r"(?:(?:\.|\s?[\[({]?\s?\bdot\b\s?[\])}]?\s?)[a-z0-9-]{2,24}){1,4}", re.IGNORECASE)
 _NAME_BEFORE = re.compile(r"[A-Za-z0-9._%+-]{1,64}$")
 _CUES = (r"mail|contact|write to|address|adresse", r"\bip\b|host|server",
          r"card|visa|credit|karte|carte|tarjeta",
          r"phone|\btel|call|fax|mobile|cell|whatsapp|ruf|appel|llam",
-         r"order|invoice|\bno\b|number|version|isbn|date|born|id\b|ref|bestell|token|key")
+         r"order|invoice|\bno\b|number|version|isbn|date|born|id\b|ref|bestell|token|key",
+         r"\blot\b|serial|batch|\bsku\b|\bpart\b|model|track|parcel|article|account|konto|charge|serie")
 _CUE = [re.compile(cue, re.IGNORECASE) for cue in _CUES]
 
 _DATE = re.compile(r"(?:[0-9]{4}([-./])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([-./])[0-9]{1,2}\2[0-9]{4})(?![0-9])")
@@ -95,11 +96,10 @@ def candidates(text: str) -> list[Span]:
         count = len(_digits(match[0]))
         kind = 1 if match[0].count(".") == 3 and count <= 12 else 2 if count > 13 else 3
         found.append((match.start(), kind, match.end()))
-    if "dot" in text or "DOT" in text:
-        for match in _SPELLED.finditer(text):
-            name = _NAME_BEFORE.search(text, max(0, match.start() - 64), match.start())
-            if name:
-                found.append((name.start(), 0, match.end()))
+    for match in _SPELLED.finditer(text):
+        name = _NAME_BEFORE.search(text, max(0, match.start() - 64), match.start())
+        if name:
+            found.append((name.start(), 0, match.end()))
     return found
 
 
@@ -128,7 +128,7 @@ def features(text: str, span: Span) -> list[int]:
     around = text[max(0, start - 24):start]
     return [kind, len(digits), len(groups), max(groups), groups[0], groups[-1],
             found.count("."), found.count("-"), found.count(" "), found.count("("),
-            found.count("["), int(bool(digits) and passes_luhn(digits)),
+            found.count("[") + found.count("{"), int(digits[:1] == [0]), int(bool(digits) and passes_luhn(digits)),
             before.isalnum() + 2 * (before in "\"'=/#_:"), after.isalnum() + 2 * (after in "\"'=/#_%"),
             len(set(digits)), *[int(bool(cue.search(around))) for cue in _CUE]]
 
@@ -137,12 +137,17 @@ def features(text: str, span: Span) -> list[int]:
 _PERSONAL = ("call (999) 555-9999", "tel 999-555-9999", "Phone: 999.555.9999", "fax 0999 5559999",
              "mobile 0999 555 99 99", "my number (999) 555-9999", "write to ann at mail dot example",
              "contact joe99 [at] example [dot] com", "mail eva (at) example (dot) org",
-             "reach me: 999-555-9999", "max at example dot com")
+             "reach me: 999-555-9999", "max at example dot com", "portable 09 99 99 99 99",
+             "ruf 0999 9999999", "09999 999999", "phone 09999 999999", "09 99 99 99 99",
+             "ann [at] example.com", "joe.k (at) mail.example.org",
+             "contact eva99 [at] example.net")
 _OTHER = ("on 2999-09-19", "19.09.2999", "order 9999999999", "invoice no 99999-999", "id 99999999",
           "isbn 978-9-999-99999-9", "version 9.99.999.99", "token=99999999999999", "ref #9999999",
           "a99999999999b", "9999999999999999", "9999 9999 9999 9999", "1999-2999", "1 999 999 999",
           "he looked at the dot there", "from 9999999 to 9999999", "9.999999999", "at 9 dot 99",
-          "key \"9999999999\"", "2999 2999 2999", "99:99 19-09-2999", "9999999")
+          "lot 999-999-9999", "serial 9999-999-999", "batch 999 999 9999", "sku 99999 999999",
+          "part 09 99 99 99 99", "tracking 0999 9999999", "account 09999 999999", "meet at example.com",
+          "look at mail.example.org", "model (999) 999-9999", "key \"9999999999\"", "2999 2999 2999", "99:99 19-09-2999", "9999999")
 _FILLER = "the und de la of is per sur mit una".split()
 
 

@@ -394,3 +394,22 @@ def test_labels_and_drawings_in_the_text():
     assert webpage.main_text(page % "<svg><title>drawing</title>") == want
     assert webpage.main_text(page % "<svg><text>drawing</text></svg>") == want
     assert webpage.main_text(page % "<form><label>Name</label> here <input></form>") == want
+
+
+def test_formats_outside_the_training_examples(nothing):
+    """Precision and recall on made-up texts whose formats no example for training has."""
+    random = np.random.default_rng(12)
+    personal_data = ("whatsapp 99 5559 9999", "ring me, 01999 960999", "call: 06.99.99.99.99", "fax (099) 9999 999",
+                     "john [at] example.com", "write to lee {at} example.org", "llame al 999 99 99 99",
+                     "my cell is 999-5559999", "sue (at) post [dot] example [dot] com")
+    others = ("lot no. 999-999-9999", "parcel 99 9999 9999", "isbn 9-999-99999-9", "charge 0999-999999",
+              "born 09.09.1999", "ref. 99/999/9999", "model 999.999.9999", "arrive at noon.then", "99999999 units")
+    model = personal.fit(nothing)
+    found = {True: 0, False: 0}
+    for patterns, wanted in ((personal_data, True), (others, False)):
+        for pattern in patterns * 20:
+            text = f"und {re.sub('9', lambda _: str(random.integers(10)), pattern)} sur."
+            found[wanted] += bool(model.added([text], [personal.format_spans(text)])[0])
+    recall = found[True] / (20 * len(personal_data))
+    precision = found[True] / (found[True] + found[False])
+    assert recall > 0.8 and precision > 0.9, (recall, precision)
