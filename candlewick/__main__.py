@@ -110,11 +110,11 @@ def main(argv: list[str] | None = None) -> None:
         compact_incremental(spark, ticks, new_ticks, args.silver, args.summaries, args.gold,
                             args.report, args.run_at or _now_iso())
     elif args.command == "backfill":
-        from candlewick.plans.backfill import run_backfill
+        from candlewick.plans.backfill import landed, run_backfill
         configured = (read_parquet(spark, args.watchlist, WATCHLIST_SCHEMA)
                       .select(F.upper("symbol").alias("symbol")).distinct())
         now_ms = args.now_ms or int(dt.datetime.now(dt.timezone.utc).timestamp() * 1000)
-        run_backfill(spark, configured, args.history, read_bar_pages(spark, args.pages),
+        run_backfill(spark, configured, args.history, landed(read_bar_pages(spark, args.pages)),
                      args.append, now_ms)
     elif args.command == "ingest":
         from candlewick.plans.ingest import ingest

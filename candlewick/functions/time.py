@@ -47,6 +47,11 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(((seconds - F.pmod(seconds, F.lit(86400))) / 86400).cast("int"))
 
 
+def day_start(day: Column) -> Column:
+    """The instant at which a UTC calendar day begins."""
+    return F.timestamp_seconds(F.unix_date(day.cast("date")).cast("bigint") * 86400)
+
+
 def instant(value: str | int) -> Column:
     """A fixed instant as a TIMESTAMP column: ISO-8601 text (a zone-less one is UTC) or epoch ms."""
     import datetime as dt

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from candlewick.config import (BACKFILL_DEFAULT_START_MS, BACKFILL_MIN_LAG_MS, BAR_MS,
                                BARS_PER_REQUEST)
+from candlewick.functions.json import enclosed, lone
 from candlewick.functions.numbers import INTEGER_TEXT, is_decimal_text, text_to_double
 from candlewick.functions.time import epoch_ms
 
@@ -54,7 +55,7 @@ def windows(due_symbols: DataFrame, now_ms: int) -> DataFrame:
 
 
 def explode_pages(pages: DataFrame) -> DataFrame:
-    """One row per bar of each page whose body is a JSON array; items kept as text.
+    """One row per bar of each page whose body is a JSON array and nothing else; items kept as text.
 
     Error objects, junk and empty arrays give no rows; elements that are not arrays are
     skipped but keep their positions. Numbers stay as the body writes them.
@@ -62,7 +63,7 @@ def explode_pages(pages: DataFrame) -> DataFrame:
     # Every string and number becomes a string that starts with "=". So the parser rewrites no
     # number, and a text that looks like an array is not taken for one.
     marked = F.regexp_replace("body", F.lit(SCALAR), F.lit('"=$1$2"'))
-    items = F.from_json(marked, "array<string>")
+    items = lone(F.from_json(enclosed(marked), "array<array<string>>"))
     # Each item is parsed inside the generator, so filters on the bar stay above it and the
     # parse runs once per item.
     bars = F.transform(items, lambda item: F.transform(
@@ -103,15 +104,17 @@ def first_fetched(fetched: DataFrame) -> DataFrame:
             .select("symbol", "timestamp", "f.event_time", "f.price", "f.volume"))
 
 
-def merge(fetched: DataFrame, stored: DataFrame) -> DataFrame:
-    """First fetched ticks whose (symbol, timestamp) is not stored: the rows to append."""
-    candidates = first_fetched(fetched)
-    # Collisions are found by a semi join driven by the fetched keys, which adaptive execution
-    # broadcasts when small, so the stored history is scanned but never shuffled.
-    keys = candidates.select("symbol", "timestamp")
-    taken = (stored.where(F.col("timestamp").isNotNull()).select("symbol", "timestamp")
-             .join(keys, ["symbol", "timestamp"], "left_semi"))
-    return candidates.join(taken, ["symbol", "timestamp"], "left_anti")
+def merge(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+    """Fetched ticks whose (symbol, timestamp) is not stored: the rows to append.
+
+    ``candidates`` has each fetched (symbol, timestamp) once and should be written already, since its
+    first and last times are looked up. Only history between them is read and compared.
+    """
+    first, last = candidates.agg(F.min("event_time"), F.max("event_time")).first()
+    near = F.col("timestamp").between(F.timestamp_millis(F.lit(first).cast("bigint")),
+                                      F.timestamp_millis(F.lit(last).cast("bigint")))
+    return candidates.join(stored.where(near).select("symbol", "timestamp"), ["symbol", "timestamp"],
+                           "left_anti")
 
 
 def page_summaries(pages: DataFrame) -> DataFrame:

@@ -37,16 +37,21 @@ OVERLAY_ROLLOVER = "rollover"        # history endpoint: update, append or leave
 OVERLAY_SAME_BUCKET = "same_bucket"  # dashboard: only update a candle in the live bucket
 
 
-def ohlc(ticks: DataFrame, sec: int) -> DataFrame:
+def ohlc(ticks: DataFrame, sec: int, span: tuple[int, int] | None = None) -> DataFrame:
     """Conventional bars per (symbol, bucket) holding at least one timed tick.
 
     open/close are the first/last non-null price in tick order, high/low the max/min; all
-    four are null for a bucket whose ticks have no price.
+    four are null for a bucket whose ticks have no price. With ``span``, a start and end in epoch
+    seconds, all ticks before it form one bar and all after it another, which is what candles inside
+    it depend on.
     """
     key = F.when(F.col("price").isNotNull(), tick_order_key())
+    time = bucket_of_timestamp(F.col("timestamp"), sec)
+    if span is not None:
+        first, stop = (-(-edge // sec) * sec for edge in span)
+        time = F.greatest(F.lit(first - sec), F.least(F.lit(stop), time))
     return (ticks.where(F.col("timestamp").isNotNull())
-            .select("symbol", "price", bucket_of_timestamp(F.col("timestamp"), sec).alias("time"),
-                    key.alias("k"))
+            .select("symbol", "price", time.alias("time"), key.alias("k"))
             .groupBy("symbol", "time")
             .agg(F.min_by("price", "k").alias("open"), F.max("price").alias("high"),
                  F.min("price").alias("low"), F.max_by("price", "k").alias("close")))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.functions.json import enclosed
 from candlewick.functions.numbers import is_float_text, nan_to_null, text_to_double
 from candlewick.sources.topic import encode_ticks
 
@@ -62,10 +63,12 @@ def classify(messages: DataFrame) -> DataFrame:
     accepted)."""
     body = F.col("body")
     docs = messages.select("msg_id", body.rlike(r"(?s)^\s*\{.*\}\s*$").alias("braced"),
-                           F.try_parse_json(body).alias("doc"))
-    doc = F.col("doc")
-    is_object = doc.isNotNull() & F.col("braced")
-    data = F.try_variant_get(doc, "$.data", "variant")
+                           F.try_parse_json(enclosed(body)).alias("doc"))
+    alone = (F.is_variant_null(F.try_variant_get("doc", "$[1]", "variant"))
+             & F.try_variant_get("doc", "$[2]", "variant").isNull())
+    is_object = F.coalesce(alone, F.lit(False)) & F.col("braced")
+    doc = F.try_variant_get("doc", "$[0]", "variant")
+    data = F.try_variant_get("doc", "$[0].data", "variant")
     trade = F.when(data.isNotNull(), data).otherwise(doc)
     parsed = docs.select("msg_id", is_object.alias("is_object"), trade.alias("trade"))
     tr = F.col("trade")

@@ -69,7 +69,14 @@ def bars_to_ticks(spark: SparkSession, root: str) -> DataFrame:
 def backfill_merge(spark: SparkSession, root: str) -> DataFrame:
     """Fetched bar ticks not already stored: exactly the rows to append."""
     fetched = B.bars_to_ticks(B.explode_pages(tables.bar_pages(spark, root)))
-    return B.merge(fetched, _history(spark, root))
+    return B.merge(_written(spark, B.first_fetched(fetched)), _history(spark, root))
+
+
+def _written(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The rows written once to the shared work folder, so that pages are parsed once."""
+    path = fresh_dir(spark, "backfill-rows")
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def backfill_page_chain(spark: SparkSession, root: str) -> DataFrame:
@@ -87,32 +94,37 @@ def backfill_page_chain(spark: SparkSession, root: str) -> DataFrame:
                     "last_open_ms", "bars"))
 
 
+def landed(pages: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Answers request windows from landed pages: those of every symbol that has a window."""
+    def fetch(windows: DataFrame) -> DataFrame:
+        wanted = windows.select(F.col("symbol").alias("wanted")).distinct()
+        return pages.join(wanted, F.upper("symbol") == F.col("wanted"), "left_semi")
+
+    return fetch
+
+
 def run_backfill(spark: SparkSession, configured: DataFrame, history_paths: Iterable[str],
-                 pages: DataFrame | Callable[[DataFrame], DataFrame], append_path: str,
+                 fetch: Callable[[DataFrame], DataFrame], append_path: str,
                  now_ms: int) -> DataFrame:
-    """The backfill job: find due symbols, take their missing bars from pages and append only new
-    rows to stored history, partitioned by symbol.
+    """The backfill job: find due symbols, fetch their missing bars and append only new rows to stored
+    history, partitioned by symbol.
 
-    ``pages`` are landed pages, or a function that fetches them: it gets the request windows of
-    1,000 bars that the missing tails are cut into, and returns their pages.
+    ``fetch`` gets the request windows of 1,000 bars that the missing tails are cut into, and returns
+    their pages. It can call an exchange, or find pages that are ``landed``.
 
     Nothing is appended when nothing is new, so a second run adds nothing. The new rows are
     written to the shared work folder first; they are what is appended and returned.
     """
     history = backfill_ticks(spark, list(history_paths))
     due = B.due(B.resume_points(configured, history), now_ms)
-    if callable(pages):
-        pages = pages(B.windows(due, now_ms))
-    fetched = B.bars_to_ticks(B.explode_pages(pages))
+    fetched = B.bars_to_ticks(B.explode_pages(fetch(B.windows(due, now_ms))))
     resume = due.select("symbol", F.col("start_ms").alias("resume_ms"))
     in_tail = (fetched.join(resume, "symbol")
                .where((F.col("event_time") >= F.col("resume_ms"))
                       & (F.col("event_time") < F.lit(now_ms))))
     # The tail starts after the last stored minute, so none of its rows can be stored already.
-    staged = fresh_dir(spark, "backfill-rows")
-    (B.first_fetched(in_tail).select("symbol", "timestamp", "event_time", "price", "volume")
-     .write.parquet(staged))
-    new_rows = spark.read.parquet(staged)
+    new_rows = _written(spark, B.first_fetched(in_tail).select(
+        "symbol", "timestamp", "event_time", "price", "volume"))
     if not new_rows.isEmpty():
         (new_rows.withColumn("seq", F.lit(-1).cast("bigint"))
          .hint("rebalance", "symbol").write.mode("append").partitionBy("symbol")
@@ -125,6 +137,6 @@ def backfill_history(spark: SparkSession, root: str, now_ms: int = FEED_OPEN_MS)
     append_path = fresh_dir(spark, "backfill")
     run_backfill(spark, tables.configured_symbols(spark, root),
                  [table_path(root, "backfill_ticks"), append_path],
-                 tables.bar_pages(spark, root), append_path, now_ms)
+                 landed(tables.bar_pages(spark, root)), append_path, now_ms)
     return backfill_ticks(spark, append_path).select("symbol", "timestamp", "event_time", "price",
                                                      "volume")

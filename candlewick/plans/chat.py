@@ -74,9 +74,22 @@ def run_assistant(requests: DataFrame, latest: DataFrame,
                     "model_used", "timestamp"))
 
 
-def chat_assistant(spark: SparkSession, root: str) -> DataFrame:
-    """Whole chat job replaying the model service's recorded answers."""
-    return run_assistant(tables.chat_requests(spark, root),
-                         latest_ticks(tables.topic_ticks(spark, root)),
-                         recorded_replies=tables.chat_replies(spark, root))
+def answer_new_questions(spark: SparkSession, requests: DataFrame, latest: DataFrame, log_path: str,
+                         answer: Callable[[pd.Series], pd.Series] | None = None,
+                         recorded_replies: DataFrame | None = None) -> DataFrame:
+    """Answer the questions that the chat log doesn't hold yet, log them and return the whole log.
+
+    A repeated run asks the model nothing and adds nothing.
+    """
+    logged = read_parquet(spark, log_path, LOG_SCHEMA, absent_ok=True)
+    new = requests.join(logged.select(F.col("id").alias("request_id")), "request_id", "left_anti")
+    return append_log(spark, run_assistant(new, latest, answer, recorded_replies), log_path)
+
+
+def chat_assistant(spark: SparkSession, root: str, log_path: str | None = None) -> DataFrame:
+    """Whole chat job with the model service's recorded answers: the chat log, by default a new one."""
+    return answer_new_questions(spark, tables.chat_requests(spark, root),
+                                latest_ticks(tables.topic_ticks(spark, root)),
+                                log_path or fresh_dir(spark, "chat-log"),
+                                recorded_replies=tables.chat_replies(spark, root))
 

@@ -146,7 +146,7 @@ def candles_range_15m(spark: SparkSession, root: str, start: int = RANGE_START,
                       end: int = RANGE_END) -> DataFrame:
     """15-minute candles between two times, chained from the close before the range."""
     sec = interval_seconds("15m")
-    chained = C.chain(C.ohlc(tables.ticks(spark, root), sec))
+    chained = C.chain(C.ohlc(tables.ticks(spark, root), sec, (start, end)))
     return C.expand(C.between(chained, sec, start, end), sec)
 
 

@@ -88,10 +88,13 @@ def _backfilled(raw: DataFrame) -> DataFrame:
 
 def bronze_ticks(spark: SparkSession, paths: str | Iterable[str],
                  symbols: Iterable[str] | None = None, skip_unreadable: bool = True) -> DataFrame:
-    """Streamed bronze rows as ticks; ``symbols`` restricts the scan (pushed to Parquet)."""
+    """Streamed bronze rows as ticks; ``symbols`` restricts the scan (pushed to Parquet).
+
+    An absent store is empty, but raises where unreadable files would too.
+    """
     where = F.col("symbol").isin(list(symbols)) if symbols is not None else None
     raw = read_parquet(spark, paths, BRONZE_SCHEMA, where, skip_unreadable=skip_unreadable,
-                       absent_ok=True)
+                       absent_ok=skip_unreadable)
     return _streamed(raw)
 
 
@@ -111,7 +114,8 @@ def stored_ticks(spark: SparkSession, bronze_paths: str | Iterable[str],
     """The whole store, streamed and backfilled parts together, as one tick table.
 
     A part that does not exist yet is empty. Jobs that rewrite tables from the ticks set
-    ``skip_unreadable`` to False, so that a damaged file stops them.
+    ``skip_unreadable`` to False, so that a damaged file or a mistyped path of the streamed part stops
+    them.
     """
     symbols = list(symbols) if symbols is not None else None
     return (bronze_ticks(spark, bronze_paths, symbols, skip_unreadable)

@@ -10,7 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.config import TICK_TOPIC
-from candlewick.schemas import TOPIC_RECORD_SCHEMA, TOPIC_VALUE_SCHEMA
+from candlewick.functions.json import enclosed, lone
+from candlewick.schemas import TOPIC_RECORD_SCHEMA
+
+# A variant keeps its JSON type, which tells a symbol from a number.
+TOPIC_JSON_TYPES = "symbol: variant, price: double, volume: double, event_time: bigint"
 
 
 def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str = TICK_TOPIC,
@@ -47,15 +51,17 @@ def decode_ticks(records: DataFrame) -> DataFrame:
     """Topic records to ticks with a fixed schema; works on batch and streaming frames.
 
     JSON numbers become doubles; a quoted number, another type, a missing key, NaN or infinity
-    gives null. The symbol must be a JSON string. event_time must be a JSON integer. A value that is not a JSON object gives nulls.
+    gives null. The symbol must be a JSON string. event_time must be a JSON integer. A value that is not
+    one JSON object alone gives nulls.
     """
-    value = F.col("value").cast("string")
-    tick = F.when(value.rlike(r"(?s)^\s*\{.*\}\s*$"),
-                  F.from_json(value, TOPIC_VALUE_SCHEMA, {"allowSingleQuotes": "false"}))
+    ticks = F.from_json(enclosed(F.col("value").cast("string")), f"array<struct<{TOPIC_JSON_TYPES}>>",
+                        {"allowSingleQuotes": "false"})
     parsed = records.select("partition", "offset", F.col("timestamp").alias("arrived_at"),
-                            tick.alias("t"), value.rlike(r'"symbol"\s*:\s*"').alias("named"))
+                            lone(ticks).alias("t"))
     t = F.col("t")
-    row = F.struct(F.when(F.col("named"), t.getField("symbol")).alias("symbol"),
+    symbol = t.getField("symbol")
+    row = F.struct(F.when(F.schema_of_variant(symbol) == "STRING",
+                          F.try_variant_get(symbol, "$", "string")).alias("symbol"),
                    _finite(t.getField("price")).alias("price"),
                    _finite(t.getField("volume")).alias("volume"),
                    t.getField("event_time").alias("event_time"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -27,16 +27,22 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
+def write_changes(df: DataFrame, path: str, batch_id: int) -> None:
+    """Add one micro-batch's changed rows to a changelog."""
+    write_batch(df, _current(path, _last_fold(df.sparkSession, path)), batch_id)
+
+
 def changelog_sink(stream: DataFrame, path: str, checkpoint: str, query_name: str,
                    available_now: bool, schema: str, keys: list[str],
                    fold_every: int = FOLD_EVERY) -> StreamingQuery:
     """Run an update-mode aggregate, appending each micro-batch's changed rows to a changelog.
 
-    Every ``fold_every`` batches the changelog is folded into the last row of every key, so the
-    work of reading the current state doesn't grow with the age of the stream.
+    Every ``fold_every`` batches the changelog is folded into the last row of every key. Later batches
+    go to a folder of their own, so neither the rows nor the folders that readers of the current state
+    go through grow with the age of the stream.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, path, batch_id)
+        write_changes(batch, path, batch_id)
         if batch_id % fold_every == fold_every - 1:
             fold_changelog(batch.sparkSession, path, schema, keys, batch_id)
 
@@ -60,15 +66,25 @@ def _folds(path: str) -> str:
     return f"{path.rstrip('/')}-folded"
 
 
+def _last_fold(spark: SparkSession, path: str) -> Row | None:
+    """Folder and last batch of the newest fold. The log has a row per fold."""
+    log = read_parquet(spark, f"{_folds(path)}/log", "folder STRING, upto BIGINT", absent_ok=True)
+    return log.orderBy(F.desc("upto")).first()
+
+
+def _current(path: str, fold: Row | None) -> str:
+    """The folder of the batches since a fold."""
+    return f"{path.rstrip('/')}/since={fold['upto'] + 1 if fold else 0}"
+
+
 def read_changelog(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Changelog rows with their ``batch_id``: those last folded and all of later batches.
 
     Empty before the first batch.
     """
     schema = f"{schema}, batch_id BIGINT"
-    changes = read_parquet(spark, path, schema, absent_ok=True)
-    log = read_parquet(spark, f"{_folds(path)}/log", "folder STRING, upto BIGINT", absent_ok=True)
-    last = log.orderBy(F.desc("upto")).first()
+    last = _last_fold(spark, path)
+    changes = read_parquet(spark, _current(path, last), schema, absent_ok=True)
     if last is None:
         return changes
     folded = read_parquet(spark, last["folder"], schema)

@@ -77,7 +77,7 @@ def test_stored_rows_win_and_earliest_page_wins(spark):
     ])
     stored = spark.createDataFrame([("AAA", 1.0, 1.0, naive(T0))],
                                    "symbol STRING, price DOUBLE, volume DOUBLE, timestamp TIMESTAMP")
-    out = B.merge(B.bars_to_ticks(B.explode_pages(pages)), stored).collect()
+    out = B.merge(B.first_fetched(B.bars_to_ticks(B.explode_pages(pages))), stored).collect()
     assert [(r.event_time, r.price) for r in out] == [(T0_MS + 60000, 8.0)]
 
 
@@ -87,12 +87,12 @@ def test_second_run_adds_nothing(spark, tmp_path):
     pages = _pages(spark, [("AAA", T0_MS - 60000,
                             f'[[{T0_MS - 60000},"1","1","1","5","1"],[{T0_MS},"1","1","1","6","1"]]')])
     history = [str(tmp_path / "backfill_ticks.parquet"), str(tmp_path / "appended")]
-    first = plans.run_backfill(spark, configured, history, pages, str(tmp_path / "appended"),
+    first = plans.run_backfill(spark, configured, history, plans.landed(pages), str(tmp_path / "appended"),
                                T0_MS + 600_000)
     assert sorted(r.event_time for r in backfill_ticks(spark, str(tmp_path / "appended")).collect()) == \
         [T0_MS - 60000, T0_MS]
     assert first.count() == 2
-    plans.run_backfill(spark, configured, history, pages, str(tmp_path / "appended"), T0_MS + 600_000)
+    plans.run_backfill(spark, configured, history, plans.landed(pages), str(tmp_path / "appended"), T0_MS + 600_000)
     assert backfill_ticks(spark, str(tmp_path / "appended")).count() == 2
 
 
@@ -115,3 +115,31 @@ def test_page_chain_follows_successors(spark):
              .select(F.col("p.page_id").alias("src"), F.col("q.page_id").alias("dst")))
     ranked = {r.id: (r.head, r.step) for r in rank_chains(summary.select(F.col("page_id").alias("id")), edges).collect()}
     assert ranked == {0: (0, 0), 1: (0, 1), 2: (0, 2), 4: (4, 0), 5: (5, 0)}
+
+
+def test_missing_tails_are_requested_window_by_window(spark, tmp_path):
+    write_backfill(tmp_path, [("AAA", 1.0, 1.0, -60)])
+    configured = spark.createDataFrame([("AAA",)], "symbol STRING")
+    history, now_ms = [str(tmp_path / "backfill_ticks.parquet"), str(tmp_path / "new")], T0_MS + 2500 * 60_000
+    asked = []
+
+    def fetch(windows):
+        """Stands for an exchange: one bar at the start of every requested window."""
+        rows = windows.orderBy("k").collect()
+        asked.append([(row["window_start_ms"], row["window_end_ms"]) for row in rows])
+        return _pages(spark, [(row["symbol"], row["window_start_ms"],
+                               f'[[{row["window_start_ms"]},"1","1","1","2","3"]]') for row in rows] or
+                      [("AAA", T0_MS, "[]")])
+
+    first = plans.run_backfill(spark, configured, history, fetch, str(tmp_path / "new"), now_ms)
+    starts = [T0_MS, T0_MS + 60_000_000, T0_MS + 120_000_000]
+    assert asked == [list(zip(starts, [*starts[1:], now_ms]))]
+    assert sorted(row["event_time"] for row in first.collect()) == starts
+    again = plans.run_backfill(spark, configured, history, fetch, str(tmp_path / "new"), starts[-1] + 60_000)
+    assert again.count() == 0 and asked[1] == []
+
+
+def test_only_a_lone_array_is_a_page_of_bars(spark):
+    bodies = ['[[1,"2"]] junk', '[[1,"2"]], [[3]]', '[[1,"2"]]], [[[3]]', '{"code": 1}', "[]", ' [[1,"2"]] \n']
+    rows = B.explode_pages(_pages(spark, [("AAA", place, body) for place, body in enumerate(bodies)])).collect()
+    assert [(row["start_ms"], row["bar"]) for row in rows] == [(5, ["1", "2"])]

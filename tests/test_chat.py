@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from candlewick.operators import chat as CH
-from candlewick.plans.chat import run_assistant
+from candlewick.plans.chat import answer_new_questions, run_assistant
 
 WHEN = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
@@ -58,3 +59,18 @@ def test_model_client_runs_in_batches(spark):
         raise RuntimeError("service down")
     rows = run_assistant(_requests(spark), _latest(spark), answer=failing).collect()
     assert {r.response for r in rows} == {"AI Error"}
+
+
+def test_answered_questions_are_logged_once(spark, tmp_path):
+    asked = []
+
+    def run():
+        replies = _requests(spark).select("request_id", F.lit("m").alias("model"), F.lit("yes").alias("response"),
+                                          F.current_timestamp().alias("replied_at"))
+        log = answer_new_questions(spark, _requests(spark), _latest(spark), str(tmp_path / "log"),
+                                   recorded_replies=replies)
+        asked.append(log.count())
+
+    run()
+    run()
+    assert asked == [_requests(spark).count()] * 2

@@ -160,3 +160,17 @@ def test_the_last_of_a_repeated_key_counts(spark):
     frame = spark.createDataFrame([(1, body)], "msg_id BIGINT, body STRING")
     row = TR.classify(frame).first()
     assert (row["reason"], row["price"]) == (None, 2.0)
+
+
+def test_text_after_the_first_value_is_not_ignored(spark, tmp_path):
+    trade = '{"s": "AAA", "p": "1", "q": "2", "T": 5}'
+    bodies = [trade, f"{trade} {trade}", f"{trade}, {trade}", f"{trade}}}", f"{trade}], [{trade}", f"\n {trade} "]
+    frame = spark.createDataFrame(list(enumerate(bodies)), "msg_id BIGINT, body STRING")
+    found = {row["msg_id"]: row["reason"] for row in TR.classify(frame).collect()}
+    assert found == {0: None, 1: "not_json", 2: "not_json", 3: "not_json", 4: "not_json", 5: None}
+    tick = tick_json("AAA", 1.5, 7)
+    values = [tick, f"{tick} {tick}", f"{tick},{tick}", '{"symbol": 7, "x": {"symbol": "B"}, "event_time": 9}']
+    write_topic(tmp_path, [(0, place, place, value) for place, value in enumerate(values)])
+    rows = {row["offset"]: (row["symbol"], row["price"], row["event_time"])
+            for row in quote_plans.topic_decode(spark, str(tmp_path)).collect()}
+    assert rows == {0: ("AAA", 1.5, 7), 1: (None,) * 3, 2: (None,) * 3, 3: (None, None, 9)}

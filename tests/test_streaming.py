@@ -179,8 +179,9 @@ def test_folded_changelog_keeps_the_state(spark, tmp_path):
         return {row["symbol"]: row["price"] for row in rows}, changes.count()
 
     for batch_id, rows in enumerate(batches):
-        common.write_batch(spark.createDataFrame(rows, schema), path, batch_id)
+        common.write_changes(spark.createDataFrame(rows, schema), path, batch_id)
         if batch_id in (1, 2):
             common.fold_changelog(spark, path, schema, ["symbol"], batch_id)
-            common.write_batch(spark.createDataFrame(rows, schema), path, batch_id)  # a replay
+            common.write_changes(spark.createDataFrame(rows, schema), path, batch_id)  # a replay
     assert state() == ({"A": 4.0, "B": 1.0, "C": 3.0}, 4)
+    assert sorted(os.listdir(path)) == ["since=0", "since=2", "since=3"]
