@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewick.functions.time import bucket_of_timestamp, utc_date_text
 from candlewick.sources.store import arrival_order
 
 
@@ -33,6 +34,25 @@ def market_summary(trades: DataFrame, end: Column, hours: int) -> DataFrame:
         F.when(F.col("volume") != 0, F.col("turnover") / F.col("volume")).alias("vwap"))
 
 
+def volume_by_symbol_and_time(trades: DataFrame) -> DataFrame:
+    """Trades, volume and turnover by symbol, date and hour, with subtotals in the same scan.
+
+    Null names what a row covers all of. Volumes of different symbols have different units, so rows over
+    all symbols have none.
+    """
+    volume = F.coalesce(F.when(~F.isnan("volume"), F.col("volume")), F.lit(0.0))
+    hour = bucket_of_timestamp(F.col("timestamp"), 3600)
+    rows = trades.select("symbol", utc_date_text(F.col("timestamp")).alias("date"),
+                         (F.pmod(hour, F.lit(86400)) / 3600).cast("int").alias("hour"),
+                         volume.alias("volume"), (F.col("price") * volume).alias("turnover"))
+    symbol, date, hour = F.col("symbol"), F.col("date"), F.col("hour")
+    return rows.groupingSets(
+        [[symbol, date, hour], [symbol, date], [symbol], [date], []], symbol, date, hour).agg(
+        F.count("*").alias("trades"),
+        F.when(F.grouping("symbol") == 0, F.sum("volume")).alias("volume"),
+        F.sum("turnover").alias("turnover"))
+
+
 def returns(candles: DataFrame) -> DataFrame:
     """Logarithmic return of each candle's close over the symbol's previous close, both above 0."""
     previous = F.lag("close").over(Window.partitionBy("symbol").orderBy("time"))
