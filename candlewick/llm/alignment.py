@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -18,16 +20,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from candlewick.llm import tables
-from candlewick.llm.parts import encoded_parts
+from candlewick.llm.parts import ByteLevelTokenizer, KnownParts
 from candlewick.session import fresh_dir
 
-# Printable characters that stand for their own byte in a byte-level vocabulary; the other bytes are
-# written as the characters from 256 on.
-PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-
 
 def coalesce(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The group of each interval, numbered by position; intervals that overlap share a group."""
@@ -50,17 +47,6 @@ def overlaps(starts_a: np.ndarray, ends_a: np.ndarray, starts_b: np.ndarray,
     return i, first[i] + within
 
 
-def byte_level_tokens(tokenizer: Tokenizer) -> list[bytes]:
-    """The bytes of each id of a byte-level vocabulary."""
-    hidden = [byte for byte in range(256) if byte not in PRINTABLE]
-    byte_of = {chr(byte): byte for byte in PRINTABLE} | {
-        chr(256 + place): byte for place, byte in enumerate(hidden)}
-    tokens = [b""] * tokenizer.get_vocab_size()
-    for entry, token_id in tokenizer.get_vocab().items():
-        tokens[token_id] = bytes(byte_of[character] for character in entry)
-    return tokens
-
-
 def piece_tokens(pieces: SentencePieceProcessor) -> list[bytes]:
     """The bytes of each id of a piece vocabulary."""
     return [bytes([int(pieces.id_to_piece(i)[3:5], 16)]) if pieces.is_byte(i)
@@ -86,44 +72,43 @@ def possible_links(a: list[bytes], b: list[bytes]) -> np.ndarray:
 
 
 class PartAligner:
-    """Aligns parts of texts; each part begins with the space before its first word."""
+    """Aligns parts of texts that begin with a space or line break."""
 
     def __init__(self, byte_level: bytes, piece_model: bytes, keys: np.ndarray):
-        self.a = Tokenizer.from_buffer(byte_level)
-        self.a.encode_special_tokens = True
+        self.a = ByteLevelTokenizer(byte_level, plain=True)
         self.b = SentencePieceProcessor(model_proto=piece_model)
-        self.tokens_a, self.tokens_b = byte_level_tokens(self.a), piece_tokens(self.b)
-        self.sizes_a = np.array(list(map(len, self.tokens_a)))
+        self.tokens_b = piece_tokens(self.b)
+        self.sizes_a = np.array(list(map(len, self.a.tokens())))
         self.sizes_b = np.array(list(map(len, self.tokens_b)))
         self.keys = keys
 
-    def _encode(self, parts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        # The piece model puts a space before every text, but not before an empty one.
+    def _pieces(self, parts: list[str]) -> list[list[int]]:
+        """Ids of B. It puts a space before every text, but not before an empty one."""
         alone = [self.b.piece_to_id("▁")]
-        return ([found.ids for found in self.a.encode_batch_fast(parts, add_special_tokens=False)],
-                [found or alone for found in self.b.encode([part[1:] for part in parts],
-                                                           num_threads=1)])
+        found = self.b.encode([part[1:] if part[0] == " " else part for part in parts], num_threads=1)
+        return [ids or alone if part[0] == " " else ids[1:] for part, ids in zip(parts, found)]
 
-    def __call__(self, parts: list[str]) -> list[tuple | None]:
+    def align(self, parts: list[str]) -> list[tuple | None]:
         """Per part: tokens of A and B, groups, their text, and the packed places of its links among
-        ``keys``. None where one of the tokenizers doesn't give the part's bytes back."""
-        if not parts:
-            return []
+        ``keys``. None where B doesn't give the part's bytes back; A always does."""
         found: list[tuple | None] = [None] * len(parts)
-        whole = [(place, a, b) for place, (part, a, b) in enumerate(zip(parts, *self._encode(parts)))
-                 if part.encode() == b"".join([self.tokens_a[i] for i in a])
-                 == b"".join([self.tokens_b[i] for i in b])]
+        spelled = self.tokens_b.__getitem__
+        whole = [(place, ids) for place, (part, ids) in enumerate(zip(parts, self._pieces(parts)))
+                 if b"".join(map(spelled, ids)) == part.encode()]
         if not whole:
             return found
-        ids_a = np.concatenate([a for _, a, _ in whole])
-        ids_b = np.concatenate([b for _, _, b in whole])
+        packed = self.a.encode([parts[place] for place, _ in whole])
+        counts_a = np.array(list(map(len, packed))) // 4
+        counts_b = np.array([len(ids) for _, ids in whole])
+        ids_a = np.frombuffer(b"".join(packed), "<u4").astype(np.int64)
+        ids_b = np.array(list(chain.from_iterable(ids for _, ids in whole)))
         ends_a, ends_b = np.cumsum(self.sizes_a[ids_a]), np.cumsum(self.sizes_b[ids_b])
         starts_a, starts_b = ends_a - self.sizes_a[ids_a], ends_b - self.sizes_b[ids_b]
         groups = coalesce(np.concatenate([starts_a, starts_b]), np.concatenate([ends_a, ends_b]))
         i, j = overlaps(starts_a, ends_a, starts_b, ends_b)
         together = ends_a[i] == ends_b[j]
         i, j = i[together], j[together]
-        links = np.searchsorted(self.keys, ids_a[i] * len(self.tokens_b) + ids_b[j]).astype("<u4")
+        links = np.searchsorted(self.keys, ids_a[i] * len(self.tokens_b) + ids_b[j]).astype("<u4").tobytes()
 
         count = np.arange(groups.max() + 2)
         cuts_a = np.searchsorted(groups[:len(ids_a)], count).tolist()
@@ -131,18 +116,23 @@ class PartAligner:
         names_a, names_b = list(map(str, ids_a.tolist())), list(map(str, ids_b.tolist()))
         texts = [",".join(names_a[a:next_a]) + "|" + ",".join(names_b[b:next_b])
                  for a, next_a, b, next_b in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
-        until = np.cumsum([len(a) for _, a, _ in whole])
-        last_group = groups[until - 1] + 1
-        last_link = np.searchsorted(i, until)
-        group = link = 0
-        for (place, a, b), next_group, next_link in zip(whole, last_group.tolist(),
-                                                        last_link.tolist()):
-            found[place] = (len(a), len(b), next_group - group, ";".join(texts[group:next_group]),
-                            links[link:next_link].tobytes())
-            group, link = next_group, next_link
+        until = np.cumsum(counts_a)
+        last_group = (groups[until - 1] + 1).tolist()
+        last_link = (np.searchsorted(i, until) * 4).tolist()
+        for (place, _), a, b, group, next_group, link, next_link in zip(
+                whole, counts_a.tolist(), counts_b.tolist(), [0, *last_group], last_group,
+                [0, *last_link], last_link):
+            found[place] = (a, b, next_group - group, ";".join(texts[group:next_group]),
+                            links[link:next_link])
         return found
 
 
+@lru_cache(maxsize=1)
+def aligned_parts(byte_level: bytes, piece_model: bytes, keys: bytes) -> KnownParts[tuple | None]:
+    """Aligned parts of texts, kept from task to task of a worker process."""
+    return KnownParts(PartAligner(byte_level, piece_model, np.frombuffer(keys, np.int64)).align)
+
+
 class Aligner:
     """Column functions that align a byte-level vocabulary (A) with a piece vocabulary (B).
 
@@ -156,16 +146,16 @@ class Aligner:
         with open(piece_path, "rb") as file:
             piece_model = file.read()
         tokens_b = piece_tokens(SentencePieceProcessor(model_proto=piece_model))
-        self.keys = possible_links(byte_level_tokens(Tokenizer.from_buffer(byte_level)), tokens_b)
+        self.keys = possible_links(ByteLevelTokenizer(byte_level, plain=True).tokens(), tokens_b)
         self.ids_a, self.ids_b = np.divmod(self.keys, len(tokens_b))
-        shared = spark.sparkContext.broadcast((byte_level, piece_model, self.keys))
+        shared = spark.sparkContext.broadcast((byte_level, piece_model, self.keys.tobytes()))
 
         @F.pandas_udf("n_a long, n_b long, n_groups long, groups string, links binary")
         def align(blocks: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            aligner = PartAligner(*shared.value)
+            aligner = aligned_parts(*shared.value)
             for block in blocks:
                 texts = (" " + text if text else "" for text in block)
-                for rows in encoded_parts(texts, aligner):
+                for rows in aligner.of_texts(texts):
                     yield pd.DataFrame([_joined(parts) for parts in rows],
                                        columns=["n_a", "n_b", "n_groups", "groups", "links"])
 
@@ -187,8 +177,8 @@ class Aligner:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(size, np.int64)
             for batch in batches:
-                for links in batch.column("links"):
-                    total += np.bincount(np.frombuffer(links.as_buffer(), "<u4"), minlength=size)
+                links = np.frombuffer(b"".join(batch.column("links").to_pylist()), "<u4")
+                total += np.bincount(links, minlength=size)
             used = np.flatnonzero(total)
             yield pa.RecordBatch.from_pydict({"place": used, "n": total[used]})
 

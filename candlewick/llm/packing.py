@@ -27,13 +27,14 @@ def _words_at(padded: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
 
     ``padded`` has zeros behind its ``size`` values, which may fill up the last word.
     """
-    selectors = np.where(padded[:size] > PAYLOAD, ESCAPE, len(LAYOUTS) - 1)
+    selectors = np.full(size, len(LAYOUTS) - 1, np.int8)
     largest, reach = padded, 1  # of the next ``reach`` values
     for selector in range(len(LAYOUTS) - 2, 0, -1):
         count, bits = LAYOUTS[selector]
         largest = np.maximum(largest[:reach - count], largest[count - reach:])
         reach = count
-        selectors[largest[:size] < np.uint64(1 << bits)] = selector
+        selectors -= largest[:size] < np.uint64(1 << bits)  # what fits here also fits the ones before
+    selectors[padded[:size] > PAYLOAD] = ESCAPE
     steps = np.array([count for count, _ in LAYOUTS])[selectors].tolist()
     starts, at = [], 0
     while at < size:

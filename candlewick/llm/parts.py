@@ -1,49 +1,121 @@
-"""Encoding each distinct part of the texts once, with any tokenizer whose tokens can be cut apart.
+"""Encoding each distinct part of the texts once, with tokenizers whose tokens can be cut apart.
 
-A token may begin with white space but never holds a space behind another character. So a text can be
-cut before every space that follows such a character, and the tokens of its parts, one after another,
-are the tokens of the text. Corpora repeat their words, so most parts are already known.
+A token may begin with white space but never holds a space or line break behind another character. So a
+text can be cut before every space or line break that follows such a character, and the tokens of its
+parts, one after another, are the tokens of the text. Corpora repeat their words, so most parts are
+already known.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
-from typing import TypeVar
+from functools import lru_cache
+from struct import pack
+from typing import Generic, TypeVar
 
-PART = re.compile(r"\s*+\S++(?:[^\S ]\s*+\S*+)*+|\s++")
+import regex
+from tokenizers import Tokenizer
+
+from candlewick.llm.bpe import SPLIT_PATTERN
+
+PART = re.compile(r"\s*+\S++(?:[^\S \n]\s*+\S*+)*+|\s++")
 CHARACTERS_AT_ONCE = 1_000_000
-KNOWN_CHARACTERS = 2_000_000
+KNOWN_CHARACTERS = 4_000_000
+KNOWN_WORDS = 300_000
+
+# Printable characters that stand for their own byte in a byte-level vocabulary; the other bytes are
+# written as the characters from 256 on.
+PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+WRITTEN = {byte: 256 + place for place, byte in enumerate(sorted(set(range(256)) - set(PRINTABLE)))}
+SPACE = chr(WRITTEN[0x20])
 
 Encoded = TypeVar("Encoded")
 
 
-def encoded_parts(texts: Iterable[str], encode: Callable[[list[str]], Iterable[Encoded]]
-                  ) -> Iterator[list[list[Encoded]]]:
-    """The encoded parts of every text, in order, in lists of about ``CHARACTERS_AT_ONCE``.
+class KnownParts(Generic[Encoded]):
+    """Encoded parts, kept from text to text up to ``KNOWN_CHARACTERS``."""
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[Encoded]]):
+        """``encode`` gets each new part once."""
+        self._encode = encode
+        self._known: dict[str, Encoded] = {}
+        self._held = 0
+
+    def _look_up(self, rows: list[list[str]]) -> list[list[Encoded]]:
+        if self._held > KNOWN_CHARACTERS:
+            self._known.clear()
+            self._held = 0
+        new = list(set().union(*rows) - self._known.keys())
+        self._held += sum(map(len, new))
+        self._known.update(zip(new, self._encode(new)))
+        known = self._known.__getitem__
+        return [list(map(known, parts)) for parts in rows]
+
+    def of_texts(self, texts: Iterable[str]) -> Iterator[list[list[Encoded]]]:
+        """The encoded parts of every text, in order, in lists of about ``CHARACTERS_AT_ONCE``."""
+        rows: list[list[str]] = []
+        characters = 0
+        for text in texts:
+            rows.append(PART.findall(text))
+            characters += len(text)
+            if characters >= CHARACTERS_AT_ONCE:
+                yield self._look_up(rows)
+                rows, characters = [], 0
+        if rows:
+            yield self._look_up(rows)
+
 
-    ``encode`` gets each new part once. Known parts are forgotten beyond ``KNOWN_CHARACTERS``.
+class ByteLevelTokenizer:
+    """A byte-level tokenizer that merges each distinct word once.
+
+    Unless ``plain``, the strings of special tokens inside a text become these tokens.
     """
-    known: dict[str, Encoded] = {}
-    held = 0
-
-    def look_up(rows: list[list[str]]) -> list[list[Encoded]]:
-        nonlocal held
-        if held > KNOWN_CHARACTERS:
-            known.clear()
-            held = 0
-        new = list(set().union(*rows) - known.keys())
-        held += sum(map(len, new))
-        known.update(zip(new, encode(new)))
-        return [[known[part] for part in parts] for parts in rows]
-
-    rows: list[list[str]] = []
-    characters = 0
-    for text in texts:
-        rows.append(PART.findall(text))
-        characters += len(text)
-        if characters >= CHARACTERS_AT_ONCE:
-            yield look_up(rows)
-            rows, characters = [], 0
-    if rows:
-        yield look_up(rows)
+
+    def __init__(self, vocabulary: bytes, plain: bool):
+        self._whole = Tokenizer.from_buffer(vocabulary)
+        self._merge = self._whole.model.tokenize
+        added = self._whole.get_added_tokens_decoder().values()
+        self._special = [] if plain else [token.content for token in added]
+        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._words: dict[str, bytes] = {}
+
+    def _word(self, word: str) -> bytes:
+        if word.isascii() and word.isprintable():
+            written = word.replace(" ", SPACE)
+        else:
+            written = word.encode().decode("latin-1").translate(WRITTEN)
+        ids = [token.id for token in self._merge(written)]
+        self._words[word] = packed = pack(f"<{len(ids)}I", *ids)
+        return packed
+
+    def encode(self, parts: list[str]) -> list[bytes]:
+        """The ids of each part, four bytes each."""
+        if len(self._words) > KNOWN_WORDS:
+            self._words.clear()
+        known = self._words.get
+        found = []
+        for part in parts:
+            if part[1:].isalpha() and (part[0] == " " or part[0].isalpha()):  # one word
+                found.append(known(part) or self._word(part))
+            elif self._special and any(token in part for token in self._special):
+                ids = self._whole.encode(part, add_special_tokens=False).ids
+                found.append(pack(f"<{len(ids)}I", *ids))
+            else:
+                found.append(b"".join([known(word) or self._word(word) for word in self._split(part)]))
+        return found
+
+    def tokens(self) -> list[bytes]:
+        """The bytes of each id."""
+        byte_of = {chr(byte): byte for byte in PRINTABLE} | {
+            chr(written): byte for byte, written in WRITTEN.items()}
+        tokens = [b""] * self._whole.get_vocab_size()
+        for entry, token_id in self._whole.get_vocab().items():
+            tokens[token_id] = bytes(byte_of[character] for character in entry)
+        return tokens
+
+
+@lru_cache(maxsize=1)
+def byte_level_parts(vocabulary: bytes) -> KnownParts[bytes]:
+    """Packed ids of parts, special tokens included; kept from task to task of a worker process."""
+    return KnownParts(ByteLevelTokenizer(vocabulary, plain=False).encode)

@@ -24,11 +24,10 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from candlewick.llm import tables
 from candlewick.llm.packing import pack, unpack
-from candlewick.llm.parts import encoded_parts
+from candlewick.llm.parts import byte_level_parts
 from candlewick.session import fresh_dir
 
 BLOCK = 1 << 16
@@ -134,12 +133,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_buffer(shared.value)
-
-        def encode(parts: list[str]) -> list[bytes]:
-            found = tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-            return [np.array(part.ids, "<u4").tobytes() for part in found]
-
+        encoder = byte_level_parts(shared.value)
         end = np.array([end_id], "<u4").tobytes()
         part, number, out = TaskContext.get().partitionId(), 0, None
 
@@ -152,7 +146,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
         for batch in batches:
             keys = iter(batch.column("key").to_pylist())
             texts = (value.as_py() or "" for value in batch.column("text"))
-            for rows in encoded_parts(texts, encode):
+            for rows in encoder.of_texts(texts):
                 for row in rows:
                     out = out or TokenWriter(f"{folder}/ids")
                     out.add(next(keys), np.frombuffer(b"".join([*row, end]), "<u4"))

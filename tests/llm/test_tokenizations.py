@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from candlewick.llm import alignment, packing, tokenfiles
+from candlewick.llm import alignment, packing, parts, tokenfiles
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 BYTE_LEVEL = os.path.join(FOLDER, "byte_bpe_50k.json")
@@ -36,7 +36,9 @@ def ends(tokens, ids):
 def test_alignment_matches_whole_texts(spark, odd):
     a, b = Tokenizer.from_file(BYTE_LEVEL), SentencePieceProcessor(model_file=PIECES)
     a.encode_special_tokens = True
-    tokens_a, tokens_b = alignment.byte_level_tokens(a), alignment.piece_tokens(b)
+    with open(BYTE_LEVEL, "rb") as file:
+        tokens_a = parts.ByteLevelTokenizer(file.read(), plain=True).tokens()
+    tokens_b = alignment.piece_tokens(b)
     wanted, counts = {}, Counter()
     for text in {text for text in ODD_TEXTS if text} | {"no key"}:
         ids_a, ids_b = a.encode(" " + text, add_special_tokens=False).ids, b.encode(text)
