@@ -58,11 +58,11 @@ def _to_double(value: Column) -> Column:
     return nan_to_null(F.when(_is_number(value), as_number).otherwise(as_text))
 
 
-def classify(messages: DataFrame) -> DataFrame:
+def classify(messages: DataFrame, *keep: str) -> DataFrame:
     """Every message with its tick columns, the exchange's trade number and ``reason`` (null when
-    accepted)."""
+    accepted). ``keep`` names further columns of the messages to carry along."""
     body = F.col("body")
-    docs = messages.select("msg_id", body.rlike(r"(?s)^\s*\{.*\}\s*$").alias("braced"),
+    docs = messages.select("msg_id", *keep, body.rlike(r"(?s)^\s*\{.*\}\s*$").alias("braced"),
                            F.try_parse_json(enclosed(body)).alias("doc"))
     alone = (F.is_variant_null(F.try_variant_get("doc", "$[1]", "variant"))
              & F.try_variant_get("doc", "$[2]", "variant").isNull())
@@ -70,10 +70,10 @@ def classify(messages: DataFrame) -> DataFrame:
     doc = F.try_variant_get("doc", "$[0]", "variant")
     data = F.try_variant_get("doc", "$[0].data", "variant")
     trade = F.when(data.isNotNull(), data).otherwise(doc)
-    parsed = docs.select("msg_id", is_object.alias("is_object"), trade.alias("trade"))
+    parsed = docs.select("msg_id", *keep, is_object.alias("is_object"), trade.alias("trade"))
     tr = F.col("trade")
     s, p, q, t = (_field(tr, k) for k in ("s", "p", "q", "T"))
-    staged = parsed.select("msg_id", "is_object", s.alias("s"), p.alias("p"), q.alias("q"),
+    staged = parsed.select("msg_id", *keep, "is_object", s.alias("s"), p.alias("p"), q.alias("q"),
                            t.alias("t"), _field(tr, "a").alias("a"))
     s, p, q, t = F.col("s"), F.col("p"), F.col("q"), F.col("t")
     reason = (F.when(~F.col("is_object"), F.lit(REASON_NOT_JSON))
@@ -83,7 +83,7 @@ def classify(messages: DataFrame) -> DataFrame:
               .when(~_is_numeric(q), F.lit(REASON_BAD_VOLUME))
               .when(~_type(t).isin(*INTEGER_TYPES), F.lit(REASON_BAD_TIME)))
     row = F.struct(
-        F.col("msg_id"),
+        F.col("msg_id"), *[F.col(name) for name in keep],
         F.try_variant_get(s, "$", "string").alias("symbol"),
         _to_double(p).alias("price"),
         _to_double(q).alias("volume"),

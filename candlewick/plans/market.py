@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.functions.time import interval_seconds
+from candlewick.operators import backtest
+from candlewick.operators import candles as C
 from candlewick.operators import quality as Q
 from candlewick.operators import trends as T
 from candlewick.operators.market import volume_by_symbol_and_time
@@ -60,3 +62,16 @@ def price_band_7d(spark: SparkSession, root: str, path: str | None = None) -> Da
         tables.ticks(spark, root).where(F.col("source") == "backfill"))
     T.price_sketches(prices).write.parquet(path)
     return T.price_bands(spark.read.parquet(path), 7, BAND)
+
+
+def breakout_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """A breakout rule on every symbol's 15-minute candles, for a short and a long look-back.
+
+    Prices that aren't above 0 and spikes of the streamed store would trigger trades and are left out.
+    """
+    faulty = F.arrays_overlap("reasons", F.array(F.lit("not_positive"), F.lit("spike")))
+    streamed = Q.judged(_stored(spark, root)).where(~faulty).drop("reasons")
+    fetched = tables.ticks(spark, root).where(
+        (F.col("source") == "backfill") & (F.col("price").isNull() | (F.col("price") > 0)))
+    candles = C.candles(streamed.unionByName(fetched), interval_seconds("15m"))
+    return backtest.breakouts(candles, (16, 96))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -21,28 +22,34 @@ def with_trigger(writer: DataStreamWriter, available_now: bool) -> DataStreamWri
     return writer.trigger(processingTime=CONTINUOUS_TRIGGER)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int) -> str:
     """Write one micro-batch's rows to its own folder, replacing any earlier attempt of the
-    same batch, so a replay after a failure never duplicates rows."""
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+    same batch, so a replay after a failure never duplicates rows. Returns the folder."""
+    folder = f"{path.rstrip('/')}/batch_id={batch_id}"
+    df.write.mode("overwrite").parquet(folder)
+    return folder
 
 
-def write_changes(df: DataFrame, path: str, batch_id: int) -> None:
-    """Add one micro-batch's changed rows to a changelog."""
-    write_batch(df, _current(path, _last_fold(df.sparkSession, path)), batch_id)
+def write_changes(df: DataFrame, path: str, batch_id: int) -> str:
+    """Add one micro-batch's changed rows to a changelog. Returns their folder."""
+    return write_batch(df, _current(path, _last_fold(df.sparkSession, path)), batch_id)
 
 
 def changelog_sink(stream: DataFrame, path: str, checkpoint: str, query_name: str,
                    available_now: bool, schema: str, keys: list[str],
-                   fold_every: int = FOLD_EVERY) -> StreamingQuery:
+                   fold_every: int = FOLD_EVERY,
+                   after: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """Run an update-mode aggregate, appending each micro-batch's changed rows to a changelog.
 
     Every ``fold_every`` batches the changelog is folded into the last row of every key. Later batches
     go to a folder of their own, so neither the rows nor the folders that readers of the current state
-    go through grow with the age of the stream.
+    go through grow with the age of the stream. ``after`` is called with every micro-batch's number and
+    its changed rows as written.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_changes(batch, path, batch_id)
+        written = write_changes(batch, path, batch_id)
+        if after is not None:
+            after(batch.sparkSession.read.schema(schema).parquet(written), batch_id)
         if batch_id % fold_every == fold_every - 1:
             fold_changelog(batch.sparkSession, path, schema, keys, batch_id)
 

@@ -158,3 +158,30 @@ def test_days_without_changed_candles_are_not_written(spark, tmp_path):
     assert min(row["time"] for row in changed) == T0 + 94_500
     assert max(row["time"] for row in changed) == T0 + 180_000
     assert [day for day, names in files().items() if names == before[day]] == ["day=2025-01-01"]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_breakouts_followed_candle_by_candle(spark, scale):
+    root = data_dir(scale)
+    faulty = {row["seq"] for row in Q.judged(market._stored(spark, root)).collect()
+              if {"spike", "not_positive"} & set(row["reasons"])}
+    ticks = tables.ticks(spark, root).where("price IS NULL OR price > 0")
+    if faulty:
+        ticks = ticks.where(F.col("seq").isNull() | ~F.col("seq").isin(list(faulty)))
+    want = []
+    for symbol, rows in by_symbol(C.candles(ticks, 900).collect()).items():
+        rows.sort(key=lambda row: row["time"])
+        for lookback in (16, 96):
+            buys, sells, growth, paid = 0, 0, 1.0, None
+            for i in range(lookback, len(rows)):
+                close, before = rows[i]["close"], rows[i - lookback:i]
+                if paid is None and close > max(row["high"] for row in before):
+                    buys, paid = buys + 1, close
+                elif paid is not None and close < min(row["low"] for row in before):
+                    sells, growth, paid = sells + 1, growth * close / paid, None
+            if len(rows) > lookback:
+                last = rows[-1]["close"]
+                want.append((symbol, lookback, buys, sells, growth * last / paid if paid else growth,
+                             last / rows[0]["close"]))
+    assert want
+    assert_same(market.breakout_backtest(spark, root).collect(), want)
