@@ -97,7 +97,7 @@ class PartAligner:
                  if b"".join(map(spelled, ids)) == part.encode()]
         if not whole:
             return found
-        packed = self.a.encode([parts[place] for place, _ in whole])
+        packed = self.a.encode_all([parts[place] for place, _ in whole])
         counts_a = np.array(list(map(len, packed))) // 4
         counts_b = np.array([len(ids) for _, ids in whole])
         ids_a = np.frombuffer(b"".join(packed), "<u4").astype(np.int64)

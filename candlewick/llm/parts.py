@@ -23,6 +23,8 @@ PART = re.compile(r"\s*+\S++(?:[^\S \n]\s*+\S*+)*+|\s++")
 CHARACTERS_AT_ONCE = 1_000_000
 KNOWN_CHARACTERS = 4_000_000
 KNOWN_WORDS = 300_000
+KNOWN_PARTS = 500_000
+KEPT_CHARACTERS = 64  # longer words and parts are encoded each time, so that memory is bounded
 
 # Printable characters that stand for their own byte in a byte-level vocabulary; the other bytes are
 # written as the characters from 256 on.
@@ -86,24 +88,25 @@ class ByteLevelTokenizer:
         else:
             written = word.encode().decode("latin-1").translate(WRITTEN)
         ids = [token.id for token in self._merge(written)]
-        self._words[word] = packed = pack(f"<{len(ids)}I", *ids)
+        packed = pack(f"<{len(ids)}I", *ids)
+        if len(word) <= KEPT_CHARACTERS:
+            if len(self._words) >= KNOWN_WORDS:
+                self._words.clear()
+            self._words[word] = packed
         return packed
 
-    def encode(self, parts: list[str]) -> list[bytes]:
-        """The ids of each part, four bytes each."""
-        if len(self._words) > KNOWN_WORDS:
-            self._words.clear()
+    def encode(self, part: str) -> bytes:
+        """The ids of a part, four bytes each."""
         known = self._words.get
-        found = []
-        for part in parts:
-            if part[1:].isalpha() and (part[0] == " " or part[0].isalpha()):  # one word
-                found.append(known(part) or self._word(part))
-            elif self._special and any(token in part for token in self._special):
-                ids = self._whole.encode(part, add_special_tokens=False).ids
-                found.append(pack(f"<{len(ids)}I", *ids))
-            else:
-                found.append(b"".join([known(word) or self._word(word) for word in self._split(part)]))
-        return found
+        if part[1:].isalpha() and (part[0] == " " or part[0].isalpha()):  # one word
+            return known(part) or self._word(part)
+        if self._special and any(token in part for token in self._special):
+            ids = self._whole.encode(part, add_special_tokens=False).ids
+            return pack(f"<{len(ids)}I", *ids)
+        return b"".join([known(word) or self._word(word) for word in self._split(part)])
+
+    def encode_all(self, parts: list[str]) -> list[bytes]:
+        return [self.encode(part) for part in parts]
 
     def tokens(self) -> list[bytes]:
         """The bytes of each id."""
@@ -115,7 +118,27 @@ class ByteLevelTokenizer:
         return tokens
 
 
+class TextEncoder(dict[str, bytes]):
+    """Ids of whole texts, special tokens included. Holds up to ``KNOWN_PARTS`` encoded parts."""
+
+    def __init__(self, vocabulary: bytes):
+        super().__init__()
+        self._encode = ByteLevelTokenizer(vocabulary, plain=False).encode
+
+    def __missing__(self, part: str) -> bytes:
+        ids = self._encode(part)
+        if len(part) <= KEPT_CHARACTERS:
+            if len(self) >= KNOWN_PARTS:
+                self.clear()
+            self[part] = ids
+        return ids
+
+    def ids(self, text: str) -> bytes:
+        """The ids of a text, four bytes each."""
+        return b"".join(map(self.__getitem__, PART.findall(text)))
+
+
 @lru_cache(maxsize=1)
-def byte_level_parts(vocabulary: bytes) -> KnownParts[bytes]:
-    """Packed ids of parts, special tokens included; kept from task to task of a worker process."""
-    return KnownParts(ByteLevelTokenizer(vocabulary, plain=False).encode)
+def text_encoder(vocabulary: bytes) -> TextEncoder:
+    """An encoder that is kept from task to task of a worker process."""
+    return TextEncoder(vocabulary)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from candlewick.llm import tables
 from candlewick.llm.packing import pack, unpack
-from candlewick.llm.parts import byte_level_parts
+from candlewick.llm.parts import text_encoder
 from candlewick.session import fresh_dir
 
 BLOCK = 1 << 16
@@ -133,7 +133,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_level_parts(shared.value)
+        encoder = text_encoder(shared.value)
         end = np.array([end_id], "<u4").tobytes()
         part, number, out = TaskContext.get().partitionId(), 0, None
 
@@ -144,15 +144,12 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
                  "ids": [ids]}, schema=written)
 
         for batch in batches:
-            keys = iter(batch.column("key").to_pylist())
-            texts = (value.as_py() or "" for value in batch.column("text"))
-            for rows in encoder.of_texts(texts):
-                for row in rows:
-                    out = out or TokenWriter(f"{folder}/ids")
-                    out.add(next(keys), np.frombuffer(b"".join([*row, end]), "<u4"))
-                    if out.ids >= FILE_IDS:
-                        yield finish()
-                        number, out = number + 1, None
+            for key, text in zip(batch.column("key").to_pylist(), batch.column("text")):
+                out = out or TokenWriter(f"{folder}/ids")
+                out.add(key, np.frombuffer(encoder.ids(text.as_py() or "") + end, "<u4"))
+                if out.ids >= FILE_IDS:
+                    yield finish()
+                    number, out = number + 1, None
         if out:
             yield finish()
 
