@@ -278,7 +278,7 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     documents = tables.read(spark, root, "documents")
     found = documents.select("doc_id", find(spark, fit(documents), F.col("text")).alias("found"))
     fixed = F.col("found.fixed")
-    counts = [F.size(F.filter(fixed, lambda span, kind=kind: span["kind"] == kind)).cast("long")
+    counts = [F.size(F.filter(fixed, lambda span: span["kind"] == kind)).cast("long")
               .alias(f"n_{name}") for kind, name in enumerate(KINDS)]
     return found.select(
         "doc_id", *counts, F.sha2(_listed(fixed), 256).alias("base_sha256"),

@@ -282,6 +282,16 @@ def test_fixed_formats_match_their_patterns(spark):
     assert not personal.passes_luhn([7, 9, 9, 2, 7, 3, 9, 8, 7, 1, 0])
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    texts = ["ann@mail.example, joe@mail.example and 10.0.0.1", "+1 202 555 0143 or 4111 1111 1111 1111",
+             "+1 202 555 0143, +1 202 555 0144, +1 202 555 0145", "nothing", None]  # made up for this test
+    spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "doc_id long, text string") \
+        .write.parquet(f"{tmp_path}/documents.parquet")
+    counts = {row["doc_id"]: tuple(row[f"n_{kind}"] for kind in BASE)
+              for row in personal.document_personal_data(spark, str(tmp_path)).collect()}
+    assert counts == {0: (2, 1, 0, 0), 1: (0, 0, 1, 1), 2: (0, 0, 0, 3), 3: (0, 0, 0, 0), 4: (0, 0, 0, 0)}
+
+
 def test_looser_personal_data_is_added_and_look_alikes_are_not(spark, docs, nothing):
     for frame in (docs, nothing):
         model = personal.fit(frame)
