@@ -1,8 +1,9 @@
 """The trade feed without messages that the exchange sends again after a reconnect.
 
 A trade is known by its symbol and number. It is remembered for an hour after its last message, and
-``lateness`` longer for messages that arrive out of order. Trades are remembered in blocks of
-neighbouring numbers, so that a busy symbol spreads over tasks and a task isn't called for every trade.
+``lateness`` longer for messages that arrive out of order. Trades are dealt by hash into a fixed number of
+slots that are remembered together. So a busy symbol spreads over tasks, and the number of calls in a
+micro-batch grows neither with the trades nor with the symbols.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from candlewick.sources.store import read_parquet, table_path
 from candlewick.sources.topic import topic_layout, write_topic
 from candlewick.streaming.common import run, with_trigger, write_batch
 
-BLOCK = 1000
+SLOTS = 200
 REPEAT_US = 3_600_000_000
 LATENESS = "1 hour"
 TRADE_SCHEMA = ("msg_id BIGINT, trade_id BIGINT, symbol STRING, price DOUBLE, volume DOUBLE, "
@@ -31,36 +32,43 @@ TRADE_SCHEMA = ("msg_id BIGINT, trade_id BIGINT, symbol STRING, price DOUBLE, vo
 # A message without a trade number has its own number instead, and ``numbered`` is false.
 MESSAGE_SCHEMA = ("msg_id BIGINT, number BIGINT, numbered BOOLEAN, symbol STRING, price DOUBLE, "
                   "volume DOUBLE, event_time BIGINT")
-MEMORY_SCHEMA = "numbers ARRAY<BIGINT>, received_us ARRAY<BIGINT>"
+MEMORY_SCHEMA = "symbols ARRAY<STRING>, numbers ARRAY<BIGINT>, received_us ARRAY<BIGINT>"
 
 
 def _without_repeats(key: tuple, batches: Iterator[pd.DataFrame], memory: GroupState) -> Iterator[pd.DataFrame]:
-    """The messages of one block that repeat none before them.
+    """The messages of one slot that repeat none before them.
 
-    The memory holds the times at which messages of a trade were received, repeats included.
+    The memory holds the times at which messages of a trade were received, repeats included. Times that
+    the next micro-batch's watermark leaves behind aren't stored.
     """
     if memory.hasTimedOut:
         memory.remove()
         return
     watermark = memory.getCurrentWatermarkMs() * 1000
-    seen: dict[int, list[int]] = defaultdict(list)
+    seen: dict[tuple[str, int], list[int]] = defaultdict(list)
     if memory.exists:
-        for number, at in zip(*memory.get):
+        for symbol, number, at in zip(*memory.get):
             if at >= watermark - REPEAT_US:
-                seen[number].append(at)
+                seen[symbol, number].append(at)
     messages = pd.concat(batches).sort_values("msg_id")
     stays = []
-    for number, numbered, at in zip(*[messages[name].tolist() for name in ("number", "numbered", "received_us")]):
-        repeats = numbered and any(abs(at - earlier) <= REPEAT_US for earlier in reversed(seen[number]))
-        stays.append(not repeats)
-        if numbered:
-            seen[number].append(at)
-    held = [(number, at) for number, times in seen.items() for at in set(times)]
+    for symbol, number, numbered, at in zip(*[messages[name].tolist() for name in (
+            "symbol", "number", "numbered", "received_us")]):
+        if not numbered:
+            stays.append(True)
+            continue
+        times = seen[symbol, number]
+        stays.append(all(abs(at - earlier) > REPEAT_US for earlier in reversed(times)))
+        times.append(at)
+    oldest = max(watermark, int(messages["watermark_ms"].max()) * 1000) - REPEAT_US
+    held = [(*trade, at) for trade, times in seen.items() for at in set(times) if at >= oldest]
     if held:
-        memory.update(([number for number, _ in held], [at for _, at in held]))
-        last = max(at for _, at in held)
+        memory.update(tuple(map(list, zip(*held))))
+        last = max(at for _, _, at in held)
         memory.setTimeoutTimestamp(max(last + REPEAT_US, watermark) // 1000 + 1)
-    yield messages[stays].drop(columns=["block", "received_at", "received_us"])
+    elif memory.exists:
+        memory.remove()
+    yield messages[stays].drop(columns=["slot", "received_at", "received_us", "watermark_ms"])
 
 
 def trades_once(messages: DataFrame, lateness: str = LATENESS) -> DataFrame:
@@ -72,9 +80,12 @@ def trades_once(messages: DataFrame, lateness: str = LATENESS) -> DataFrame:
     accepted = (TR.classify(messages, "received_at").where(F.col("reason").isNull())
                 .withWatermark("received_at", lateness))
     rows = accepted.select(
-        F.floor(number / BLOCK).alias("block"), "msg_id", "received_at", F.unix_micros("received_at").alias("received_us"), number.alias("number"),
-        F.col("trade_id").isNotNull().alias("numbered"), "symbol", "price", "volume", "event_time")
-    kept = rows.groupBy("symbol", "block").applyInPandasWithState(
+        F.pmod(F.xxhash64("symbol", number), F.lit(SLOTS)).alias("slot"), "msg_id", "received_at",
+        F.unix_micros("received_at").alias("received_us"),
+        F.unix_millis(F.col("received_at") - F.lit(lateness).cast("interval")).alias("watermark_ms"),
+        number.alias("number"), F.col("trade_id").isNotNull().alias("numbered"), "symbol", "price", "volume",
+        "event_time")
+    kept = rows.groupBy("slot").applyInPandasWithState(
         _without_repeats, MESSAGE_SCHEMA, MEMORY_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
     return kept.select("msg_id", F.when(F.col("numbered"), F.col("number")).alias("trade_id"), "symbol",
                        "price", "volume", "event_time")

@@ -106,6 +106,18 @@ def test_repeats_are_known_across_restarts(spark, tmp_path):
     assert sorted(row["msg_id"] for row in sent.collect()) == sorted(found)
 
 
+def test_memory_has_no_more_rows_for_more_trades(spark, tmp_path):
+    folder, out = str(tmp_path / "messages"), str(tmp_path / "out")
+    trades = 3 * once.SLOTS
+    for sent in range(2):
+        land(spark, folder, [message(sent * trades + i, i, 5000 * i, symbol=f"S{i % 7}") for i in range(trades)],
+             TRADE_MESSAGE_SCHEMA)
+        query = once.start(stream_parquet(spark, folder, TRADE_MESSAGE_SCHEMA, 1), out, f"{out}/cp", available_now=True)
+        run(query)
+        assert 0 < max(progress["stateOperators"][0]["numRowsTotal"] for progress in query.recentProgress) <= once.SLOTS
+        assert sorted(row["msg_id"] for row in once.read_trades(spark, out).collect()) == list(range(trades))
+
+
 def test_lost_trades_are_told_once_their_hour_is_over(spark, tmp_path):
     folder, topic, out = (str(tmp_path / name) for name in ("messages", "topic", "out"))
 
