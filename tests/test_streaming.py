@@ -105,19 +105,25 @@ def test_watermarked_live_candles_drop_only_late_ticks(spark, tmp_path):
     from conftest import T0, tick_json, write_topic
     topic = str(tmp_path / "topic")
     os.makedirs(topic)
+
+    def land(part: int) -> None:
+        """Files come in order of their times, which are equal when written within one clock tick."""
+        os.utime(tmp_path / "tick_topic.parquet", (T0 + part, T0 + part))
+        os.rename(tmp_path / "tick_topic.parquet", os.path.join(topic, f"part-{part}.parquet"))
+
     # Ticks made up for the test: the first file moves the watermark to second 540.
     write_topic(tmp_path, [
         (0, 0, 10, tick_json("AAA", 1.0, (T0 + 10) * 1000)),
         (0, 1, 20, tick_json("AAA", 3.0, (T0 + 20) * 1000)),
         (0, 2, 700, tick_json("AAA", 2.0, (T0 + 600) * 1000)),
     ])
-    os.rename(tmp_path / "tick_topic.parquet", os.path.join(topic, "part-0.parquet"))
+    land(0)
     # Then a tick on time, and a tick far behind the watermark. Late rows are filtered against
     # the previous batch's watermark, so the late one comes a batch later.
     write_topic(tmp_path, [(0, 3, 800, tick_json("AAA", 5.0, (T0 + 610) * 1000))])
-    os.rename(tmp_path / "tick_topic.parquet", os.path.join(topic, "part-1.parquet"))
+    land(1)
     write_topic(tmp_path, [(0, 4, 900, tick_json("AAA", 9.0, (T0 + 30) * 1000))])
-    os.rename(tmp_path / "tick_topic.parquet", os.path.join(topic, "part-2.parquet"))
+    land(2)
     changes = str(tmp_path / "changes")
     run(stream_quotes.start_live_candles(read_landed_topic(spark, topic, True, 1), changes,
                                          str(tmp_path / "cp"), True, watermark="1 minute"))
