@@ -33,14 +33,24 @@ def _words_at(padded: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         count, bits = LAYOUTS[selector]
         largest = np.maximum(largest[:reach - count], largest[count - reach:])
         reach = count
-        selectors -= largest[:size] < np.uint64(1 << bits)  # what fits here also fits the ones before
+        fits = largest[:size] < np.uint64(1 << bits)  # what fits here also fits the ones before
+        if not fits.any():
+            break
+        selectors -= fits
     selectors[padded[:size] > PAYLOAD] = ESCAPE
-    steps = np.array([count for count, _ in LAYOUTS])[selectors].tolist()
-    starts, at = [], 0
+    following = np.append(np.arange(size) + np.array([count for count, _ in LAYOUTS])[selectors], size)
+    following = far = np.minimum(following, size)
+    for _ in range(5):
+        far = far[far]
+    firsts, at = [], 0  # every 32nd word is found in turn, those between them all at once
     while at < size:
-        starts.append(at)
-        at += steps[at]
-    starts = np.array(starts, dtype=np.int64)
+        firsts.append(at)
+        at = far.item(at)
+    starts = [np.array(firsts, dtype=np.int64)]
+    for _ in range(31):
+        starts.append(following[starts[-1]])
+    starts = np.stack(starts, axis=1).ravel()
+    starts = starts[starts < size]
     return starts, selectors[starts]
 
 

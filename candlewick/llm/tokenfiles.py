@@ -144,9 +144,10 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
                  "ids": [ids]}, schema=written)
 
         for batch in batches:
-            for key, text in zip(batch.column("key").to_pylist(), batch.column("text")):
+            texts = (text.as_py() or "" for text in batch.column("text"))
+            for key, ids in zip(batch.column("key").to_pylist(), encoder.of_texts(texts)):
                 out = out or TokenWriter(f"{folder}/ids")
-                out.add(key, np.frombuffer(encoder.ids(text.as_py() or "") + end, "<u4"))
+                out.add(key, np.frombuffer(ids + end, "<u4"))
                 if out.ids >= FILE_IDS:
                     yield finish()
                     number, out = number + 1, None

@@ -99,6 +99,30 @@ def test_packed_numbers_come_back(size):
         assert len(words) <= max(size, 1)
 
 
+def test_new_words_of_many_texts_are_merged_in_one_call(monkeypatch):
+    tokenizer = Tokenizer.from_file(BYTE_LEVEL)
+    random = np.random.default_rng(7)
+    # Made up for the test: new words, and white space, marks and null characters in any order.
+    words = ["".join(random.choice(list("aeiounrstlé"), 9)) for _ in range(3000)]
+    pieces = [" ", "  ", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", "a", "b1", "'s", "é漢", ",", ".", " the"]
+    mixed = ["".join(random.choice(pieces, 9)) for _ in range(3000)]
+    texts = [" ".join(words), *mixed, "a\0b \0 c", "\0", "x \n <|endoftext|> \n <|endoftext|>", " ".join(words)]
+    with open(BYTE_LEVEL, "rb") as file:
+        encoder = parts.TextEncoder(file.read())
+    merge, calls = encoder._merge, []
+
+    class Counted:
+        def encode_batch_fast(self, lines, **options):
+            calls.append(len(lines))
+            return merge.encode_batch_fast(lines, **options)
+
+    monkeypatch.setattr(encoder, "_merge", Counted())
+    found = list(encoder.of_texts(texts))
+    assert found == [np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+                     for text in texts]
+    assert len(calls) == 1
+
+
 def test_token_files_hold_every_document_in_order(spark, odd, tmp_path):
     tokenizer = Tokenizer.from_file(BYTE_LEVEL)
     for name, docs in (("odd", odd), ("nothing", odd.limit(0))):
